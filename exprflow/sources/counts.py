@@ -156,38 +156,54 @@ def unlanded_samples(manifest: DataFrame, landed_files: DataFrame) -> DataFrame:
             .join(chosen, "sample_barcode", "left"))
 
 
-def densify(lines: DataFrame, samples: DataFrame) -> DataFrame:
-    """Long matrix over every sample and every gene of ``lines``.
+def gene_universe(lines: DataFrame):
+    """Sorted array of every feature of ``lines`` as a scalar subquery column.
 
-    ``lines``: ``(file_id, feature_id, read_count)``, one row per pair.
-    ``samples``: ``(sample_barcode, project_id, file_id)``, one row per sample.
-
-    Lines are packed once per file into a map (one shuffle by file), and the
-    gene universe -- bounded by the genome and checked against ``MAX_GENES`` --
-    is attached as a scalar subquery, so the dense grid is generated in place
-    instead of being joined. A missing line becomes 0; a null count stays null.
+    The universe is bounded by the genome; its size is checked against
+    ``MAX_GENES`` before it is attached to any row.
     """
     genes = lines.select("feature_id").distinct()
     n_genes = genes.count()
     if n_genes > MAX_GENES:
         raise ValueError(f"{n_genes} distinct genes exceed the densify bound {MAX_GENES}")
-    universe = genes.select(F.array_sort(F.collect_list("feature_id"))).scalar()
-    packed = (lines.groupBy("file_id")
+    return genes.select(F.array_sort(F.collect_list("feature_id"))).scalar()
+
+
+def densify(lines: DataFrame, samples: DataFrame, universe_lines: DataFrame | None = None,
+            fill=0) -> DataFrame:
+    """Long matrix over every sample and every gene of the universe.
+
+    ``lines``: ``(file_id, feature_id, read_count)``, one row per pair.
+    ``samples``: ``(sample_barcode, project_id, file_id)``, one row per sample.
+    ``universe_lines``: lines whose features form the gene universe (default ``lines``).
+
+    Lines are packed once per file into a map (one shuffle by file) and the
+    gene universe is attached as a scalar subquery, so the dense grid is
+    generated in place rather than joined. A missing line becomes ``fill``;
+    a null count stays null.
+    """
+    universe = gene_universe(universe_lines if universe_lines is not None else lines)
+    packed = (lines.join(samples.select("file_id"), "file_id", "left_semi")
+              .groupBy("file_id")
               .agg(F.map_from_entries(F.collect_list(F.struct("feature_id", "read_count")))
                    .alias("_lines")))
     grid = (samples.join(packed, "file_id", "left")
             .select("sample_barcode", "project_id", "file_id", "_lines",
                     F.explode(universe).alias("feature_id")))
     has = F.coalesce(F.map_contains_key(F.col("_lines"), F.col("feature_id")), F.lit(False))
-    value = F.when(has, F.element_at(F.col("_lines"), F.col("feature_id"))).otherwise(F.lit(0))
+    value = F.when(has, F.element_at(F.col("_lines"), F.col("feature_id"))).otherwise(F.lit(fill))
     return grid.select("sample_barcode", "project_id", "feature_id", "file_id",
                        value.cast("bigint").alias("read_count"))
 
 
-def assemble_count_matrix(files: DataFrame, cells: DataFrame, **manifest_args) -> DataFrame:
+def assemble_count_matrix(files: DataFrame, cells: DataFrame, projects=None,
+                          **manifest_args) -> DataFrame:
     """Long sample-by-gene count matrix from the chosen file of each sample.
 
-    ``manifest_args`` go to :func:`manifest_query`; by default any project.
+    ``manifest_args`` go to :func:`manifest_query` (by default any project).
+    ``projects`` restricts the samples produced; the gene universe is still
+    every gene of every chosen file, so a project's rows are the same as in
+    the full matrix.
     """
     manifest_args.setdefault("project_id", None)
     manifest = manifest_query(files, **manifest_args)
@@ -196,7 +212,18 @@ def assemble_count_matrix(files: DataFrame, cells: DataFrame, **manifest_args) -
              .dropDuplicates(["file_id", "feature_id"]))
     chosen = choose_sample_files(manifest, lines.select("file_id"))
     kept = lines.join(chosen.select("file_id"), "file_id", "left_semi")
-    return densify(kept, chosen.select("sample_barcode", "project_id", "file_id"))
+    samples = chosen.select("sample_barcode", "project_id", "file_id")
+    if projects is not None:
+        samples = samples.filter(F.col("project_id").isin(list(projects)))
+    return densify(kept, samples, universe_lines=kept)
+
+
+def bind_full_outer(lines: DataFrame) -> DataFrame:
+    """One row per (feature, file) over every feature of any file: value or null."""
+    files = lines.select(F.col("file_id").alias("sample_barcode"), F.lit(None).cast("string")
+                         .alias("project_id"), "file_id").distinct()
+    dense = densify(lines.select("file_id", "feature_id", "read_count"), files, fill=None)
+    return dense.select("feature_id", "file_id", "read_count")
 
 
 def write_count_matrix(matrix: DataFrame, path: str) -> None:
