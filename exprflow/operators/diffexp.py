@@ -57,7 +57,7 @@ def group_stats(values: DataFrame, groups: DataFrame, levels: Sequence[str],
     """Long per (feature, level): n, mean, sample variance over non-null values."""
     g = groups.select(sample, group).filter(F.col(group).isin(list(levels)))
     v = F.col(value)
-    return (values.join(F.broadcast(g), sample)
+    return (values.drop(group).join(F.broadcast(g), sample)
             .filter(v.isNotNull() & ~F.isnan(v))
             .groupBy(feature, group)
             .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_samp(v).alias("var")))

@@ -193,62 +193,66 @@ def degree_centralization(edges: DataFrame) -> DataFrame:
                       .alias("normalized"))
 
 
-def principal_scores(edges: DataFrame, square: bool = False, tol: float = 1e-10,
-                     steps_per_round: int = 8, max_rounds: int = 500) -> DataFrame:
+def principal_scores(edges: DataFrame, square: bool = False, tol: float = 1e-9,
+                     check_every: int = 4, max_steps: int = 5000) -> DataFrame:
     """Principal eigenvector of ``A`` (eigenvector centrality) or ``A^2`` (hub score).
 
-    Power iteration runs on every connected component at once, normalised per
-    component; each component's eigenvalue is estimated from the last step
-    and only the component(s) with the largest one keep their scores, the
-    others score 0. ``A + I`` is iterated for eigenvector centrality (same
-    eigenvectors, no oscillation on bipartite parts); ``A^2`` is positive
-    semi-definite and is iterated as is. Several steps are chained per Spark
-    action; lineage is cut by a checkpoint each round.
+    Power iteration over the whole graph at once. One step is one join of the
+    adjacency list with the current vector and one aggregate by source, so the
+    plan grows linearly; the vector is rescaled by its global maximum (one
+    scalar action) and checkpointed every ``check_every`` steps, when the
+    largest change decides whether to stop. ``A + I`` is iterated for
+    eigenvector centrality (same eigenvectors, no oscillation on bipartite
+    parts); ``A^2`` is positive semi-definite and is iterated as is.
+
+    Components whose eigenvalue is below the largest decay towards 0 relative
+    to the winner; at the end each component's eigenvalue is estimated from
+    one more step and only the component(s) with the largest keep their
+    scores, rescaled to a maximum of 1, the others score 0.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    comp = connected_components(edges).select("vertex", "component").cache()
-    adj = both_directions(edges).cache()
+    comp = connected_components(edges).select("vertex", "component").checkpoint()
+    adj = both_directions(edges)
+    if not square:
+        loops = comp.select(F.col("vertex").alias("src"), F.col("vertex").alias("dst"))
+        adj = adj.unionByName(loops)
+    adj = adj.checkpoint()
+
+    def apply(x: DataFrame) -> DataFrame:
+        return (adj.join(x.withColumnRenamed("vertex", "dst"), "dst")
+                .groupBy("src").agg(F.sum("x").alias("x"))
+                .withColumnRenamed("src", "vertex"))
 
     def step(x: DataFrame) -> DataFrame:
-        spread = (adj.join(x.withColumnRenamed("vertex", "dst"), "dst")
-                  .groupBy("src").agg(F.sum("x").alias("_ax")).withColumnRenamed("src", "vertex"))
-        nxt = x.join(spread, "vertex", "left").select(
-            "vertex", "component",
-            (F.coalesce("_ax", F.lit(0.0)) + (F.lit(0.0) if square else F.col("x"))).alias("x"))
-        return nxt
-
-    def normalise(x: DataFrame) -> DataFrame:
-        mx = x.groupBy("component").agg(F.max("x").alias("_mx"))
-        return x.join(mx, "component").select("vertex", "component",
-                                              (F.col("x") / F.col("_mx")).alias("x"))
-
-    x = comp.withColumn("x", F.lit(1.0)).checkpoint()
-    lam = None
-    for _ in range(max_rounds):
+        return apply(apply(x)) if square else apply(x)
+
+    x = comp.select("vertex", F.lit(1.0).alias("x")).checkpoint()
+    done = 0
+    while done < max_steps:
         y = x
-        for _ in range(steps_per_round):
-            y = normalise(step(step(y)) if square else step(y))
-        last = step(step(y)) if square else step(y)
-        est = (last.join(y.select("vertex", F.col("x").alias("_y")), "vertex")
-               .groupBy("component").agg(F.max("x").alias("lam")))
-        y = y.checkpoint()
-        delta = (y.join(x.select("vertex", F.col("x").alias("_old")), "vertex")
+        for _ in range(check_every):
+            y = step(y)
+        top = y.agg(F.max("x")).first()[0] or 1.0
+        y = y.select("vertex", (F.col("x") / F.lit(top)).alias("x")).checkpoint()
+        delta = (y.join(x.withColumnRenamed("x", "_old"), "vertex")
                  .agg(F.max(F.abs(F.col("x") - F.col("_old")))).first()[0])
         x = y
-        lam = est
+        done += check_every
         if delta is None or delta < tol:
             break
+    nxt = step(x).withColumnRenamed("x", "_ax")
     shift = 0.0 if square else 1.0
-    lam = lam.withColumn("lam", F.col("lam") - F.lit(shift))
-    top = lam.agg(F.max("lam")).first()[0]
-    winners = lam.filter(F.col("lam") >= F.lit(top) - 1e-9 * max(1.0, abs(top or 0.0))) \
-        .select("component").withColumn("_win", F.lit(True))
-    out = (x.join(F.broadcast(winners), "component", "left")
-           .select("vertex", F.when(F.col("_win"), F.col("x")).otherwise(F.lit(0.0)).alias("score")))
-    comp.unpersist()
-    adj.unpersist()
-    return out
+    lam = (x.join(nxt, "vertex").join(comp, "vertex")
+           .groupBy("component")
+           .agg((F.sum("_ax") / F.sum("x") - F.lit(shift)).alias("lam"))).checkpoint()
+    best = lam.agg(F.max("lam")).first()[0] or 0.0
+    winners = (lam.filter(F.col("lam") >= F.lit(best) - 1e-9 * max(1.0, abs(best)))
+               .select("component", F.lit(True).alias("_win")))
+    kept = (x.join(comp, "vertex").join(winners, "component", "left")
+            .select("vertex", F.when(F.col("_win"), F.col("x")).otherwise(F.lit(0.0)).alias("x")))
+    mx = kept.agg(F.max("x")).first()[0] or 1.0
+    return kept.select("vertex", (F.col("x") / F.lit(mx)).alias("score"))
 
 
 # ------------------------------------------------------------- threshold sweep

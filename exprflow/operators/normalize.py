@@ -141,15 +141,15 @@ def tmm_factors(kept: DataFrame, log_ratio_trim: float = 0.3, sum_trim: float =
            .agg(F.min_by(sample, F.struct("_dist", sample)).alias("_ref")))
     ref_id = ref.first()["_ref"]
     ref_cells = (x.filter(F.col(sample) == ref_id)
-                 .select(feature, F.col(value).alias("_r"), F.col("lib_size").alias("_R")))
+                 .select(feature, F.col(value).alias("_r"), F.col("lib_size").alias("_rlib")))
     pair = (x.join(ref_cells, feature)
             .filter((F.col(value) > 0) & (F.col("_r") > 0))
             .withColumn("_lo", F.log2(F.col(value) / F.col("lib_size")))
-            .withColumn("_lr", F.log2(F.col("_r") / F.col("_R")))
+            .withColumn("_lr", F.log2(F.col("_r") / F.col("_rlib")))
             .withColumn("M", F.col("_lo") - F.col("_lr"))
             .withColumn("A", (F.col("_lo") + F.col("_lr")) / 2)
             .withColumn("V", (F.col("lib_size") - F.col(value)) / F.col("lib_size") / F.col(value)
-                        + (F.col("_R") - F.col("_r")) / F.col("_R") / F.col("_r")))
+                        + (F.col("_rlib") - F.col("_r")) / F.col("_rlib") / F.col("_r")))
     n = F.count(F.lit(1)).over(Window.partitionBy(sample))
     ranked = (pair.withColumn("_n", n)
               .withColumn("_rm", midrank(F.col("M"), [sample]))

@@ -15,6 +15,7 @@ from exprflow.operators.normalize import filter_by_expression as expression_filt
 from exprflow.operators.normalize import tmm_factors as tmm
 from exprflow.operators.similarity import (block_pairs, correlation_kernel, pack_rows,
                                            pearson_from_sums, sample_index, sample_pair_sums)
+from exprflow.session import ensure_checkpoint_dir
 from exprflow.plans.common import COHORT_IN, COHORT_OUT, tumour_cohorts, tumour_matrix
 
 
@@ -138,7 +139,9 @@ def cohort_network_job(spark: SparkSession, folder: str, alpha: float = 0.05,
     threshold comes from the sweep unless ``tau`` is given. Returns one row
     per metric.
     """
-    ranked = minimum_slice(spark, folder).filter(F.col("p_adj") < alpha).select("feature_id")
+    ensure_checkpoint_dir(spark)
+    ranked = (minimum_slice(spark, folder).filter(F.col("p_adj") < alpha).select("feature_id")
+              .checkpoint())
     m = tumour_matrix(spark, folder)
     libs = m.groupBy("sample_barcode").agg(F.sum("read_count").alias("_lib"))
     values = (m.join(ranked, "feature_id", "left_semi").join(F.broadcast(libs), "sample_barcode")
@@ -147,7 +150,7 @@ def cohort_network_job(spark: SparkSession, folder: str, alpha: float = 0.05,
     index = sample_index(values, "sample_barcode").cache()
     n_samples = index.count()
     packed = pack_rows(values, "feature_id", "sample_barcode", "value", index, max(n_samples, 1))
-    pairs = block_pairs(packed, "feature_id", correlation_kernel()).cache()
+    pairs = block_pairs(packed, "feature_id", correlation_kernel()).checkpoint()
     rows = [("genes", float(ranked.count())), ("samples", float(n_samples))]
     if tau is None:
         chosen = G.choose_threshold(G.threshold_sweep(pairs)).first()
