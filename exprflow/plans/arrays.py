@@ -412,3 +412,67 @@ def quantile_normalize(spark: SparkSession, folder: str, platform: str = "PL-HX1
           .filter(F.col("_k") == n_arrays).select("x", "y"))
     keep = cells.join(ok, ["x", "y"], "left_semi")
     return qnorm(keep)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some of the jobs above return, over the landed
+# tables registered as views under their names. Tests run them in an embedded
+# SQL engine and compare with the Spark results.
+
+SERIES_SQL = """
+SELECT v.sample_id, v.probeset_id, v.value, nullif(trim(a.population), '') AS population,
+       regexp_extract(a.file_url, '[^/]*$') AS file_name
+FROM series_values v JOIN array_samples a ON a.sample_id = v.sample_id
+WHERE a.platform_id = 'PL-HX133'
+"""
+
+ARRAY_RELABEL_SQL = """
+WITH f AS (SELECT DISTINCT file_name FROM probe_intensities)
+SELECT f.file_name, a.sample_id, nullif(trim(a.population), '') AS population, a.platform_id,
+       a.sample_id IS NOT NULL AS matched
+FROM f LEFT JOIN array_samples a ON ends_with(a.file_url, '/' || f.file_name)
+"""
+
+FIRST_MATCH_SQL = """
+WITH k AS (SELECT DISTINCT probeset_id FROM series_values),
+f AS (SELECT probeset_id, gene_id, biotype, symbol FROM (
+        SELECT *, row_number() OVER (PARTITION BY probeset_id ORDER BY ordinal) AS rn
+        FROM probe_annotation) WHERE rn = 1)
+SELECT k.probeset_id, f.gene_id, f.biotype, f.symbol FROM k LEFT JOIN f USING (probeset_id)
+"""
+
+GROUP_MEANS_SQL = f"""
+WITH s AS ({SERIES_SQL})
+SELECT probeset_id, population AS "group", avg(value) AS mean, count(value) AS n
+FROM s WHERE population IS NOT NULL AND value IS NOT NULL
+GROUP BY probeset_id, population
+"""
+
+POSITIVE_EVERYWHERE_SQL = f"""
+WITH s AS ({SERIES_SQL})
+SELECT probeset_id,
+       count(value) > 0 AND count(*) FILTER (WHERE value <= 0) = 0 AS positive,
+       count(*) FILTER (WHERE value <= 0) AS n_nonpositive
+FROM s GROUP BY probeset_id
+"""
+
+EXPRESSION_FILTER_SQL = f"""
+WITH s AS ({SERIES_SQL}),
+st AS (SELECT probeset_id,
+              avg(CASE WHEN value > 100 THEN 1.0 ELSE 0.0 END) AS p_over,
+              CASE WHEN avg(value) <> 0 THEN stddev_samp(value) / abs(avg(value)) END AS cv,
+              count(*) FILTER (WHERE value > 200) AS k_over
+       FROM s WHERE value IS NOT NULL GROUP BY probeset_id)
+SELECT * FROM st WHERE p_over >= 0.20 AND cv BETWEEN 0.7 AND 10 AND k_over >= 5
+"""
+
+AUTO_LOG2_SQL = f"""
+WITH s AS ({SERIES_SQL}),
+q AS (SELECT quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.99) AS q99,
+             max(value) AS mx, min(value) AS mn FROM s WHERE value IS NOT NULL),
+flag AS (SELECT coalesce(q99 > 100 OR (mx - mn > 50 AND q25 > 0), false) AS logged FROM q)
+SELECT sample_id, probeset_id,
+       CASE WHEN logged THEN CASE WHEN value > 0 THEN log2(value) END ELSE value END AS value,
+       logged
+FROM s, flag
+"""

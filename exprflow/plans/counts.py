@@ -206,3 +206,167 @@ def result_table_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def population_levels(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "array_samples").select(clean_population(F.col("population")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some of the jobs above return, over the landed
+# tables registered as views under their names. Tests run them in an embedded
+# SQL engine and compare with the Spark results.
+
+MANIFEST_SQL = """
+SELECT DISTINCT file_id, file_name, sample_barcode, project_id, trim(data_category) AS data_category,
+       workflow_type, access, trim(sample_type) AS sample_type, landed_at
+FROM count_files
+WHERE lower(trim(project_id)) = 'prj-mamm'
+  AND lower(trim(data_category)) = 'transcriptome profiling'
+  AND lower(trim(data_type)) = 'gene expression quantification'
+  AND lower(trim(experimental_strategy)) = 'rna-seq'
+  AND lower(trim(workflow_type)) = 'star - counts'
+  AND lower(trim(access)) = 'open'
+"""
+
+COUNT_FILE_INGEST_SQL = r"""
+SELECT DISTINCT file_id, project_id, feature_id, read_count, landed_at
+FROM count_cells
+WHERE regexp_matches(feature_id, '^GX[0-9]{11}\.[0-9]+$')
+  AND (read_count IS NULL OR read_count >= 0)
+"""
+
+COUNT_MATRIX_SQL = r"""
+WITH listed AS (
+  SELECT DISTINCT file_id, sample_barcode, project_id, landed_at
+  FROM count_files
+  WHERE lower(trim(data_category)) = 'transcriptome profiling'
+    AND lower(trim(data_type)) = 'gene expression quantification'
+    AND lower(trim(experimental_strategy)) = 'rna-seq'
+    AND lower(trim(workflow_type)) = 'star - counts'
+    AND lower(trim(access)) = 'open'
+), lines AS (
+  SELECT DISTINCT file_id, feature_id, read_count
+  FROM count_cells WHERE regexp_matches(feature_id, '^GX[0-9]{11}\.[0-9]+$')
+), chosen AS (
+  SELECT file_id, sample_barcode, project_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY sample_barcode
+                                 ORDER BY landed_at DESC, file_id DESC) AS rn
+    FROM listed WHERE file_id IN (SELECT file_id FROM lines)) WHERE rn = 1
+), genes AS (
+  SELECT DISTINCT feature_id FROM lines WHERE file_id IN (SELECT file_id FROM chosen)
+)
+SELECT c.sample_barcode, c.project_id, g.feature_id, c.file_id,
+       CASE WHEN l.file_id IS NULL THEN 0 ELSE l.read_count END AS read_count
+FROM chosen c CROSS JOIN genes g
+LEFT JOIN lines l ON l.file_id = c.file_id AND l.feature_id = g.feature_id
+"""
+
+SYMBOL_JOIN_SQL = f"""
+WITH m AS ({COUNT_MATRIX_SQL}),
+s AS (SELECT DISTINCT feature_id, trim(symbol) AS symbol FROM gene_annotation
+      WHERE symbol IS NOT NULL AND trim(symbol) <> '')
+SELECT m.sample_barcode, m.feature_id, s.symbol, m.read_count FROM m JOIN s USING (feature_id)
+"""
+
+SYMBOL_COLLAPSE_MAX_SQL = f"""
+WITH j AS ({SYMBOL_JOIN_SQL})
+SELECT symbol, sample_barcode,
+       CASE WHEN count(*) = count(read_count) THEN max(read_count) END AS read_count
+FROM j GROUP BY symbol, sample_barcode
+"""
+
+FULL_OUTER_BIND_SQL = f"""
+WITH l AS ({COUNT_FILE_INGEST_SQL}),
+f AS (SELECT DISTINCT file_id FROM l), g AS (SELECT DISTINCT feature_id FROM l)
+SELECT g.feature_id, f.file_id, l.read_count
+FROM g CROSS JOIN f LEFT JOIN l ON l.file_id = f.file_id AND l.feature_id = g.feature_id
+"""
+
+FEATURE_SUMMARY_SQL = f"""
+WITH m AS ({COUNT_MATRIX_SQL})
+SELECT feature_id, count(read_count) AS n, sum(read_count) AS total, avg(read_count) AS mean,
+       max(read_count) AS max_count, var_samp(read_count) AS variance,
+       stddev_samp(read_count) AS sd,
+       CASE WHEN avg(read_count) <> 0 THEN stddev_samp(read_count) / avg(read_count) END AS cv
+FROM m GROUP BY feature_id
+"""
+
+PROTEIN_CODING_SQL = f"""
+WITH m AS ({COUNT_MATRIX_SQL})
+SELECT sample_barcode, feature_id, read_count FROM m
+WHERE feature_id IN (SELECT feature_id FROM gene_annotation
+                     WHERE biotype = 'protein_coding' AND symbol IS NOT NULL AND trim(symbol) <> '')
+"""
+
+COMPLETE_FEATURE_SQL = f"""
+WITH m AS ({COUNT_MATRIX_SQL})
+SELECT sample_barcode, feature_id, read_count FROM m
+WHERE feature_id NOT IN (SELECT feature_id FROM m WHERE read_count IS NULL)
+"""
+
+COUNT_GENE_FILTERS_SQL = f"""
+WITH m AS (SELECT * FROM ({COUNT_MATRIX_SQL}) WHERE project_id = 'PRJ-MAMM'),
+c AS (SELECT * FROM m WHERE feature_id NOT IN (SELECT feature_id FROM m WHERE read_count IS NULL))
+SELECT feature_id, sum(read_count) AS total, max(read_count) AS max_count,
+       var_samp(read_count) AS variance
+FROM c GROUP BY feature_id
+HAVING max(read_count) < 1e5 AND sum(read_count) >= 10 AND var_samp(read_count) > 5
+"""
+
+DATASET_SHAPE_SQL = f"""
+WITH m AS ({COUNT_MATRIX_SQL})
+SELECT project_id, count(DISTINCT sample_barcode) AS n_samples,
+       count(DISTINCT feature_id) AS n_features, count(*) AS n_cells,
+       count(*) FILTER (WHERE read_count IS NULL) AS n_null,
+       count(*) FILTER (WHERE read_count = 0) AS n_zero
+FROM m GROUP BY project_id
+"""
+
+ANNOTATION_SCAN_SQL = """
+SELECT DISTINCT feature_id, biotype, hgnc_symbol, symbol FROM gene_annotation
+WHERE feature_id IN (SELECT feature_id FROM count_cells WHERE feature_id LIKE 'GX%')
+"""
+
+COHORT_LIST_SQL = """
+SELECT DISTINCT trim(entry, ' ' || chr(9) || chr(10) || chr(13)) AS patient_id
+FROM cohort_lists
+WHERE list_name = 'tnbc' AND trim(entry, ' ' || chr(9) || chr(10) || chr(13)) <> ''
+"""
+
+COHORT_SPLIT_SQL = f"""
+WITH m AS ({COUNT_MATRIX_SQL}),
+s AS (SELECT DISTINCT m.sample_barcode FROM m
+      JOIN count_files f ON f.file_id = m.file_id
+      WHERE m.project_id = 'PRJ-MAMM' AND lower(trim(f.sample_type)) = 'primary tumor'),
+ids AS ({COHORT_LIST_SQL})
+SELECT sample_barcode,
+       CASE WHEN EXISTS (SELECT 1 FROM ids WHERE contains(s.sample_barcode, ids.patient_id))
+            THEN 'tnbc' ELSE 'other' END AS cohort
+FROM s
+"""
+
+KEY_ALIGNMENT_SQL = """
+WITH sets AS (
+  SELECT 'files' AS chk, 'l' AS side, file_id AS k FROM count_cells
+  UNION SELECT 'files', 'r', file_id FROM count_files
+  UNION SELECT 'genes', 'l', feature_id FROM count_cells WHERE feature_id LIKE 'GX%'
+  UNION SELECT 'genes', 'r', feature_id FROM gene_annotation
+  UNION SELECT 'gene_ids', 'l', regexp_replace(feature_id, '\\.[^.]*$', '')
+        FROM count_cells WHERE feature_id LIKE 'GX%'
+  UNION SELECT 'gene_ids', 'r', regexp_replace(feature_id, '\\.[^.]*$', '') FROM gene_annotation
+), per AS (
+  SELECT chk, k, CASE WHEN count(DISTINCT side) = 2 THEN 'both'
+                      WHEN min(side) = 'l' THEN 'left_only' ELSE 'right_only' END AS status
+  FROM sets GROUP BY chk, k
+), grid AS (
+  SELECT * FROM (VALUES ('files'), ('genes'), ('gene_ids')) c(chk),
+                (VALUES ('both'), ('left_only'), ('right_only')) s(status)
+)
+SELECT grid.chk AS "check", grid.status, count(per.k) AS n
+FROM grid LEFT JOIN per ON per.chk = grid.chk AND per.status = grid.status
+GROUP BY grid.chk, grid.status
+"""
+
+FREQUENCY_TABLE_SQL = f"""
+SELECT 'sample_type' AS what, lower(trim(sample_type)) AS level, count(DISTINCT file_id) AS n
+FROM ({MANIFEST_SQL}) GROUP BY 2
+UNION ALL
+SELECT 'population', trim(population), count(*) FROM array_samples GROUP BY 2
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from exprflow.operators import graph as G
 from exprflow.operators.similarity import (block_pairs, correlation_kernel,
                                            mutual_information_kernel, pack_rows, sample_index)
-from exprflow.plans.arrays import log_values
+from exprflow.plans.arrays import AUTO_LOG2_SQL, log_values
 from exprflow.plans.common import series
 from exprflow.session import shared_dir
 
@@ -151,3 +151,54 @@ def information_coefficient(spark: SparkSession, folder: str) -> DataFrame:
 def mi_network(spark: SparkSession, folder: str, tau: float = DEFAULT_TAU) -> DataFrame:
     edges = G.threshold_edges(information_coefficient(spark, folder), tau, score="ic").cache()
     return G.local_clustering(edges).select("vertex", "degree", "clustering")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some of the jobs above return, over the landed
+# tables registered as views under their names. Tests run them in an embedded
+# SQL engine and compare with the Spark results.
+
+GENE_ABS_CORRELATION_SQL = f"""
+WITH s AS ({AUTO_LOG2_SQL}),
+ids AS (SELECT DISTINCT probeset_id FROM s),
+st AS (SELECT x.probeset_id AS a, y.probeset_id AS b, count(*) AS n,
+              abs(corr(x.value, y.value)) AS r,
+              var_pop(x.value) AS vx, var_pop(y.value) AS vy
+       FROM s x JOIN s y ON x.sample_id = y.sample_id AND x.probeset_id < y.probeset_id
+       WHERE x.value IS NOT NULL AND y.value IS NOT NULL
+       GROUP BY 1, 2)
+SELECT i.probeset_id AS a, j.probeset_id AS b,
+       CASE WHEN st.n >= 3 AND st.vx > 1e-12 AND st.vy > 1e-12 THEN least(st.r, 1.0) END AS score,
+       coalesce(st.n, 0) AS n
+FROM ids i JOIN ids j ON i.probeset_id < j.probeset_id
+LEFT JOIN st ON st.a = i.probeset_id AND st.b = j.probeset_id
+"""
+
+THRESHOLD_GRAPH_SQL = f"""
+SELECT a AS src, b AS dst, score FROM ({GENE_ABS_CORRELATION_SQL}) WHERE score >= 0.8
+"""
+
+NODE_DEGREE_SQL = f"""
+WITH e AS ({THRESHOLD_GRAPH_SQL})
+SELECT vertex, count(*) AS degree
+FROM (SELECT src AS vertex FROM e UNION ALL SELECT dst FROM e) GROUP BY vertex
+"""
+
+GRAPH_SIZE_SQL = f"""
+WITH e AS ({THRESHOLD_GRAPH_SQL})
+SELECT (SELECT count(*) FROM (SELECT src FROM e UNION SELECT dst FROM e)) AS n_vertices,
+       (SELECT count(*) FROM e) AS n_edges
+"""
+
+LOCAL_CLUSTERING_SQL = f"""
+WITH e AS ({THRESHOLD_GRAPH_SQL}),
+adj AS (SELECT src AS u, dst AS v FROM e UNION ALL SELECT dst, src FROM e),
+deg AS (SELECT u AS vertex, count(*) AS degree FROM adj GROUP BY u),
+tri AS (SELECT a.u AS vertex, count(*) / 2 AS t
+        FROM adj a JOIN adj b ON a.u = b.u AND a.v <> b.v
+        JOIN adj c ON c.u = a.v AND c.v = b.v GROUP BY a.u)
+SELECT deg.vertex, coalesce(tri.t, 0) AS triangles,
+       CASE WHEN deg.degree >= 2 THEN 2.0 * coalesce(tri.t, 0) / (deg.degree * (deg.degree - 1)) END
+         AS clustering
+FROM deg LEFT JOIN tri USING (vertex)
+"""

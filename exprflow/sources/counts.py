@@ -177,23 +177,20 @@ def densify(lines: DataFrame, samples: DataFrame, universe_lines: DataFrame | No
     ``samples``: ``(sample_barcode, project_id, file_id)``, one row per sample.
     ``universe_lines``: lines whose features form the gene universe (default ``lines``).
 
-    Lines are packed once per file into a map (one shuffle by file) and the
-    gene universe is attached as a scalar subquery, so the dense grid is
-    generated in place rather than joined. A missing line becomes ``fill``;
+    The gene universe (bounded by the genome, size checked) is exploded per
+    sample into the dense grid, which is left-joined to the lines on
+    ``(file_id, feature_id)``: the same keys the lines were de-duplicated on,
+    so the lines side is not shuffled again. A missing line becomes ``fill``;
     a null count stays null.
     """
     universe = gene_universe(universe_lines if universe_lines is not None else lines)
-    packed = (lines.join(samples.select("file_id"), "file_id", "left_semi")
-              .groupBy("file_id")
-              .agg(F.map_from_entries(F.collect_list(F.struct("feature_id", "read_count")))
-                   .alias("_lines")))
-    grid = (samples.join(packed, "file_id", "left")
-            .select("sample_barcode", "project_id", "file_id", "_lines",
-                    F.explode(universe).alias("feature_id")))
-    has = F.coalesce(F.map_contains_key(F.col("_lines"), F.col("feature_id")), F.lit(False))
-    value = F.when(has, F.element_at(F.col("_lines"), F.col("feature_id"))).otherwise(F.lit(fill))
-    return grid.select("sample_barcode", "project_id", "feature_id", "file_id",
-                       value.cast("bigint").alias("read_count"))
+    grid = samples.select("sample_barcode", "project_id", "file_id",
+                          F.explode(universe).alias("feature_id"))
+    hits = lines.select("file_id", "feature_id", "read_count", F.lit(True).alias("_hit"))
+    value = F.when(F.col("_hit"), F.col("read_count")).otherwise(F.lit(fill))
+    return (grid.join(hits, ["file_id", "feature_id"], "left")
+            .select("sample_barcode", "project_id", "feature_id", "file_id",
+                    value.cast("bigint").alias("read_count")))
 
 
 def assemble_count_matrix(files: DataFrame, cells: DataFrame, projects=None,
