@@ -33,7 +33,8 @@ def cohort_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _filtered(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    m = tumour_matrix(spark, folder)
+    ensure_checkpoint_dir(spark)
+    m = tumour_matrix(spark, folder).checkpoint()
     groups = tumour_cohorts(spark, folder, m)
     cells = m.join(groups, "sample_barcode", "left_semi")
     return expression_filter(cells, groups), groups
@@ -77,7 +78,8 @@ def minimum_slice(spark: SparkSession, folder: str, cap: float = 1e5, min_total:
     counts per million of the kept genes; the rank-sum test, log2 ratio of
     means and BH adjustment give one ranked row per gene.
     """
-    m = tumour_matrix(spark, folder)
+    ensure_checkpoint_dir(spark)
+    m = tumour_matrix(spark, folder).checkpoint()
     groups = tumour_cohorts(spark, folder, m)
     complete = complete_features(m)
     genes = count_gene_filters(complete, cap, min_total, min_variance).select("feature_id")
