@@ -110,6 +110,45 @@ def edge_list_export(spark: SparkSession, folder: str, tau: float = DEFAULT_TAU)
     return back.select(parts.getItem(0).alias("src"), parts.getItem(1).alias("dst"))
 
 
+def gene_pair_profiles(values: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Both profiles of each named probe-set pair side by side, with the pair's |Pearson|.
+
+    ``values``: ``(sample_id, probeset_id, value)``; ``pairs``: ``(a, b)``.
+    One row per pair and array where either value is present. The score is
+    computed over arrays where both are present: null below 3 such arrays or
+    when either side is constant there. Pairs naming an unknown probe set
+    give no rows. A probe set in many pairs is a skewed join key; the other
+    side holds one row per array of it, so adaptive skew handling splits it.
+    """
+    v = values.filter(F.col("value").isNotNull() & ~F.isnan("value")).select(
+        "sample_id", "probeset_id", "value")
+    known = v.select("probeset_id").distinct()
+    named = (pairs.select("a", "b").distinct()
+             .join(known.withColumnRenamed("probeset_id", "a"), "a", "left_semi")
+             .join(known.withColumnRenamed("probeset_id", "b"), "b", "left_semi"))
+    va = named.join(v.select(F.col("probeset_id").alias("a"), "sample_id",
+                             F.col("value").alias("value_a")), "a")
+    vb = named.join(v.select(F.col("probeset_id").alias("b"), "sample_id",
+                             F.col("value").alias("value_b")), "b")
+    side = va.join(vb, ["a", "b", "sample_id"], "full_outer")
+    both = side.filter(F.col("value_a").isNotNull() & F.col("value_b").isNotNull())
+    stats = both.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("_n"), F.corr("value_a", "value_b").alias("_r"),
+        F.var_pop("value_a").alias("_va"), F.var_pop("value_b").alias("_vb"))
+    ok = (F.col("_n") >= 3) & (F.col("_va") > 1e-12) & (F.col("_vb") > 1e-12)
+    score = F.when(ok, F.least(F.abs(F.col("_r")), F.lit(1.0)))
+    return (side.join(stats.select("a", "b", score.alias("score")), ["a", "b"], "left")
+            .select("a", "b", "sample_id", "value_a", "value_b", "score"))
+
+
+def gene_pair_lookup(spark: SparkSession, folder: str, pairs: DataFrame | None = None,
+                     tau: float = DEFAULT_TAU) -> DataFrame:
+    """Profiles of named pairs; by default every edge of the co-expression graph."""
+    if pairs is None:
+        pairs = _edges(spark, folder, tau).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    return gene_pair_profiles(log_values(spark, folder), pairs)
+
+
 # ------------------------------------------------------- mutual information
 
 def equal_width_bins(values: DataFrame, n_arrays: int) -> DataFrame:
@@ -202,3 +241,19 @@ SELECT deg.vertex, coalesce(tri.t, 0) AS triangles,
          AS clustering
 FROM deg LEFT JOIN tri USING (vertex)
 """
+
+GENE_PAIR_LOOKUP_SQL = f"""
+WITH s AS (SELECT * FROM ({AUTO_LOG2_SQL}) WHERE value IS NOT NULL AND NOT isnan(value)),
+p AS (SELECT DISTINCT src AS a, dst AS b FROM ({THRESHOLD_GRAPH_SQL})),
+va AS (SELECT p.a, p.b, s.sample_id, s.value AS value_a FROM p JOIN s ON s.probeset_id = p.a),
+vb AS (SELECT p.a, p.b, s.sample_id, s.value AS value_b FROM p JOIN s ON s.probeset_id = p.b),
+side AS (SELECT coalesce(va.a, vb.a) AS a, coalesce(va.b, vb.b) AS b,
+                coalesce(va.sample_id, vb.sample_id) AS sample_id, value_a, value_b
+         FROM va FULL OUTER JOIN vb ON va.a = vb.a AND va.b = vb.b AND va.sample_id = vb.sample_id),
+st AS (SELECT a, b, count(*) AS n, abs(corr(value_a, value_b)) AS r, var_pop(value_a) AS xa,
+              var_pop(value_b) AS xb
+       FROM side WHERE value_a IS NOT NULL AND value_b IS NOT NULL GROUP BY a, b)
+SELECT side.a, side.b, side.sample_id, value_a, value_b,
+       CASE WHEN st.n >= 3 AND st.xa > 1e-12 AND st.xb > 1e-12 THEN least(st.r, 1.0) END AS score
+FROM side LEFT JOIN st ON st.a = side.a AND st.b = side.b
+"""
