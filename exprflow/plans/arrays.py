@@ -476,3 +476,44 @@ SELECT sample_id, probeset_id,
        logged
 FROM s, flag
 """
+
+
+# ------------------------------------------------------------------- SAM
+
+def _sam(spark: SparkSession, folder: str, permutations: int = 100, seed: int = 42):
+    from exprflow.operators import sam as SAM
+    from exprflow.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    values, groups, ref, others = _tests_input(spark, folder)
+    scores = SAM.sam_scores(values, groups, ref, others, permutations, seed).checkpoint()
+    observed, permuted = SAM.sam_statistics(scores)
+    return SAM, observed.checkpoint(), permuted.checkpoint()
+
+
+def sam_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """SAM d per probe set and contrast, with s, s0 and the expected order statistic."""
+    _, observed, _ = _sam(spark, folder)
+    return observed.select("contrast", "probeset_id", "r", "s", "s0", "d", "d_expected", "rank")
+
+
+def sam_delta_table(spark: SparkSession, folder: str, deltas: int = 10) -> DataFrame:
+    """Cut points, called genes, false calls and FDR for a grid of deltas per contrast."""
+    SAM, observed, permuted = _sam(spark, folder)
+    return SAM.delta_table(observed, permuted, SAM.delta_grid(observed, deltas))
+
+
+def sam_significant_genes(spark: SparkSession, folder: str, delta: float | None = None) -> DataFrame:
+    """Significant probe sets at one delta per contrast (default: the delta reaching FDR 0.04)."""
+    SAM, observed, permuted = _sam(spark, folder)
+    if delta is None:
+        chosen = (SAM.find_delta(observed, permuted).filter(F.col("target") == "fdr")
+                  .select("contrast", "delta"))
+    else:
+        chosen = observed.select("contrast").distinct().withColumn("delta", F.lit(float(delta)))
+    return SAM.significant_genes(observed, permuted, chosen)
+
+
+def sam_find_delta(spark: SparkSession, folder: str, fdr: float = 0.04, genes: int = 500) -> DataFrame:
+    """Delta per contrast for a target FDR and for a target number of called genes."""
+    SAM, observed, permuted = _sam(spark, folder)
+    return SAM.find_delta(observed, permuted, fdr, genes)
