@@ -43,6 +43,7 @@ def _betacf(a, b, x, iters=300):
     d = np.where(np.abs(d) < _TINY, _TINY, d)
     d = 1.0 / d
     h = d.copy()
+    active = np.ones(x.shape, dtype=bool)
     for m in range(1, iters + 1):
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
@@ -59,8 +60,10 @@ def _betacf(a, b, x, iters=300):
         c = np.where(np.abs(c) < _TINY, _TINY, c)
         d = 1.0 / d
         delta = d * c
-        h = h * delta
-        if np.all(np.abs(delta - 1.0) < 1e-14):
+        h = np.where(active, h * delta, h)
+        # each element stops at its own convergence, so a value never depends on its batch
+        active &= ~(np.abs(delta - 1.0) < 1e-14)
+        if not active.any():
             break
     return h
 
@@ -132,11 +135,13 @@ def _gammainc_q(a, x, iters=500):
         ap = aa.copy()
         s = 1.0 / aa
         dl = s.copy()
+        active = np.ones(xx.shape, dtype=bool)
         for _ in range(iters):
             ap += 1.0
             dl *= xx / ap
-            s += dl
-            if np.all(np.abs(dl) < np.abs(s) * 1e-15):
+            s = np.where(active, s + dl, s)
+            active &= ~(np.abs(dl) < np.abs(s) * 1e-15)
+            if not active.any():
                 break
         out[series] = 1.0 - s * np.exp(-xx + aa * np.log(xx) - lgamma(aa))
     cf = ~series
@@ -146,6 +151,7 @@ def _gammainc_q(a, x, iters=500):
         c = np.full_like(xx, 1.0 / _TINY)
         d = 1.0 / b
         h = d.copy()
+        active = np.ones(xx.shape, dtype=bool)
         for i in range(1, iters + 1):
             an = -i * (i - aa)
             b = b + 2.0
@@ -155,8 +161,9 @@ def _gammainc_q(a, x, iters=500):
             c = np.where(np.abs(c) < _TINY, _TINY, c)
             d = 1.0 / d
             delta = d * c
-            h = h * delta
-            if np.all(np.abs(delta - 1.0) < 1e-15):
+            h = np.where(active, h * delta, h)
+            active &= ~(np.abs(delta - 1.0) < 1e-15)
+            if not active.any():
                 break
         out[cf] = np.exp(-xx + aa * np.log(xx) - lgamma(aa)) * h
     return out

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exprflow.operators.ordering import running_over
+from exprflow.session import ensure_checkpoint_dir
 
 
 def bh_adjust(df: DataFrame, p_col: str = "p_value", group_cols: Sequence[str] = ("contrast",),
@@ -23,6 +24,12 @@ def bh_adjust(df: DataFrame, p_col: str = "p_value", group_cols: Sequence[str] =
     """
     group_cols = list(group_cols)
     p = F.col(p_col)
+    # The adjusted values are joined back on the p-value itself, so it must be
+    # computed once: p-values from Python tails may differ in the last bit
+    # between recomputations. The checkpoint also spares the upstream plan a
+    # second run.
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     valid = df.filter(p.isNotNull() & ~F.isnan(p))
     ties = valid.groupBy(*group_cols, p_col).agg(F.count(F.lit(1)).cast("double").alias("_n"))
     m = ties.groupBy(*group_cols).agg(F.sum("_n").alias("_m"))

@@ -124,13 +124,13 @@ def fudge_factor(scores: DataFrame) -> DataFrame:
          .withColumn("_bin", F.size(F.filter("_edges", lambda e: e < F.col("s"))))
          .select("contrast", "r", "s", "_bin",
                  F.posexplode("_alphas").alias("_a", "_s_alpha"))
-         .withColumn("_d", F.col("r") / (F.col("s") + F.col("_s_alpha"))))
+         .withColumn("_d", F.try_divide(F.col("r"), F.col("s") + F.col("_s_alpha"))))
     keys = ["contrast", "_a", "_s_alpha", "_bin"]
     med = x.groupBy(*keys).agg(F.median("_d").alias("_med"))
     mad = (x.join(med, keys).groupBy(*keys)
            .agg(F.median(F.abs(F.col("_d") - F.col("_med"))).alias("_mad")))
     cv = (mad.groupBy("contrast", "_a", "_s_alpha")
-          .agg((F.stddev_samp("_mad") / F.avg("_mad")).alias("_cv")))
+          .agg(F.try_divide(F.stddev_samp("_mad"), F.avg("_mad")).alias("_cv")))
     return cv.groupBy("contrast").agg(
         F.min_by("_s_alpha", F.struct(F.coalesce("_cv", F.lit(float("inf"))), "_a")).alias("s0"))
 
@@ -144,10 +144,11 @@ def sam_statistics(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
     s0 = fudge_factor(scores)
     x = scores.join(F.broadcast(s0), "contrast")
     observed = x.select("contrast", "probeset_id", "r", "s", "s0",
-                        (F.col("r") / (F.col("s") + F.col("s0"))).alias("d"))
+                        F.try_divide(F.col("r"), F.col("s") + F.col("s0")).alias("d"))
     permuted = x.select("contrast", "s0", F.posexplode(F.arrays_zip("r_perm", "s_perm"))
                         .alias("b", "_rs")).select(
-        "contrast", "b", (F.col("_rs.r_perm") / (F.col("_rs.s_perm") + F.col("s0"))).alias("d"))
+        "contrast", "b", F.try_divide(F.col("_rs.r_perm"), F.col("_rs.s_perm") + F.col("s0"))
+        .alias("d"))
     w_perm = Window.partitionBy("contrast", "b").orderBy("d")
     expected = (permuted.withColumn("rank", F.row_number().over(w_perm))
                 .groupBy("contrast", "rank").agg(F.avg("d").alias("d_expected")))
@@ -161,8 +162,9 @@ def pi0(observed: DataFrame, permuted: DataFrame) -> DataFrame:
     """``(contrast, pi0)``: share of observed d inside the permuted quartiles, over one half."""
     quart = permuted.groupBy("contrast").agg(F.percentile("d", [0.25, 0.75]).alias("_q"))
     return (observed.join(F.broadcast(quart), "contrast").groupBy("contrast")
-            .agg(F.least(F.lit(1.0), F.count_if(F.col("d").between(F.col("_q")[0], F.col("_q")[1]))
-                         / (0.5 * F.count(F.lit(1)))).alias("pi0")))
+            .agg(F.least(F.lit(1.0), F.try_divide(
+                F.count_if(F.col("d").between(F.col("_q")[0], F.col("_q")[1])),
+                0.5 * F.count(F.lit(1)))).alias("pi0")))
 
 
 def delta_grid(observed: DataFrame, deltas: int = 10, lo: float = 0.1) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,3 +167,73 @@ def cohort_network_job(spark: SparkSession, folder: str, alpha: float = 0.05,
              ("components", float(comps.select("component").distinct().count()) if comps else 0.0),
              ("transitivity", trans["transitivity"])]
     return spark.createDataFrame(rows, "metric string, value double")
+
+
+# ------------------------------------------------------- count models
+
+def _cohort_model_inputs(spark: SparkSession, folder: str):
+    """Kept counts of both cohorts packed per gene, with offsets and the two-group design."""
+    import numpy as np
+    from exprflow.operators.countmodels import packed_counts, sample_order
+    kept, groups = _filtered(spark, folder)
+    kept = kept.checkpoint()
+    factors = tmm(kept)
+    libs = kept.select("sample_barcode", "lib_size").distinct()
+    order = sample_order(groups)
+    rows = (order.join(groups, "sample_barcode").join(libs, "sample_barcode")
+            .join(factors, "sample_barcode").orderBy("idx").collect())   # one row per sample
+    n = len(rows)
+    lib = np.array([float(r["lib_size"]) for r in rows])
+    eff = lib * np.array([float(r["norm_factor"]) for r in rows])
+    X = np.column_stack([np.ones(n), [1.0 if r["cohort"] == COHORT_IN else 0.0 for r in rows]])
+    packed = packed_counts(kept, order.join(libs, "sample_barcode", "left_semi"), n).checkpoint()
+    return {"packed": packed, "offsets": np.log(eff), "X": X, "lib": lib, "n": n}
+
+
+def _cohort_dispersions(spark: SparkSession, folder: str):
+    from exprflow.operators import countmodels as CM
+    state = _cohort_model_inputs(spark, folder)
+    curves = CM.profile_curves(state["packed"], state["offsets"], state["X"],
+                               state["lib"]).checkpoint()
+    disp = CM.weighted_dispersions(curves, *state["X"].shape).checkpoint()
+    state["disp"] = disp
+    return state
+
+
+def cohort_nb_dispersions(spark: SparkSession, folder: str) -> DataFrame:
+    """Common, trended and per-gene dispersions of the tnbc-versus-other comparison."""
+    disp = _cohort_dispersions(spark, folder)["disp"]
+    return disp.select(F.col("feature").alias("feature_id"), "ave_log_cpm", "common", "trended",
+                       "tagwise")
+
+
+def ql_f_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Quasi-likelihood F-test of the cohort coefficient per gene.
+
+    The GLM is fitted with the trended dispersion; the residual deviance over
+    its degrees of freedom is each gene's quasi-likelihood dispersion, squeezed
+    towards a common prior by empirical Bayes; F is the deviance drop over the
+    squeezed dispersion, referred to F(1, prior df + residual df). Adjusted p by BH.
+    """
+    from exprflow.functions.columns import f_upper_p
+    from exprflow.operators.countmodels import glm_tests
+    from exprflow.operators.diffexp import squeeze_prior
+    state = _cohort_dispersions(spark, folder)
+    n, p = state["X"].shape
+    disp = state["disp"].select("feature", F.col("trended").alias("dispersion"))
+    fits = glm_tests(state["packed"], disp, state["offsets"], state["X"], 1, [0]).checkpoint()
+    df_res = n - p
+    s2 = fits.select("feature", (F.col("deviance") / df_res).alias("sigma2"),
+                     F.lit(df_res).alias("df"))
+    d0, s0sq = squeeze_prior(s2, feature="feature")
+    d0_val = d0 if math.isfinite(d0) else 1e6
+    post = ((F.lit(d0_val * s0sq) + F.lit(float(df_res)) * F.col("sigma2"))
+            / F.lit(d0_val + df_res))
+    res = (fits.join(s2, "feature")
+           .select(F.col("feature").alias("feature_id"), F.col("lfc").alias("log2_fc"),
+                   F.col("deviance"), post.alias("s2_post"),
+                   (F.col("lrt_stat") / F.greatest(post, F.lit(1e-12))).alias("f")))
+    res = res.withColumn("p_value", f_upper_p(F.col("f"), F.lit(1.0),
+                                              F.lit(float(d0_val + df_res))))
+    res = res.withColumn("prior_df", F.lit(float(d0))).withColumn("prior_s2", F.lit(float(s0sq)))
+    return bh_adjust(res.withColumn("_all", F.lit(1)), "p_value", ["_all"]).drop("_all")
