@@ -517,3 +517,15 @@ def sam_find_delta(spark: SparkSession, folder: str, fdr: float = 0.04, genes: i
     """Delta per contrast for a target FDR and for a target number of called genes."""
     SAM, observed, permuted = _sam(spark, folder)
     return SAM.find_delta(observed, permuted, fdr, genes)
+
+
+# ------------------------------------------------------ variance stabilisation
+
+def variance_stabilize(spark: SparkSession, folder: str) -> DataFrame:
+    """Series values on the variance-stabilised (generalised log2) scale, per array and probe set."""
+    from exprflow.operators.vsn import apply_vsn, fit_vsn
+    from exprflow.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    s = series(spark, folder).select("sample_id", "probeset_id", "value")
+    params = fit_vsn(s)
+    return apply_vsn(s, params).join(F.broadcast(params), "sample_id")
