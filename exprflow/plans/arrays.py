@@ -529,3 +529,106 @@ def variance_stabilize(spark: SparkSession, folder: str) -> DataFrame:
     s = series(spark, folder).select("sample_id", "probeset_id", "value")
     params = fit_vsn(s)
     return apply_vsn(s, params).join(F.broadcast(params), "sample_id")
+
+
+# ------------------------------------------------------------- factor summaries
+
+def _factor_fit(spark: SparkSession, folder: str):
+    from exprflow.operators.farms import summarize
+    from exprflow.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    normalised = quantile_normalize(spark, folder)
+    layout = table(spark, folder, "probe_map").select("x", "y", "probe_id", "probeset_id") \
+        .dropDuplicates(["x", "y"]).filter(F.col("probeset_id").isNotNull())
+    cells = (normalised.join(layout, ["x", "y"])
+             .select("sample_id", "probeset_id", "probe_id",
+                     log2_positive(F.col("value")).alias("value"))
+             .filter(F.col("value").isNotNull()))
+    return summarize(cells)
+
+
+def probeset_factor_summarize(spark: SparkSession, folder: str) -> DataFrame:
+    """One log2 value per array and probe set from the factor model of its probes."""
+    return _factor_fit(spark, folder)[0]
+
+
+def informative_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Informative / non-informative call per probe set, with the counts of each call."""
+    _, calls = _factor_fit(spark, folder)
+    counts = calls.agg(F.count_if("informative").alias("n_informative"),
+                       F.count_if(~F.col("informative")).alias("n_non_informative"))
+    return calls.join(F.broadcast(counts), how="cross")
+
+
+def informative_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The summarised values of the informative probe sets only."""
+    summaries, calls = _factor_fit(spark, folder)
+    return summaries.join(calls.filter("informative").select("probeset_id"), "probeset_id",
+                          "left_semi")
+
+
+# ----------------------------------------------------------------- whole jobs
+
+def array_qc_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Array quality control: sample correlation, distance clustering, variance-stabilised
+    values and the mean-SD trend, each written to the shared folder; returns one row per
+    table with its row count and location."""
+    out = shared_dir(spark, "array-qc")
+    tables = {
+        "sample_correlation": sample_correlation(spark, folder),
+        "complete_linkage_clustering": complete_linkage_clustering(spark, folder),
+        "variance_stabilized": variance_stabilize(spark, folder),
+        "mean_sd_trend": mean_sd_trend(spark, folder),
+    }
+    rows = []
+    for name, df in tables.items():
+        path = f"{out}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        rows.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(rows, "table string, n_rows bigint, path string")
+
+
+def array_probe_job(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
+    """Probe intensities to per-contrast result tables.
+
+    Probes are summarised to probe sets by the factor model; probe sets pass
+    the expression filters on the linear scale; each population is compared
+    with naive cells by a pooled t-test, SAM and the moderated linear model;
+    symbols come from the first matching annotation line. The table is written
+    to the shared folder and returned.
+    """
+    from exprflow.operators import sam as SAM
+    from exprflow.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    summaries, calls = _factor_fit(spark, folder)
+    informative = summaries.join(calls.filter("informative").select("probeset_id"),
+                                 "probeset_id", "left_semi")
+    linear = informative.select("sample_id", "probeset_id", F.pow(2.0, "value").alias("value"))
+    passing = conjunction(linear).select("probeset_id")
+    values = informative.join(passing, "probeset_id", "left_semi").checkpoint()
+    groups = array_groups(spark, folder)
+    ref, others = populations(groups)
+    t = D.pooled_t_tests(values, groups, ref, others).select(
+        "contrast", "probeset_id", F.col("diff").alias("t_diff"), F.col("p_value").alias("t_p"))
+    fit = D.cell_means_fit(values, groups, [ref, *others])
+    c = D.contrasts_fit(fit, ref, others).checkpoint()
+    d0, s0 = D.squeeze_prior(c)
+    mod = bh(D.moderated_t(c, d0, s0), "p_value", ["contrast"]).select(
+        "contrast", "probeset_id", "amean", "estimate", F.col("t").alias("moderated_t"),
+        "p_value", "p_adj")
+    scores = SAM.sam_scores(values, groups, ref, others).checkpoint()
+    observed, _ = SAM.sam_statistics(scores)
+    sam_d = observed.select("contrast", "probeset_id", F.col("d").alias("sam_d"))
+    ma = D.ma_values(values, groups, ref, others)
+    ma_mean = ma.groupBy("contrast", "probeset_id").agg(F.avg("m").alias("mean_m")) \
+        if "m" in ma.columns else None
+    symbols = first_match_lookup(spark, folder).select("probeset_id", "symbol")
+    res = (mod.join(t, ["contrast", "probeset_id"], "left")
+           .join(sam_d, ["contrast", "probeset_id"], "left")
+           .join(symbols, "probeset_id", "left"))
+    if ma_mean is not None:
+        res = res.join(ma_mean, ["contrast", "probeset_id"], "left")
+    res = res.withColumn("significant", F.coalesce(F.col("p_adj") < alpha, F.lit(False)))
+    out = shared_dir(spark, "array-probe-results")
+    res.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
