@@ -36,13 +36,21 @@ def sample_index(long_df: DataFrame, sample: str) -> DataFrame:
 
 def pack_rows(long_df: DataFrame, feature: str, sample: str, value: str,
               index: DataFrame, n_samples: int) -> DataFrame:
-    """``(feature, vec)``: one array of length ``n_samples`` per feature, null where absent."""
+    """``(feature, vec)``: one array of length ``n_samples`` per feature, null where absent.
+
+    Entries are sorted by sample index; a complete feature's vector is the
+    sorted values as they are (``n log n``). Only features with gaps fall back
+    to a lookup per position.
+    """
     pairs = long_df.join(F.broadcast(index), sample).select(
         feature, F.col("idx"), F.col(value).cast("double").alias("_v"))
-    packed = pairs.groupBy(feature).agg(F.map_from_entries(F.collect_list(F.struct("idx", "_v")))
-                                        .alias("_m"))
-    return packed.select(feature, F.transform(F.sequence(F.lit(0), F.lit(n_samples - 1)),
-                                              lambda i: F.element_at(F.col("_m"), i)).alias("vec"))
+    packed = pairs.groupBy(feature).agg(F.array_sort(F.collect_list(F.struct("idx", "_v")))
+                                        .alias("_e"))
+    dense = F.transform(F.col("_e"), lambda x: x["_v"])
+    gappy = F.transform(F.sequence(F.lit(0), F.lit(n_samples - 1)),
+                        lambda i: F.element_at(F.map_from_entries(F.col("_e")), i))
+    return packed.select(feature, F.when(F.size("_e") == n_samples, dense).otherwise(gappy)
+                         .alias("vec"))
 
 
 def _stack(col) -> np.ndarray:

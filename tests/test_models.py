@@ -149,3 +149,15 @@ def test_sam_statistic_matches_formula(spark):
     planted = np.mean([got[f][2] for f in feats[:5]])
     rest = np.mean([got[f][2] for f in feats[5:]])
     assert planted > rest + 1.0
+
+
+def test_pack_rows_dense_and_with_gaps(spark):
+    from exprflow.operators.similarity import pack_rows
+    # made-up cells: f1 complete, f2 missing sample s1
+    cells = spark.createDataFrame(
+        [("f1", "s0", 1.0), ("f1", "s1", 2.0), ("f1", "s2", 3.0), ("f2", "s2", 6.0),
+         ("f2", "s0", 4.0)], "feature string, sample string, value double")
+    index = spark.createDataFrame([("s0", 0), ("s1", 1), ("s2", 2)], "sample string, idx int")
+    got = {r.feature: r.vec for r in pack_rows(cells, "feature", "sample", "value", index, 3).collect()}
+    assert got["f1"] == [1.0, 2.0, 3.0]
+    assert got["f2"] == [4.0, None, 6.0]
