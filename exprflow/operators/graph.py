@@ -44,16 +44,52 @@ def degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("vertex").agg(F.count(F.lit(1)).alias("degree"))
 
 
-def triangle_counts(edges: DataFrame) -> DataFrame:
+DENSE_SHARE = 0.01   # edge share of all vertex pairs above which triangles use dense tiles
+
+
+def triangle_counts(edges: DataFrame, dense_share: float = DENSE_SHARE) -> DataFrame:
     """``(vertex, degree, triangles)``: triangles through each vertex.
 
+    Two exact plans, chosen by the graph's density (two small aggregates):
+    a sparse graph uses the degree-ordered wedge join below; a dense graph
+    (co-expression graphs at low thresholds are nearly complete, where wedges
+    number ``n^3``) multiplies tiles of the adjacency matrix in BLAS
+    (:func:`sweep_triangles` with one level), whose shuffle is bounded by the
+    ``n^2`` adjacency entries.
+    """
+    deg = degrees(edges)
+    shape = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("degree").alias("d2")).first()
+    n, m = shape["n"] or 0, (shape["d2"] or 0) / 2
+    if n >= 3 and m / (n * (n - 1) / 2) >= dense_share:
+        return _tiled_triangles(edges, deg)
+    return _wedge_triangles(edges, deg)
+
+
+def _tiled_triangles(edges: DataFrame, deg: DataFrame, tile: int = 512) -> DataFrame:
+    index = (global_rank(deg.select("vertex"), [F.col("vertex").asc()], name="vidx")
+             .withColumn("vidx", F.col("vidx") - 1)).cache()
+    n = index.count()
+    both = edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    levels = (both.join(index.select(F.col("vertex").alias("src"), F.col("vidx").alias("ia")), "src")
+              .join(index.select(F.col("vertex").alias("dst"), F.col("vidx").alias("ib")), "dst")
+              .select("ia", "ib", F.lit(1).alias("lvl")))
+    tri = sweep_triangles(levels, n, tile, grid=2)
+    return (index.join(tri, "vidx", "left").join(deg, "vertex")
+            .select("vertex", "degree",
+                    F.coalesce(F.round(F.element_at("tri", 1)), F.lit(0.0)).cast("bigint")
+                    .alias("triangles")))
+
+
+def _wedge_triangles(edges: DataFrame, deg: DataFrame) -> DataFrame:
+    """Triangles through each vertex by a degree-ordered wedge join.
+
     Edges are oriented from the lower to the higher ``(degree, id)`` end, so
     every forward list holds at most ``sqrt(2m)`` vertices even around hubs.
     For an oriented edge ``u -> v`` the common forward neighbours close each
     triangle exactly once; ``u`` and ``v`` are credited with their number and
     each closing vertex with one. Output rows = vertices + triangles.
     """
-    deg = degrees(edges)
     e = (edges.select("src", "dst")
          .join(deg.select(F.col("vertex").alias("src"), F.col("degree").alias("_ds")), "src")
          .join(deg.select(F.col("vertex").alias("dst"), F.col("degree").alias("_dd")), "dst"))
@@ -77,15 +113,15 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
                     .alias("triangles")))
 
 
-def local_clustering(edges: DataFrame) -> DataFrame:
+def local_clustering(edges: DataFrame, dense_share: float = DENSE_SHARE) -> DataFrame:
     """``(vertex, degree, triangles, clustering)`` with clustering null below degree 2."""
-    t = triangle_counts(edges)
+    t = triangle_counts(edges, dense_share)
     k = F.col("degree")
     return t.withColumn("clustering", F.when(k >= 2, 2.0 * F.col("triangles") / (k * (k - 1))))
 
 
-def global_transitivity(edges: DataFrame) -> DataFrame:
-    t = triangle_counts(edges)
+def global_transitivity(edges: DataFrame, dense_share: float = DENSE_SHARE) -> DataFrame:
+    t = triangle_counts(edges, dense_share)
     k = F.col("degree")
     agg = t.agg((F.sum("triangles") / 3).cast("bigint").alias("triangles"),
                 F.sum(k * (k - 1) / 2).cast("bigint").alias("triples"))

@@ -97,10 +97,11 @@ def test_principal_scores_against_numpy(spark, square):
         assert abs(got[name] - want) < 1e-6, (name, got[name], want)
 
 
-def test_local_clustering_on_toy_graph(spark):
+@pytest.mark.parametrize("dense_share", [0.0, 1.1])
+def test_local_clustering_on_toy_graph(spark, dense_share):
     edges = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c"), ("c", "d"), ("e", "f")],
                                   "src string, dst string")
-    got = {r.vertex: r.clustering for r in G.local_clustering(edges).collect()}
+    got = {r.vertex: r.clustering for r in G.local_clustering(edges, dense_share).collect()}
     assert got["a"] == 1.0 and got["b"] == 1.0 and math.isclose(got["c"], 1 / 3)
     assert got["d"] is None and got["e"] is None and got["f"] is None
 
@@ -161,3 +162,57 @@ def test_pack_rows_dense_and_with_gaps(spark):
     got = {r.feature: r.vec for r in pack_rows(cells, "feature", "sample", "value", index, 3).collect()}
     assert got["f1"] == [1.0, 2.0, 3.0]
     assert got["f2"] == [4.0, None, 6.0]
+
+
+def _brute_graph(edges):
+    adj = {}
+    for a, b in edges:
+        adj.setdefault(a, set()).add(b)
+        adj.setdefault(b, set()).add(a)
+    comp, dist_max = {}, 0
+    for s in adj:
+        seen = {s: 0}
+        frontier = [s]
+        while frontier:
+            nxt = []
+            for u in frontier:
+                for w in adj[u]:
+                    if w not in seen:
+                        seen[w] = seen[u] + 1
+                        nxt.append(w)
+            frontier = nxt
+        comp[s] = (min(seen), len(seen))
+        dist_max = max(dist_max, max(seen.values()))
+    tri = sum(1 for a in adj for b in adj[a] for c in adj[b] if a < b < c and c in adj[a])
+    deg = {v: len(n) for v, n in adj.items()}
+    return comp, dist_max, tri, deg
+
+
+@pytest.mark.parametrize("dense_share", [0.0, 1.1])
+def test_graph_metrics_against_brute_force(spark, dense_share):
+    rng = np.random.default_rng(11)
+    names = [f"v{i:02d}" for i in range(30)]
+    # made-up sparse random graph with several components
+    edges = sorted({(min(a, b), max(a, b)) for a, b in
+                    (tuple(rng.choice(names, 2, replace=False)) for _ in range(40))})
+    df = spark.createDataFrame(edges, "src string, dst string")
+    comp, diam, tri, deg = _brute_graph(edges)
+    got = {r.vertex: (r.component, r.size) for r in G.connected_components(df).collect()}
+    assert got == comp
+    assert G.diameter(df).first()[0] == diam
+    t = G.global_transitivity(df, dense_share).first()
+    per = {r.vertex: r.triangles for r in G.triangle_counts(df, dense_share).collect()}
+    assert sum(per.values()) == 3 * tri
+    triples = sum(k * (k - 1) // 2 for k in deg.values())
+    assert t["triangles"] == tri and t["triples"] == triples
+    assert math.isclose(t["transitivity"], 3 * tri / triples)
+    c = G.degree_centralization(df).first()
+    n, kmax = len(deg), max(deg.values())
+    assert c["centralization"] == sum(kmax - k for k in deg.values())
+    assert math.isclose(c["normalized"], c["centralization"] / (n * (n - 1)))
+    dist = {r.k: r for r in G.degree_distribution(df).collect()}
+    assert sorted(dist) == list(range(kmax + 1))
+    for k in range(kmax + 1):
+        nk = sum(1 for v in deg.values() if v == k)
+        assert dist[k].n == nk
+        assert math.isclose(dist[k].p_ge, sum(1 for v in deg.values() if v >= k) / n)
