@@ -301,11 +301,14 @@ def score_level(score: Column, grid: int = GRID) -> Column:
     return F.least(F.greatest(lvl, F.lit(0)), F.lit(grid - 1)).cast("int")
 
 
-def _tile_matrix(pdf: pd.DataFrame, tile: int) -> np.ndarray:
-    m = np.zeros((tile, tile), dtype=np.int8)
-    if len(pdf):
+def _tile_bytes(tile: int):
+    """One tile's ``(r, c, lvl)`` entries as the bytes of a ``tile x tile`` int8 matrix."""
+    def build(pdf: pd.DataFrame) -> pd.DataFrame:
+        m = np.zeros((tile, tile), dtype=np.int8)
         m[pdf["r"].to_numpy(), pdf["c"].to_numpy()] = pdf["lvl"].to_numpy().astype(np.int8)
-    return m
+        return pd.DataFrame({"I": [int(pdf["I"].iloc[0])], "J": [int(pdf["J"].iloc[0])],
+                             "cells": [m.tobytes()]})
+    return build
 
 
 def sweep_triangles(levels: DataFrame, n_vertices: int, tile: int = 512,
@@ -313,20 +316,21 @@ def sweep_triangles(levels: DataFrame, n_vertices: int, tile: int = 512,
     """Triangles through every vertex at every threshold, from tiled level matrices.
 
     ``levels``: ``(ia, ib, lvl)`` for both directions of each pair with
-    ``lvl >= 1`` (``ia``, ``ib`` dense vertex indices). For row tile ``I`` and
-    column tiles ``K <= J`` the kernel adds ``rowsum((A[I,K] A[K,J]) * A[I,J])``
-    per threshold (``A = [level >= i]``), weighting ``K = J`` by one half.
-    Tiles are joined, never broadcast, so any vertex count works; the work is
-    the inherent ``n^3`` of dense triangle counting, done in BLAS.
-    Returns ``(vidx, tri)`` with ``tri`` an array of ``grid - 1`` counts.
+    ``lvl >= 1`` (``ia``, ``ib`` dense vertex indices). Each tile of the level
+    matrix is built once (one group per tile) and travels as the bytes of an
+    int8 matrix. For row tile ``I`` and column tiles ``K <= J`` the kernel adds
+    ``rowsum((A[I,K] A[K,J]) * A[I,J])`` per threshold (``A = [level >= i]``),
+    weighting ``K = J`` by one half. Tiles are joined, never broadcast, so any
+    vertex count works; the work is the inherent ``n^3`` of dense triangle
+    counting, done in BLAS. Returns ``(vidx, tri)`` with ``tri`` an array of
+    ``grid - 1`` counts.
     """
     ntiles = max(1, math.ceil(n_vertices / tile))
     cells = levels.select((F.col("ia") / tile).cast("int").alias("I"),
                           (F.col("ib") / tile).cast("int").alias("J"),
                           (F.col("ia") % tile).cast("int").alias("r"),
                           (F.col("ib") % tile).cast("int").alias("c"), "lvl")
-    tiles = cells.groupBy("I", "J").agg(
-        F.collect_list(F.struct("r", "c", "lvl")).alias("cells"))
+    tiles = cells.groupBy("I", "J").applyInPandas(_tile_bytes(tile), "I int, J int, cells binary")
     ik = tiles.select(F.col("I"), F.col("J").alias("K"), F.col("cells").alias("c_ik"))
     kj = tiles.select(F.col("I").alias("K"), F.col("J"), F.col("cells").alias("c_kj"))
     ij = tiles.select("I", "J", F.col("cells").alias("c_ij"))
@@ -336,12 +340,13 @@ def sweep_triangles(levels: DataFrame, n_vertices: int, tile: int = 512,
     schema = T.StructType([T.StructField("I", T.IntegerType()), T.StructField("r", T.IntegerType()),
                            T.StructField("tri", T.ArrayType(T.DoubleType()))])
 
+    def matrix(b):
+        return np.frombuffer(b, dtype=np.int8).reshape(tile, tile)
+
     def kernel(batches):
         for pdf in batches:
             for row in pdf.itertuples(index=False):
-                a_ik = _tile_matrix(pd.DataFrame(list(row.c_ik), columns=["r", "c", "lvl"]), tile)
-                a_kj = _tile_matrix(pd.DataFrame(list(row.c_kj), columns=["r", "c", "lvl"]), tile)
-                a_ij = _tile_matrix(pd.DataFrame(list(row.c_ij), columns=["r", "c", "lvl"]), tile)
+                a_ik, a_kj, a_ij = matrix(row.c_ik), matrix(row.c_kj), matrix(row.c_ij)
                 top = int(min(a_ik.max(), a_kj.max(), a_ij.max()))
                 acc = np.zeros((tile, nlev))
                 weight = 0.5 if row.K == row.J else 1.0

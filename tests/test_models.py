@@ -216,3 +216,38 @@ def test_graph_metrics_against_brute_force(spark, dense_share):
         nk = sum(1 for v in deg.values() if v == k)
         assert dist[k].n == nk
         assert math.isclose(dist[k].p_ge, sum(1 for v in deg.values() if v >= k) / n)
+
+
+def test_threshold_sweep_against_rebuilding_each_graph(spark):
+    rng = np.random.default_rng(5)
+    names = [f"g{i:02d}" for i in range(25)]
+    # made-up pair scores, with some repeated values and a few nulls
+    pairs = []
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            v = float(np.round(rng.uniform(0, 1), 2)) if rng.uniform() > 0.05 else None
+            pairs.append((a, b, v))
+    df = spark.createDataFrame(pairs, "a string, b string, score double")
+    got = {r.tau_index: r for r in G.threshold_sweep(df).collect()}
+    assert sorted(got) == list(range(1, 100))
+    for i in range(1, 100):
+        edges = [(a, b) for a, b, v in pairs if v is not None and v >= i / 100]
+        if edges:
+            _, _, _, deg = _brute_graph(edges)
+            adj = {}
+            for a, b in edges:
+                adj.setdefault(a, set()).add(b)
+                adj.setdefault(b, set()).add(a)
+            k = np.array([deg[v] for v in deg], dtype=float)
+            n = len(k)
+            k1, k2 = k.mean(), (k * k).mean()
+            expected = (k2 - k1) ** 2 / (n * k1 ** 3)
+            clus = [2 * sum(1 for x in adj[v] for y in adj[v] if x < y and y in adj[x])
+                    / (deg[v] * (deg[v] - 1)) for v in adj if deg[v] > 1]
+            observed = float(np.mean(clus)) if clus else 0.0
+        else:
+            n, expected, observed = 0, 0.0, 0.0
+        r = got[i]
+        assert r.n_vertices == n and r.n_edges == len(edges), i
+        assert math.isclose(r.expected, expected, rel_tol=1e-9, abs_tol=1e-12), i
+        assert math.isclose(r.observed, observed, rel_tol=1e-9, abs_tol=1e-12), i
