@@ -165,12 +165,16 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 2,
                                               F.col("size").cast("bigint"))
 
 
-def diameter(edges: DataFrame, sources_per_batch: int = 4096, max_depth: int = 100_000) -> DataFrame:
+def diameter(edges: DataFrame, sources_per_batch: int = 4096, max_depth: int = 100_000,
+             row_budget: int = 200_000_000) -> DataFrame:
     """Longest finite shortest path, by breadth-first search from every vertex.
 
     Sources are processed in batches (hash buckets), each batch expanding its
     frontiers with a join and a ``left_anti`` against the visited set, so the
-    state is bounded by ``batch x component size``.
+    state is bounded by ``batch x component size``. One expansion emits at
+    most ``batch x directed edges`` rows, so the batch is also capped to keep
+    that below ``row_budget``: dense graphs take more, smaller batches instead
+    of one step that outgrows the shuffle space.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -180,7 +184,9 @@ def diameter(edges: DataFrame, sources_per_batch: int = 4096, max_depth: int = 1
     if n == 0:
         adj.unpersist()
         return spark.createDataFrame([(None,)], "diameter bigint")
-    batches = max(1, math.ceil(n / sources_per_batch))
+    directed = adj.count()
+    per_batch = max(1, min(sources_per_batch, row_budget // max(1, directed)))
+    batches = max(1, math.ceil(n / per_batch))
     best = 0
     for b in range(batches):
         sources = vertices.filter(F.pmod(F.xxhash64("vertex"), F.lit(batches)) == b)
