@@ -414,7 +414,7 @@ def quantile_normalize(spark: SparkSession, folder: str, platform: str = "PL-HX1
     return qnorm(keep)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain-SQL statements
 # Plain SQL statements of what some of the jobs above return, over the landed
 # tables registered as views under their names. Tests run them in an embedded
 # SQL engine and compare with the Spark results.

@@ -208,7 +208,7 @@ def population_levels(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "array_samples").select(clean_population(F.col("population")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain-SQL statements
 # Plain SQL statements of what some of the jobs above return, over the landed
 # tables registered as views under their names. Tests run them in an embedded
 # SQL engine and compare with the Spark results.

@@ -192,7 +192,7 @@ def mi_network(spark: SparkSession, folder: str, tau: float = DEFAULT_TAU) -> Da
     return G.local_clustering(edges).select("vertex", "degree", "clustering")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain-SQL statements
 # Plain SQL statements of what some of the jobs above return, over the landed
 # tables registered as views under their names. Tests run them in an embedded
 # SQL engine and compare with the Spark results.

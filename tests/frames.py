@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a reference SQL result or a brute-force frame."""
+"""Helpers to compare a Spark result with a plain-SQL result or a brute-force frame."""
 
 from __future__ import annotations
 
