@@ -60,19 +60,18 @@ def _partial_sums(a: np.ndarray, b: np.ndarray):
 def _evaluate(packed: DataFrame, params: np.ndarray, n_arrays: int):
     """Profile log-likelihood and gradient for ``params = [a_0.., log b_0..]``.
 
-    One pass over the packed probe sets; each task returns one row of per-array
-    partial sums, and the rows are added per array.
+    One pass over the packed probe sets with no shuffle: each Arrow batch
+    returns one row of per-array partial sums (``7 x arrays`` numbers), and
+    the driver adds those few rows.
     """
     a = params[:n_arrays]
     b = np.exp(params[n_arrays:])
     schema = T.StructType([T.StructField(k, T.ArrayType(T.DoubleType())) for k in _SUMS])
-    parts = packed.mapInPandas(_partial_sums(a, b), schema)
-    summed = parts.select(F.posexplode(F.arrays_zip(*_SUMS)).alias("idx", "v")) \
-        .groupBy("idx").agg(*[F.sum(f"v.{k}").alias(k) for k in _SUMS]).collect()
+    parts = packed.mapInPandas(_partial_sums(a, b), schema).collect()   # one row per batch
     tot = {k: np.zeros(n_arrays) for k in _SUMS}
-    for row in summed:   # one row per array
+    for row in parts:
         for k in _SUMS:
-            tot[k][row["idx"]] = row[k]
+            tot[k] += np.asarray(row[k], dtype=float)
     S = tot["rss"].sum()
     N = tot["n"].sum()
     ll = -N / 2 * math.log(max(S, 1e-300)) + tot["jac"].sum()

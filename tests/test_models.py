@@ -251,3 +251,25 @@ def test_threshold_sweep_against_rebuilding_each_graph(spark):
         assert r.n_vertices == n and r.n_edges == len(edges), i
         assert math.isclose(r.expected, expected, rel_tol=1e-9, abs_tol=1e-12), i
         assert math.isclose(r.observed, observed, rel_tol=1e-9, abs_tol=1e-12), i
+
+
+def test_vsn_gradient_matches_finite_differences(spark):
+    from exprflow.operators import vsn
+    rng = np.random.default_rng(9)
+    n = 4
+    # made-up linear-scale intensities with array-specific offsets and scales
+    true = rng.lognormal(5, 1, 50)
+    rows = []
+    for j in range(50):
+        vec = [float(true[j] * (1 + 0.3 * i) + 20 * i + rng.normal(0, 5)) for i in range(n)]
+        if j == 7:
+            vec[2] = None
+        rows.append((f"p{j:02d}", vec))
+    packed = spark.createDataFrame(rows, "probeset_id string, vec array<double>")
+    params = np.r_[rng.normal(0, 0.2, n), np.log(rng.uniform(0.005, 0.02, n))]
+    ll, grad = vsn._evaluate(packed, params, n)
+    for k in range(2 * n):
+        h = 1e-6
+        up, _ = vsn._evaluate(packed, params + h * np.eye(2 * n)[k], n)
+        down, _ = vsn._evaluate(packed, params - h * np.eye(2 * n)[k], n)
+        assert math.isclose(grad[k], (up - down) / (2 * h), rel_tol=1e-4, abs_tol=1e-3), k
