@@ -165,8 +165,69 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 2,
                                               F.col("size").cast("bigint"))
 
 
+def _dense_diameter(edges: DataFrame, deg: DataFrame, tile: int = 512) -> int:
+    """Diameter from reachability squared on adjacency tiles.
+
+    ``R_1 = I or A``; ``R_{s+1} = R_s or R_s A`` by tiled boolean products
+    (int8 tiles as bytes, BLAS per tile pair, OR per output tile). The first
+    ``s`` with ``R_{s+1} = R_s`` is the longest finite shortest path. Each
+    step moves the ``n^2`` matrix once; there are diameter + 1 steps.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    index = (global_rank(deg.select("vertex"), [F.col("vertex").asc()], name="vidx")
+             .withColumn("vidx", F.col("vidx") - 1)).cache()
+    both = edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    pairs = (both.join(index.select(F.col("vertex").alias("src"), F.col("vidx").alias("ia")), "src")
+             .join(index.select(F.col("vertex").alias("dst"), F.col("vidx").alias("ib")), "dst")
+             .select("ia", "ib"))
+    loops = index.select(F.col("vidx").alias("ia"), F.col("vidx").alias("ib"))
+
+    def tiles_of(cells: DataFrame) -> DataFrame:
+        t = cells.select((F.col("ia") / tile).cast("int").alias("I"),
+                         (F.col("ib") / tile).cast("int").alias("J"),
+                         (F.col("ia") % tile).cast("int").alias("r"),
+                         (F.col("ib") % tile).cast("int").alias("c"), F.lit(1).alias("lvl"))
+        return t.groupBy("I", "J").applyInPandas(_tile_bytes(tile), "I int, J int, cells binary")
+
+    adj = tiles_of(pairs).checkpoint()
+    reach = tiles_of(pairs.unionByName(loops)).checkpoint()
+
+    def matrix(b):
+        return np.frombuffer(b, dtype=np.int8).reshape(tile, tile)
+
+    def multiply(batches):
+        for pdf in batches:
+            out = [((matrix(r.r_ik).astype(np.float32) @ matrix(r.a_kj).astype(np.float32)) > 0)
+                   .astype(np.int8).tobytes() for r in pdf.itertuples(index=False)]
+            yield pd.DataFrame({"I": pdf["I"], "J": pdf["J"], "cells": out})
+
+    def union(pdf: pd.DataFrame) -> pd.DataFrame:
+        acc = np.zeros((tile, tile), dtype=np.int8)
+        for b in pdf["cells"]:
+            acc |= matrix(b)
+        return pd.DataFrame({"I": [int(pdf["I"].iloc[0])], "J": [int(pdf["J"].iloc[0])],
+                             "cells": [acc.tobytes()], "ones": [int(acc.sum(dtype=np.int64))]})
+
+    schema = "I int, J int, cells binary, ones bigint"
+    step = 1
+    ones = reach.groupBy("I", "J").applyInPandas(union, schema).agg(F.sum("ones")).first()[0]
+    while True:
+        prod = (reach.select("I", F.col("J").alias("K"), F.col("cells").alias("r_ik"))
+                .join(adj.select(F.col("I").alias("K"), "J", F.col("cells").alias("a_kj")), "K")
+                .select("I", "J", "r_ik", "a_kj")
+                .mapInPandas(multiply, "I int, J int, cells binary"))
+        nxt = (reach.unionByName(prod).groupBy("I", "J").applyInPandas(union, schema)
+               .checkpoint())
+        total = nxt.agg(F.sum("ones")).first()[0]
+        if total == ones:
+            return step
+        ones, step = total, step + 1
+        reach = nxt.select("I", "J", "cells")
+
+
 def diameter(edges: DataFrame, sources_per_batch: int = 4096, max_depth: int = 100_000,
-             row_budget: int = 200_000_000) -> DataFrame:
+             row_budget: int = 200_000_000, dense_share: float = DENSE_SHARE) -> DataFrame:
     """Longest finite shortest path, by breadth-first search from every vertex.
 
     Sources are processed in batches (hash buckets), each batch expanding its
@@ -174,16 +235,20 @@ def diameter(edges: DataFrame, sources_per_batch: int = 4096, max_depth: int = 1
     state is bounded by ``batch x component size``. One expansion emits at
     most ``batch x directed edges`` rows, so the batch is also capped to keep
     that below ``row_budget``: dense graphs take more, smaller batches instead
-    of one step that outgrows the shuffle space.
+    of one step that outgrows the shuffle space. Graphs denser than
+    ``dense_share`` use :func:`_dense_diameter` instead.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    deg = degrees(edges)
+    shape = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("degree").alias("d2")).first()
+    if not shape["n"]:
+        return spark.createDataFrame([(None,)], "diameter bigint")
+    if shape["n"] >= 3 and shape["d2"] / 2 / (shape["n"] * (shape["n"] - 1) / 2) >= dense_share:
+        return spark.createDataFrame([(int(_dense_diameter(edges, deg)),)], "diameter bigint")
     adj = both_directions(edges).cache()
     vertices = adj.select(F.col("src").alias("vertex")).distinct()
     n = vertices.count()
-    if n == 0:
-        adj.unpersist()
-        return spark.createDataFrame([(None,)], "diameter bigint")
     directed = adj.count()
     per_batch = max(1, min(sources_per_batch, row_budget // max(1, directed)))
     batches = max(1, math.ceil(n / per_batch))

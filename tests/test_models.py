@@ -199,7 +199,7 @@ def test_graph_metrics_against_brute_force(spark, dense_share):
     comp, diam, tri, deg = _brute_graph(edges)
     got = {r.vertex: (r.component, r.size) for r in G.connected_components(df).collect()}
     assert got == comp
-    assert G.diameter(df).first()[0] == diam
+    assert G.diameter(df, dense_share=dense_share).first()[0] == diam
     t = G.global_transitivity(df, dense_share).first()
     per = {r.vertex: r.triangles for r in G.triangle_counts(df, dense_share).collect()}
     assert sum(per.values()) == 3 * tri
