@@ -90,7 +90,8 @@ def write_landing(cells: DataFrame, out_dir: str) -> dict[str, str]:
     spark = cells.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("clean", "counters", "quarantine")}
-    (clean_gene_lines(cells).repartition("project_id").write.mode("overwrite")
+    # Hashing on the file as well spreads a large project over many writer tasks.
+    (clean_gene_lines(cells).repartition("project_id", "file_id").write.mode("overwrite")
      .partitionBy("project_id").parquet(paths["clean"]))
     counter_lines(cells).write.mode("overwrite").partitionBy("project_id").parquet(paths["counters"])
     quarantined_lines(cells).write.mode("overwrite").parquet(paths["quarantine"])
@@ -224,9 +225,15 @@ def bind_full_outer(lines: DataFrame) -> DataFrame:
 
 
 def write_count_matrix(matrix: DataFrame, path: str) -> None:
-    """Write the long matrix partitioned by project (dynamic overwrite: reruns are safe)."""
+    """Write the long matrix partitioned by project (dynamic overwrite: reruns are safe).
+
+    Rows are hashed on project and sample, so a project holding a large share
+    of the samples is written by many tasks, each producing one file in the
+    project's folder.
+    """
     matrix.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    matrix.repartition("project_id").write.mode("overwrite").partitionBy("project_id").parquet(path)
+    (matrix.repartition("project_id", "sample_barcode").write.mode("overwrite")
+     .partitionBy("project_id").parquet(path))
 
 
 def matrix_lines(files: DataFrame, cells: DataFrame, before=None, since=None) -> DataFrame:
