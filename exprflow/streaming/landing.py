@@ -39,6 +39,15 @@ LINE_SCHEMA = T.StructType([
 
 LINE_COLUMNS = ["file_id", "project_id", "feature_id", "read_count", "landed_at"]
 
+# The landed tables, read with explicit schemas: a batch with no lines of one
+# kind leaves its partition without data files, and inference would fail.
+LANDED_SCHEMA = T.StructType(LINE_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+QUARANTINE_SCHEMA = T.StructType(LINE_SCHEMA.fields + [T.StructField("reason", T.StringType()),
+                                                       T.StructField("batch", T.LongType())])
+DELTA_SCHEMA = T.StructType([T.StructField("file_id", T.StringType())]
+                            + [T.StructField(c, T.LongType())
+                               for c in ("lib_size", "n_genes", "n_null", "counter", "batch")])
+
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -51,7 +60,7 @@ def _earlier_rows(spark: SparkSession, path: str, batch_id: int, files: DataFram
     """Rows of ``path`` written by batches before ``batch_id`` for the given files."""
     if not _table_exists(spark, path):
         return None
-    earlier = spark.read.parquet(path)
+    earlier = spark.read.schema(LANDED_SCHEMA).parquet(path)
     return (earlier.filter(F.col("batch") < batch_id)
             .join(files, "file_id", "left_semi")
             .select("file_id", "feature_id"))
@@ -73,8 +82,8 @@ def land_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
             lines = lines.join(seen, ["file_id", "feature_id"], "left_anti")
         (lines.withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").partitionBy("batch").parquet(path))
-        landed[name] = (spark.read.parquet(path).filter(F.col("batch") == batch_id)
-                        .select(*LINE_COLUMNS))
+        landed[name] = (spark.read.schema(LANDED_SCHEMA).parquet(path)
+                        .filter(F.col("batch") == batch_id).select(*LINE_COLUMNS))
     (_library_deltas(landed["clean"], landed["counters"])
      .withColumn("batch", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").partitionBy("batch").parquet(f"{out_dir}/library_deltas"))
@@ -110,8 +119,10 @@ def start_landing(spark: SparkSession, drops_dir: str, out_dir: str, checkpoint_
 
 def landed_table(spark: SparkSession, out_dir: str, name: str = "clean") -> DataFrame:
     """A landed table without its batch column."""
-    cols = LINE_COLUMNS + (["reason"] if name == "quarantine" else [])
-    return spark.read.parquet(f"{out_dir}/{name}").select(*cols)
+    quarantine = name == "quarantine"
+    cols = LINE_COLUMNS + (["reason"] if quarantine else [])
+    schema = QUARANTINE_SCHEMA if quarantine else LANDED_SCHEMA
+    return spark.read.schema(schema).parquet(f"{out_dir}/{name}").select(*cols)
 
 
 LIB_COLUMNS = ["file_id", "lib_size", "n_genes", "n_null", "counter"]
@@ -139,6 +150,6 @@ def library_sizes_table(spark: SparkSession, out_dir: str) -> DataFrame:
     file and batch), exact after any replay because a batch overwrites its own
     contribution.
     """
-    deltas = spark.read.parquet(f"{out_dir}/library_deltas")
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{out_dir}/library_deltas")
     return deltas.groupBy("file_id").agg(
         *[F.sum(c).cast("long").alias(c) for c in LIB_COLUMNS[1:]])
