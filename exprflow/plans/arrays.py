@@ -632,3 +632,28 @@ def array_probe_job(spark: SparkSession, folder: str, alpha: float = 0.05) -> Da
     out = shared_dir(spark, "array-probe-results")
     res.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+MATRIX_QUANTILES_SQL = f"""
+WITH s AS (SELECT value FROM ({SERIES_SQL}) WHERE value IS NOT NULL)
+SELECT 0.0 AS p, quantile_cont(value, 0.0) AS q FROM s
+UNION ALL SELECT 0.25, quantile_cont(value, 0.25) FROM s
+UNION ALL SELECT 0.5, quantile_cont(value, 0.5) FROM s
+UNION ALL SELECT 0.75, quantile_cont(value, 0.75) FROM s
+UNION ALL SELECT 0.99, quantile_cont(value, 0.99) FROM s
+UNION ALL SELECT 1.0, quantile_cont(value, 1.0) FROM s
+"""
+
+VALUE_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT log2(value) AS x FROM ({SERIES_SQL}) WHERE value > 0),
+b AS (SELECT CASE WHEN x = 0 THEN 1 ELSE CAST(ceil(x / 0.5) AS INTEGER) END AS bin FROM v),
+g AS (SELECT CAST(unnest(range(1, 41)) AS INTEGER) AS bin)
+SELECT g.bin, (g.bin - 1) * 0.5 AS lower, g.bin * 0.5 AS upper, count(b.bin) AS n
+FROM g LEFT JOIN b ON b.bin = g.bin GROUP BY g.bin
+"""
+
+ROW_ZSCORE_SQL = f"""
+WITH s AS (SELECT * FROM ({SERIES_SQL}) WHERE value IS NOT NULL),
+st AS (SELECT probeset_id, avg(value) AS m, stddev_samp(value) AS sd FROM s GROUP BY probeset_id)
+SELECT s.probeset_id, s.sample_id, CASE WHEN st.sd > 0 THEN (s.value - st.m) / st.sd END AS z
+FROM s JOIN st ON st.probeset_id = s.probeset_id
+"""

@@ -370,3 +370,17 @@ FROM ({MANIFEST_SQL}) GROUP BY 2
 UNION ALL
 SELECT 'population', trim(population), count(*) FROM array_samples GROUP BY 2
 """
+
+COHORT_UNION_SQL = f"""
+WITH m AS ({COUNT_MATRIX_SQL}), c AS ({COHORT_SPLIT_SQL})
+SELECT m.sample_barcode, m.feature_id, c.cohort AS "group", m.read_count
+FROM m JOIN c ON c.sample_barcode = m.sample_barcode
+"""
+
+METADATA_SAMPLE_FILTER_SQL = f"""
+WITH m AS ({COUNT_MATRIX_SQL}),
+f AS (SELECT DISTINCT file_id, project_id, sample_type FROM count_files)
+SELECT m.sample_barcode, m.feature_id, m.read_count
+FROM m JOIN f ON f.file_id = m.file_id
+WHERE lower(trim(f.project_id)) = 'prj-mamm' AND lower(trim(f.sample_type)) = 'primary tumor'
+"""

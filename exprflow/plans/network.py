@@ -257,3 +257,29 @@ SELECT side.a, side.b, side.sample_id, value_a, value_b,
        CASE WHEN st.n >= 3 AND st.xa > 1e-12 AND st.xb > 1e-12 THEN least(st.r, 1.0) END AS score
 FROM side LEFT JOIN st ON st.a = side.a AND st.b = side.b
 """
+
+EDGE_LIST_SQL = f"""
+SELECT src, dst FROM ({THRESHOLD_GRAPH_SQL})
+"""
+
+DEGREE_DISTRIBUTION_SQL = f"""
+WITH d AS ({NODE_DEGREE_SQL}),
+mx AS (SELECT max(degree) AS m, count(*) AS nv FROM d),
+k AS (SELECT CAST(unnest(range(0, m + 1)) AS INTEGER) AS k FROM mx),
+c AS (SELECT k.k, (SELECT count(*) FROM d WHERE d.degree = k.k) AS n,
+             (SELECT count(*) FROM d WHERE d.degree >= k.k) AS ge FROM k)
+SELECT c.k, c.n, c.n / mx.nv AS share, c.ge / mx.nv AS p_ge, 1 - c.ge / mx.nv AS p_lt
+FROM c, mx
+"""
+
+GLOBAL_TRANSITIVITY_SQL = f"""
+WITH e AS ({THRESHOLD_GRAPH_SQL}),
+d AS (SELECT vertex, count(*) AS k FROM (SELECT src AS vertex FROM e UNION ALL SELECT dst FROM e)
+      GROUP BY vertex),
+t AS (SELECT count(*) AS triangles FROM e e1 JOIN e e2 ON e2.src = e1.dst
+      JOIN e e3 ON e3.src = e1.src AND e3.dst = e2.dst),
+w AS (SELECT coalesce(sum(k * (k - 1) / 2), 0) AS triples FROM d)
+SELECT t.triangles, CAST(w.triples AS BIGINT) AS triples,
+       CASE WHEN w.triples > 0 THEN 3.0 * t.triangles / w.triples END AS transitivity
+FROM t, w
+"""
