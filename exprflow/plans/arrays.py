@@ -657,3 +657,36 @@ st AS (SELECT probeset_id, avg(value) AS m, stddev_samp(value) AS sd FROM s GROU
 SELECT s.probeset_id, s.sample_id, CASE WHEN st.sd > 0 THEN (s.value - st.m) / st.sd END AS z
 FROM s JOIN st ON st.probeset_id = s.probeset_id
 """
+
+_COMPLETE_LOG2_SQL = f"""
+WITH s AS ({SERIES_SQL}),
+n AS (SELECT count(DISTINCT sample_id) AS k FROM s),
+ok AS (SELECT probeset_id FROM s GROUP BY probeset_id
+       HAVING count(*) FILTER (WHERE value > 0) = (SELECT k FROM n))
+SELECT sample_id, probeset_id, log2(value) AS value FROM s
+WHERE probeset_id IN (SELECT probeset_id FROM ok)
+"""
+
+SAMPLE_CORRELATION_SQL = f"""
+WITH v AS ({_COMPLETE_LOG2_SQL}),
+p AS (SELECT x.sample_id AS a, y.sample_id AS b, corr(x.value, y.value) AS r,
+             var_pop(x.value) AS vx, var_pop(y.value) AS vy,
+             avg(abs(x.value - y.value)) AS d
+      FROM v x JOIN v y ON x.probeset_id = y.probeset_id AND x.sample_id < y.sample_id
+      GROUP BY 1, 2)
+SELECT a, b, CASE WHEN vx > 1e-12 AND vy > 1e-12 THEN r END AS r FROM p
+"""
+
+SAMPLE_MEAN_ABS_DISTANCE_SQL = f"""
+WITH v AS ({_COMPLETE_LOG2_SQL})
+SELECT x.sample_id AS a, y.sample_id AS b, avg(abs(x.value - y.value)) AS d
+FROM v x JOIN v y ON x.probeset_id = y.probeset_id AND x.sample_id < y.sample_id
+GROUP BY 1, 2
+"""
+
+BAND_CORRELATION_SQL = f"""
+SELECT a, b, CASE WHEN r IS NULL THEN NULL WHEN abs(r) < 0.3 THEN ' ' WHEN abs(r) < 0.6 THEN '.'
+                  WHEN abs(r) < 0.8 THEN ',' WHEN abs(r) < 0.9 THEN '+'
+                  WHEN abs(r) < 0.95 THEN '*' ELSE 'B' END AS band
+FROM ({SAMPLE_CORRELATION_SQL})
+"""

@@ -283,3 +283,11 @@ SELECT t.triangles, CAST(w.triples AS BIGINT) AS triples,
        CASE WHEN w.triples > 0 THEN 3.0 * t.triangles / w.triples END AS transitivity
 FROM t, w
 """
+
+DEGREE_CENTRALIZATION_SQL = f"""
+WITH d AS ({NODE_DEGREE_SQL}),
+s AS (SELECT count(*) AS n, max(degree) AS m, sum(degree) AS t FROM d)
+SELECT CAST(coalesce(n * m - t, 0) AS BIGINT) AS centralization,
+       CASE WHEN n >= 2 THEN (n * m - t) / (n * (n - 1.0)) END AS normalized
+FROM s
+"""
