@@ -152,8 +152,10 @@ def tmm_factors(kept: DataFrame, log_ratio_trim: float = 0.3, sum_trim: float =
                         + (F.col("_rlib") - F.col("_r")) / F.col("_rlib") / F.col("_r")))
     n = F.count(F.lit(1)).over(Window.partitionBy(sample))
     ranked = (pair.withColumn("_n", n)
-              .withColumn("_rm", midrank(F.col("M"), [sample]))
-              .withColumn("_ra", midrank(F.col("A"), [sample]))
+              # ranks of values rounded to 1e-10: ratios equal in exact arithmetic
+              # stay tied whatever the floating-point order of operations
+              .withColumn("_rm", midrank(F.round(F.col("M"), 10), [sample]))
+              .withColumn("_ra", midrank(F.round(F.col("A"), 10), [sample]))
               .withColumn("_loL", F.floor(F.col("_n") * log_ratio_trim) + 1)
               .withColumn("_loS", F.floor(F.col("_n") * sum_trim) + 1))
     keep = ((F.col("_rm") >= F.col("_loL")) & (F.col("_rm") <= F.col("_n") + 1 - F.col("_loL"))

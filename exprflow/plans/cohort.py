@@ -237,3 +237,69 @@ def ql_f_test(spark: SparkSession, folder: str) -> DataFrame:
                                               F.lit(float(d0_val + df_res))))
     res = res.withColumn("prior_df", F.lit(float(d0))).withColumn("prior_s2", F.lit(float(s0sq)))
     return bh_adjust(res.withColumn("_all", F.lit(1)), "p_value", ["_all"]).drop("_all")
+
+
+# ---------------------------------------------------------------- plain-SQL statements
+# What the normalisation jobs above return, over the landed tables registered
+# as views under their names; tests run them in an embedded SQL engine.
+
+def _cohort_sqls():
+    from exprflow.plans.counts import COHORT_SPLIT_SQL, COUNT_MATRIX_SQL
+    expression = f"""
+WITH m AS ({COUNT_MATRIX_SQL}), c AS ({COHORT_SPLIT_SQL}),
+x AS (SELECT m.sample_barcode, m.feature_id, coalesce(m.read_count, 0) AS k
+      FROM m JOIN c ON c.sample_barcode = m.sample_barcode),
+lib AS (SELECT sample_barcode, sum(k) AS big_n FROM x GROUP BY sample_barcode),
+par AS (SELECT 10.0 / median(big_n) * 1e6 AS cut FROM lib),
+sizes AS (SELECT min(cnt) AS n0 FROM (SELECT cohort, count(*) AS cnt FROM c GROUP BY cohort)),
+nn AS (SELECT CASE WHEN n0 > 10 THEN 10 + (n0 - 10) * 0.7 ELSE n0 END AS nmin FROM sizes),
+keep AS (SELECT x.feature_id FROM x JOIN lib ON lib.sample_barcode = x.sample_barcode
+         GROUP BY x.feature_id
+         HAVING count(*) FILTER (WHERE 1e6 * x.k / lib.big_n >= (SELECT cut FROM par) - 1e-9)
+                  >= (SELECT nmin FROM nn) - 1e-9
+            AND sum(x.k) >= 15),
+kept AS (SELECT * FROM x WHERE feature_id IN (SELECT feature_id FROM keep))
+SELECT sample_barcode, feature_id, k AS read_count,
+       sum(k) OVER (PARTITION BY sample_barcode) AS lib_size
+FROM kept
+"""
+    tmm = f"""
+WITH f AS ({expression}),
+x AS (SELECT *, read_count * 1.0 / lib_size AS prop FROM f),
+uq AS (SELECT sample_barcode, quantile_cont(prop, 0.75) AS q FROM x GROUP BY sample_barcode),
+ref AS (SELECT sample_barcode AS rs FROM uq
+        ORDER BY abs(q - (SELECT avg(q) FROM uq)), sample_barcode LIMIT 1),
+r AS (SELECT feature_id, read_count AS rk, lib_size AS rn FROM x
+      WHERE sample_barcode = (SELECT rs FROM ref)),
+p AS (SELECT x.sample_barcode,
+             log2((x.read_count * 1.0 / x.lib_size) / (r.rk * 1.0 / r.rn)) AS m,
+             (log2(x.read_count * 1.0 / x.lib_size) + log2(r.rk * 1.0 / r.rn)) / 2 AS a,
+             (x.lib_size - x.read_count) * 1.0 / (x.lib_size * x.read_count)
+               + (r.rn - r.rk) * 1.0 / (r.rn * r.rk) AS v
+      FROM x JOIN r ON r.feature_id = x.feature_id WHERE x.read_count > 0 AND r.rk > 0),
+rk AS (SELECT *, count(*) OVER (PARTITION BY sample_barcode) AS cnt,
+              rank() OVER (PARTITION BY sample_barcode ORDER BY round(m, 10))
+                + (count(*) OVER (PARTITION BY sample_barcode, round(m, 10)) - 1) / 2.0 AS rm,
+              rank() OVER (PARTITION BY sample_barcode ORDER BY round(a, 10))
+                + (count(*) OVER (PARTITION BY sample_barcode, round(a, 10)) - 1) / 2.0 AS ra
+       FROM p),
+kp AS (SELECT *, rm >= floor(cnt * 0.3) + 1 AND rm <= cnt + 1 - (floor(cnt * 0.3) + 1)
+                 AND ra >= floor(cnt * 0.05) + 1 AND ra <= cnt + 1 - (floor(cnt * 0.05) + 1) AS kept
+       FROM rk),
+fac AS (SELECT sample_barcode,
+               sum(m / v) FILTER (WHERE kept) / sum(1 / v) FILTER (WHERE kept) AS lf
+        FROM kp GROUP BY sample_barcode),
+s AS (SELECT DISTINCT sample_barcode FROM f),
+raw AS (SELECT s.sample_barcode, pow(2, coalesce(fac.lf, 0)) AS nf
+        FROM s LEFT JOIN fac ON fac.sample_barcode = s.sample_barcode)
+SELECT sample_barcode, nf / exp(avg(ln(nf)) OVER ()) AS norm_factor FROM raw
+"""
+    cpm = f"""
+WITH f AS ({expression}), t AS ({tmm})
+SELECT f.sample_barcode, f.feature_id, 1e6 * f.read_count / (f.lib_size * t.norm_factor) AS cpm
+FROM f JOIN t ON t.sample_barcode = f.sample_barcode
+"""
+    return expression, tmm, cpm
+
+
+FILTER_BY_EXPRESSION_SQL, TMM_FACTORS_SQL, CPM_SQL = _cohort_sqls()
