@@ -303,3 +303,18 @@ FROM f JOIN t ON t.sample_barcode = f.sample_barcode
 
 
 FILTER_BY_EXPRESSION_SQL, TMM_FACTORS_SQL, CPM_SQL = _cohort_sqls()
+
+
+def _cohort_split_sql() -> str:
+    from exprflow.plans.counts import COHORT_SPLIT_SQL
+    return COHORT_SPLIT_SQL
+
+LOG2_RATIO_OF_MEANS_SQL = f"""
+WITH c AS ({CPM_SQL}), g AS ({_cohort_split_sql()}),
+mm AS (SELECT c.feature_id,
+              avg(c.cpm) FILTER (WHERE g.cohort = 'tnbc') AS m_in,
+              avg(c.cpm) FILTER (WHERE g.cohort = 'other') AS m_out
+       FROM c JOIN g ON g.sample_barcode = c.sample_barcode
+       WHERE c.cpm IS NOT NULL GROUP BY c.feature_id)
+SELECT feature_id, CASE WHEN m_in > 0 AND m_out > 0 THEN log2(m_in / m_out) END AS log2_fc FROM mm
+"""
