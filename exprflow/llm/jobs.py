@@ -9,8 +9,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exprflow.llm import byte_pairs, class_ngrams, language_id, mixing, quality_classifier, quality_rules, url_templates
+from exprflow.llm import byte_pairs, class_ngrams, language_id, mixing, nearest, quality_classifier, quality_rules, url_templates
 from exprflow.llm.near_duplicates import near_duplicates
+from exprflow.session import ensure_checkpoint_dir
 from exprflow.tables import read_table
 
 #: Verdict, host and path of the explicit url rules.
@@ -66,31 +67,43 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that brings its sources to their target weights."""
-    taken = mixing.copies(read_table(spark, folder, "documents"))
-    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+    ensure_checkpoint_dir(spark)
+    sizes = mixing.sized(read_table(spark, folder, "documents")).checkpoint()
+    return mixing.copies(sizes, mixing.mix_plan(sizes)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts over every document, and whether it passes the basic and the learned quality rules."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("bad"))
-    return quality_rule_checks(docs, quality_rules.fit(docs, labels))
+    return quality_rule_checks(docs, quality_rules.fit(docs, labels)).drop("text")
 
 
 def quality_rule_checks(docs: DataFrame, rules: Sequence[quality_rules.Rule]) -> DataFrame:
-    """Add counts, ``base_failed`` (very short or mostly repeated), ``rule`` and ``kept`` to documents, without their text."""
+    """Add counts, ``base_failed`` (very short or mostly repeated), ``rule`` and ``kept`` to documents."""
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (quality_rules.text_counts(docs).drop("text").withColumns({"base_failed": failed, "rule": quality_rules.first_rule(rules)})
+    return (quality_rules.text_counts(docs).withColumns({"base_failed": failed, "rule": quality_rules.first_rule(rules)})
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
 
 
+def tokenizer_definition(path: str | None = None) -> str:
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text()
+
+
 def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Number and digest of every document's BPE token ids, and the digest of the text they decode to.
 
     ``tokenizer`` is the path of a ``tokenizer.json``; by default ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR.
     """
-    definition = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text()
+    definition = tokenizer_definition(tokenizer)
     encoded = byte_pairs.encode(read_table(spark, folder, "documents").select("doc_id", "text"), definition).drop("text")
     return byte_pairs.decode(encoded, definition).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"))

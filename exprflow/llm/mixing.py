@@ -8,7 +8,8 @@ are hashes of the ids, so a rerun takes the same documents.
 
 Where the ranking is cut is found in two steps: sums over ``STEPS`` ranges of the
 ranking tell which range holds the cut, and only the documents of that range are
-put in order. No source is ever sorted whole.
+put in order. No source is ever sorted whole, and each document then follows
+from its source's row of the plan alone.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from exprflow.session import ensure_checkpoint_dir
-
 STEPS = 1 << 14
 
 
@@ -50,35 +49,56 @@ def targets(sizes: dict[str | None, int], weights: Sequence[float], share: float
     return wanted
 
 
-def copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", weights: Sequence[float] = (5, 2, 1),
-           share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
-    """How often the mix takes each document.
+def sized(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """``doc_id``, ``source`` and ``size``, in words, of each document."""
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
 
-    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (its
-    source's, see ``targets``) and ``copies``, at most ``most`` rounded up. Null is a
-    source of its own. Ids should not repeat; equal ones are taken together or
-    not at all. Other input columns are not read.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")).checkpoint()
-    sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    wanted = targets(sizes, weights, share, most)
-    plan = docs.sparkSession.createDataFrame([(s, sizes[s], wanted[s]) for s in sizes], "source string, source_size long, target double")
-
-    planned = (sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["source"])).drop(plan["source"])
-               .withColumn("expected", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-               .withColumn("certain", F.floor("expected")).withColumn("chance", F.col("expected") - F.col("certain")))
+
+def _ranked(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """Each document with its source's plan and its place in the ranking: ``step``, then ``rank``, then id."""
     random = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    ranked = (planned.withColumn("random", random)
-              .withColumn("rank", (F.col("random") / (1 - F.col("random"))) * F.coalesce(F.try_divide(1 - F.col("chance"), "chance"), F.lit(float("inf"))))
-              .withColumn("step", F.floor(F.lit(STEPS) * F.when(F.isnan("rank") | (F.col("rank") == float("inf")), 1.0).otherwise(F.col("rank") / (1 + F.col("rank"))))))
-    in_order = Window.partitionBy("source").orderBy("step")
-    steps = (ranked.groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("target").alias("goal"), F.first("certain").alias("whole"), F.first("source_size").alias("all"))
-             .select("source", "step", (F.col("goal") - F.col("whole") * F.col("all") - F.sum("words").over(in_order) + F.col("words")).alias("left"), "words"))
-    ranked = ranked.join(steps.withColumnRenamed("source", "of"), ranked["source"].eqNullSafe(F.col("of")) & (ranked["step"] == steps["step"])).drop("of", steps["step"])
-    whole_step = F.col("left") >= F.col("words")
-    cut = (ranked.where(~whole_step & (F.col("left") > 0))
-           .withColumn("before", F.sum("size").over(Window.partitionBy("source", "step").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")))
-    chosen = (ranked.where(whole_step | (F.col("left") <= 0)).withColumn("more", (whole_step & (F.col("chance") > 0)).cast("int"))
-              .unionByName(cut.withColumn("more", (F.col("before") + F.col("size") / 2 <= F.col("left")).cast("int")).drop("before")))
-    return chosen.select("doc_id", "source", "size", "source_size", "target", (F.col("certain") + F.col("more")).cast("int").alias("copies"))
+    rank = random / (1 - random) * F.try_divide(1 - F.col("chance"), "chance")
+    return (rows.join(F.broadcast(plan.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+            .withColumn("rank", rank).withColumn("step", F.floor(STEPS * F.col("rank") / (1 + F.col("rank")))))
+
+
+def mix_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
+    """How much of each source the mix takes, from ``sizes(doc_id, source, size)``; see ``targets``.
+
+    One row for each source, null included: its ``source_size`` and ``target`` in words,
+    the ``certain`` copies of each document, the ``chance`` of one more, and where the
+    ranking of its documents is cut.
+    """
+    total = {r["source"]: r["size"] for r in sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    wanted = targets(total, weights, share, most)
+    expected = {s: wanted[s] / total[s] if total[s] else 0.0 for s in total}
+    plan = sizes.sparkSession.createDataFrame(
+        [(s, total[s], wanted[s], int(expected[s]), expected[s] - int(expected[s])) for s in total],
+        "source string, source_size long, target double, certain int, chance double")
+
+    ranked = _ranked(sizes, plan, seed).where("chance > 0")
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("step")) - F.col("words")
+    room = F.first("target") - F.first("certain") * F.first("source_size")
+    steps = (ranked.groupBy("source", "step").agg(F.sum("size").alias("words"), room.alias("room"))
+             .withColumn("room", F.col("room") - before).where("room > 0")
+             .groupBy("source").agg(F.max("step").alias("cut_step"), F.min_by("room", "room").alias("room")))
+    in_order = Window.partitionBy("source").orderBy("rank", "doc_id")
+    last = (ranked.join(F.broadcast(steps.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")) & (F.col("step") == F.col("cut_step")))
+            .withColumn("middle", F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2)
+            .where("middle <= room").groupBy("source").agg(F.max(F.struct("rank", "doc_id")).alias("cut")))
+    same = lambda rows: F.col("source").eqNullSafe(rows["of"])
+    steps, last = (x.withColumnRenamed("source", "of") for x in (steps.drop("room"), last))
+    return plan.join(F.broadcast(steps), same(steps), "left").drop("of").join(F.broadcast(last), same(last), "left").drop("of")
+
+
+def copies(rows: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``copies`` to documents with ``doc_id`` and ``source``; they replace such columns.
+
+    Equal ids of a source are taken equally often; a source that the plan does not know gives none.
+    """
+    rows = rows.drop("source_size", "target", "copies")
+    more = (F.col("step") < F.col("cut_step")) | ((F.col("step") == F.col("cut_step")) & (F.struct("rank", "doc_id") <= F.col("cut")))
+    taken = F.coalesce(F.col("certain") + F.coalesce(more, F.lit(False)).cast("int"), F.lit(0))
+    own = {c: f"_own_{c}" for c in ("certain", "chance", "cut_step", "cut", "rank", "step", "of") if c in rows.columns}
+    return (_ranked(rows.withColumnsRenamed(own), plan, seed).select(*[own.get(c, c) for c in rows.columns], "source_size", "target", taken.alias("copies"))
+            .withColumnsRenamed({new: old for old, new in own.items()}))

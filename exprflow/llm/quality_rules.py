@@ -67,7 +67,9 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     counted = counted.withColumn("_places", places).drop("_by_run")
     gaps = F.aggregate(F.transform("_places", lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get("_places", i + 1) - p, F.lit(WINDOW)))),
                        F.lit(0), lambda total, n: total + n)
-    return counted.withColumn("n_repeat_words", F.coalesce(gaps, F.lit(0)).cast("long")).select(*rest, *COUNTS)
+    counted = counted.withColumn("n_repeat_words", F.coalesce(gaps, F.lit(0)).cast("long"))
+    # As an exploded row, the counts are there before any later filter, which would else count anew for each element.
+    return counted.select(*rest, F.explode(F.array(F.struct(*COUNTS))).alias("_counts")).select(*rest, *[F.col(f"_counts.{c}") for c in COUNTS])
 
 
 class Condition(NamedTuple):
