@@ -25,7 +25,7 @@ from exprflow.llm.text_arrays import flat, hash_spans, slices
 
 #: The split pattern of byte-level BPE vocabularies of this kind.
 TOKEN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 NO_RANK = np.iinfo(np.int64).max
 
 SPACE, LETTER, DIGIT, SIGN, APOSTROPHE, BEYOND_ASCII, BREAK = range(7)

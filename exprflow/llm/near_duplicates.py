@@ -27,6 +27,8 @@ from exprflow.llm.text_arrays import mix, shingle_sets, slices
 from exprflow.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 24, 5
+#: Most document ids that are sent to all tasks at once.
+IDS_SENT = 500_000
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
@@ -81,20 +83,27 @@ def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
-def _candidates(buckets: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
+def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose ``doc_id`` is among distinct ids, which travel to the rows where they are few enough."""
+    return rows.join(F.broadcast(ids) if ids.count() <= IDS_SENT else ids, "doc_id", "left_semi")
+
+
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``members(bucket, doc_id)`` with their components, without buckets that hold only one component."""
+    placed = (members.select("bucket", "doc_id").join(components, F.col("doc_id") == F.col("id"), "left")
+              .select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component")))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(mixed.select("bucket"), "bucket")
+
+
+def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
     """Pairs ``(a, b)`` that join the components met in each bucket in a star.
 
     One member stands for each component in a bucket; another one each turn.
     """
-    if components is None:
-        members = buckets.select("bucket", F.col("doc_id").alias("a"), F.col("doc_id").alias("place"))
-    else:
-        members = (buckets.join(components, buckets["doc_id"] == components["id"], "left")
-                   .groupBy("bucket", F.coalesce("component_id", "doc_id").alias("component"))
-                   .agg(F.min_by("doc_id", F.xxhash64("doc_id", "bucket", F.lit(turn))).alias("a"))
-                   .select("bucket", "a", F.xxhash64("component", "bucket", F.lit(turn)).alias("place")))
-    centres = members.groupBy("bucket").agg(F.min_by("a", "place").alias("b"), F.count("*").alias("n")).where("n > 1")
-    return (members.join(centres, "bucket").where("a != b")
+    standing = members.groupBy("bucket", "component").agg(F.min_by("doc_id", F.xxhash64("doc_id", "bucket", F.lit(turn))).alias("a"))
+    centres = standing.groupBy("bucket").agg(F.min_by("a", F.xxhash64("component", F.lit(turn)) if turn else F.col("a")).alias("b"))
+    return (standing.join(centres, "bucket").where("a != b")
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
@@ -123,23 +132,24 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     buckets = (sketches.where("size(bands) > 0").join(same, F.col("doc_id") == F.col("first_id"), "left_semi")
                .select("doc_id", F.explode("bands").alias("bucket")))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = buckets.join(shared, "bucket").checkpoint()
-    compared = texts.join(buckets.select("doc_id").distinct(), "doc_id").checkpoint()
+    meeting = buckets.join(shared, "bucket").withColumn("component", F.col("doc_id")).checkpoint()
+    compared = _among(texts, meeting.select("doc_id").distinct()).checkpoint()
 
     links = components = tried = None
     turn = 0
     while True:
-        pairs = _candidates(buckets, components, turn)
-        pairs = pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs
-        pairs = pairs.checkpoint()
-        found = (pairs.join(compared.withColumnRenamed("doc_id", "a"), "a")
-                 .join(compared.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
+        pairs = _star_pairs(meeting, turn)
+        pairs = (pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs).checkpoint()
+        wanted = _among(compared, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        found = (pairs.join(wanted.withColumnRenamed("doc_id", "a"), "a")
+                 .join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
                  .mapInArrow(_confirm(percent), "a long, b long").checkpoint())
         if turn and found.isEmpty():
             break
         links = links.unionByName(found) if links else found
         tried = tried.unionByName(pairs) if tried else pairs
         components = smallest_reachable(links)
+        meeting = _apart(meeting, components).checkpoint()
         turn += 1
 
     reached = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "first_id", "doc_id"))
