@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from exprflow.llm.text_arrays import flat, hash_spans, slices
+from exprflow.llm.text_arrays import SUMMED_BYTES, flat, hash_spans, slices
 
 #: The split pattern of byte-level BPE vocabularies of this kind.
 TOKEN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -201,7 +201,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text", into: str = "id
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs(definition)
-        for batch in (part for whole in batches for part in slices(whole, text)):
+        for batch in (part for whole in batches for part in slices(whole, text, SUMMED_BYTES)):
             ids, counts = pairs.encode(batch.column(text))
             offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(ids))], names=[*batch.schema.names, into])

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exprflow.llm.text_arrays import Words, slices, words
+from exprflow.llm.text_arrays import SUMMED_BYTES, Words, slices, words
 from exprflow.session import ensure_checkpoint_dir
 
 TOP_WORDS, TOP_ENDINGS, CLASSES = 767, 255, 48
@@ -49,7 +49,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(held[0][0].view(np.int64)), pa.array(held[0][1]), pa.array(held[0][2])],
                                           names=["word", "ending", "n"])
 
-    for batch in (part for whole in batches for part in slices(whole)):
+    for batch in (part for whole in batches for part in slices(whole, limit=SUMMED_BYTES)):
         found = words(batch.column("text"))
         distinct, first, n = np.unique(found.hash, return_index=True, return_counts=True)
         held.append((distinct, _endings(found)[first] if len(first) else np.zeros(0, np.int64), n))
@@ -85,7 +85,7 @@ class Units:
 def _count_pairs(units: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(UNITS * UNITS, dtype=np.int64)
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole, limit=SUMMED_BYTES)):
             seen = units.sequence(words(batch.column("text")))
             total += np.bincount(seen[:-1] * UNITS + seen[1:], minlength=len(total))
         at = np.flatnonzero(total)

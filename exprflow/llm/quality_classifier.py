@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from exprflow.llm.text_arrays import TOKEN_KINDS, Words, slices, words
+from exprflow.llm.text_arrays import SUMMED_BYTES, TOKEN_KINDS, Words, slices, words
 
 SLOTS, WIDTH, ENTRIES = 1 << 14, 64, 2
 BLOCKS = 64
@@ -48,7 +48,7 @@ def _add_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Sum of the neighbours' index vectors of each slot, over all texts of a task, in blocks of slots."""
     places, signs = _index_vectors()
     total = np.zeros(SLOTS * WIDTH)
-    for batch in (part for whole in batches for part in slices(whole)):
+    for batch in (part for whole in batches for part in slices(whole, limit=SUMMED_BYTES)):
         found, slot = _tokens(batch.column("text"))
         inside = np.ones(max(0, len(slot) - 1), dtype=bool)
         ends = found.first[1:-1] - 1

@@ -27,13 +27,14 @@ WINDOW = 8
 SPACES = "\\x20\\x09-\\x0D"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_lines")
 
+#: What rules speak of: one count over another, 0 where the other is 0.
 TRAITS = {
-    "chars_per_word": F.try_divide("word_chars", "n_words"),
-    "symbols_per_word": F.try_divide("n_symbols", "n_words"),
-    "marks_per_word": F.try_divide("n_marks", "n_words"),
-    "capital_share": F.try_divide("n_capitals", "word_chars"),
-    "dup_line_share": F.try_divide("n_dup_lines", "n_lines"),
-    "repeat_share": F.try_divide("n_repeat_words", "n_words"),
+    "chars_per_word": ("word_chars", "n_words"),
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "marks_per_word": ("n_marks", "n_words"),
+    "capital_share": ("n_capitals", "word_chars"),
+    "dup_line_share": ("n_dup_lines", "n_lines"),
+    "repeat_share": ("n_repeat_words", "n_words"),
 }
 
 
@@ -72,6 +73,10 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return counted.select(*rest, F.explode(F.array(F.struct(*COUNTS))).alias("_counts")).select(*rest, *[F.col(f"_counts.{c}") for c in COUNTS])
 
 
+def trait(name: str) -> Column:
+    return F.coalesce(F.try_divide(*TRAITS[name]), F.lit(0.0))
+
+
 class Condition(NamedTuple):
     """``trait >= cut`` if ``above``, else ``trait < cut``."""
 
@@ -83,7 +88,7 @@ class Condition(NamedTuple):
         return values[self.trait] >= self.cut if self.above else values[self.trait] < self.cut
 
     def column(self) -> Column:
-        value = F.coalesce(TRAITS[self.trait], F.lit(0.0))
+        value = trait(self.trait)
         return value >= self.cut if self.above else value < self.cut
 
     def __str__(self) -> str:
@@ -104,14 +109,14 @@ def _grow(values: dict[str, np.ndarray], bad: np.ndarray, rows: np.ndarray) -> l
     rule: list[Condition] = []
     while len(rule) < CONDITIONS and (rows & ~bad).any():
         share, best, gained = np.log2((rows & bad).sum() / rows.sum()), None, 1e-9
-        for trait, value in values.items():
+        for name, value in values.items():
             for cut in np.unique(np.quantile(value[rows & bad], np.linspace(0, 1, CUTS))):
                 for above in (True, False):
                     held = rows & (value >= cut if above else value < cut)
                     hits = (held & bad).sum()
                     gain = hits * (np.log2(hits / held.sum()) - share) if hits else 0.0
                     if gain > gained:
-                        best, gained = Condition(trait, above, float(cut)), gain
+                        best, gained = Condition(name, above, float(cut)), gain
         if best is None:
             break
         rule.append(best)
@@ -145,7 +150,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> list[Rule]:
     chosen = (labels.where("doc_id is not null and bad is not null").select("doc_id", "bad")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "bad").limit(LABELLED_ROWS))
     counted = text_counts(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    rows = sorted(counted.select(F.xxhash64("doc_id"), "bad", *[F.coalesce(c, F.lit(0.0)) for c in TRAITS.values()]).collect())
+    rows = sorted(counted.select(F.xxhash64("doc_id"), "bad", *map(trait, TRAITS)).collect())
     table = np.array(rows, dtype=np.float64).reshape(len(rows), len(TRAITS) + 2)
     return learn_rules({t: table[:, k + 2] for k, t in enumerate(TRAITS)}, table[:, 1] == 1)
 

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+#: Bytes of text worked on at once; more where each slice adds to large sums.
+SLICE_BYTES, SUMMED_BYTES = 1 << 18, 1 << 20
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
