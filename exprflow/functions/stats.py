@@ -269,13 +269,8 @@ def rank_sum_exact_p(w: float, n1: int, n2: int) -> float:
     """Two-sided exact p of the rank-sum statistic (no ties)."""
     cdf = rank_sum_null(n1, n2)
     wi = int(round(w))
-    lower = cdf[wi]
-    upper = 1.0 - (cdf[wi - 1] if wi >= 1 else 0.0)
-    if w > n1 * n2 / 2.0:
-        p = 2.0 * upper
-    else:
-        p = 2.0 * lower
-    return min(1.0, p)
+    # The null distribution is symmetric; the lower tail keeps its digits where one minus the upper would not.
+    return min(1.0, 2.0 * cdf[min(wi, n1 * n2 - wi)])
 
 
 def rank_sum_p(w, n1, n2, ties, exact_limit=50, correct=True):

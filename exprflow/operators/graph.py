@@ -8,6 +8,7 @@ into the shared checkpoint folder to keep lineage short.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -131,8 +132,7 @@ def global_transitivity(edges: DataFrame, dense_share: float = DENSE_SHARE) -> D
                       .alias("transitivity"))
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 2,
-                         max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     """``(vertex, component, size)``; the component is its smallest vertex id.
 
     Min-label propagation with pointer jumping: every round each vertex takes
@@ -144,7 +144,7 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 2,
     labels = adj.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")) \
         .withColumnRenamed("src", "vertex")
     labels = labels.checkpoint()
-    for rnd in range(max_rounds):
+    for rnd in itertools.count():
         nbr = (adj.join(labels.withColumnRenamed("vertex", "dst"), "dst")
                .groupBy("src").agg(F.min("label").alias("_nl"))
                .withColumnRenamed("src", "vertex"))
@@ -277,7 +277,7 @@ def degree_distribution(edges: DataFrame) -> DataFrame:
     deg = degrees(edges)
     counts = deg.groupBy("degree").agg(F.count(F.lit(1)).alias("n"))
     stats = deg.agg(F.count(F.lit(1)).alias("_nv"), F.max("degree").alias("_kmax"))
-    grid = stats.select("_nv", F.explode(F.sequence(F.lit(0), F.coalesce("_kmax", F.lit(-1))))
+    grid = stats.where("_nv > 0").select("_nv", F.explode(F.sequence(F.lit(0), F.coalesce("_kmax", F.lit(-1))))
                         .alias("k"))
     table = (grid.join(counts, grid["k"] == counts["degree"], "left")
              .select(F.col("k").cast("int").alias("k"),

@@ -69,7 +69,7 @@ def expression_filter_stats(values: DataFrame, share_level: float = 100.0,
     """Share above a level, coefficient of variation and count above a level."""
     v = F.col(value)
     stats = values.groupBy(feature).agg(
-        (F.count_if(v > share_level) / F.count(v)).alias("p_over"),
+        F.try_divide(F.count_if(v > share_level), F.count(v)).alias("p_over"),
         F.stddev_samp(v).alias("_sd"), F.avg(v).alias("_mean"),
         F.count_if(v > count_level).alias("k_over"))
     return stats.select(feature, "p_over", safe_div(F.col("_sd"), F.abs(F.col("_mean"))).alias("cv"),

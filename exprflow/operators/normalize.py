@@ -114,7 +114,7 @@ def filter_by_expression(counts: DataFrame, groups: DataFrame, min_count: float
     if n_min > large_n:
         n_min = large_n + (n_min - large_n) * min_prop
     cut = min_count / med * 1e6 if med else float("inf")
-    cpm = 1e6 * F.col(value) / F.col("lib_size")
+    cpm = F.coalesce(F.try_divide(1e6 * F.col(value), F.col("lib_size")), F.lit(0.0))
     keep = (cnt.join(F.broadcast(libs), sample)
             .groupBy(feature)
             .agg(F.count_if(cpm >= cut - 1e-14).alias("_k"), F.sum(value).alias("_t"))

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from exprflow.session import ensure_checkpoint_dir
+
 
 def _local_scan(group_cols, sum_cols, min_cols):
     def scan(batches):
@@ -72,8 +74,10 @@ def running_over(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colum
     fields = list(ordered.schema.fields)
     fields += [T.StructField("_run_" + c, T.DoubleType()) for c in list(sum_cols) + list(min_cols)]
     fields += [T.StructField("_slice", T.IntegerType())]
+    # Written once: a second evaluation could sample other slice boundaries, and the totals would not fit the rows.
+    ensure_checkpoint_dir(spark)
     scanned = ordered.mapInPandas(_local_scan(list(group_cols), list(sum_cols), list(min_cols)),
-                                  T.StructType(fields))
+                                  T.StructType(fields)).checkpoint()
     aggs = ([F.max("_run_" + c).alias("_tot_" + c) for c in sum_cols]
             + [F.min("_run_" + c).alias("_tot_" + c) for c in min_cols])
     totals = scanned.groupBy("_slice", *group_cols).agg(*aggs)

@@ -380,7 +380,8 @@ def decide_tests(spark: SparkSession, folder: str) -> DataFrame:
 def volcano_table(spark: SparkSession, folder: str) -> DataFrame:
     adj = bh(_moderated(spark, folder), "p_value", ["contrast"])
     return adj.select("contrast", "probeset_id", "amean", F.col("estimate").alias("effect"),
-                      F.when(F.col("p_value") > 0, -F.log10("p_value")).alias("neg_log10_p"),
+                      F.when(F.col("p_value") > 0, -F.log10("p_value"))
+                      .when(F.col("p_value") == 0, float("inf")).alias("neg_log10_p"),
                       F.coalesce(F.col("p_adj") < 0.05, F.lit(False)).alias("flag"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from exprflow.operators import graph as G
 from exprflow.operators.similarity import (block_pairs, correlation_kernel,
                                            mutual_information_kernel, pack_rows, sample_index)
-from exprflow.plans.arrays import AUTO_LOG2_SQL, log_values
+from exprflow.plans.arrays import AUTO_LOG2_SQL, SERIES_SQL, log_values
 from exprflow.plans.common import series
 from exprflow.session import shared_dir
 
@@ -146,7 +146,7 @@ def gene_pair_lookup(spark: SparkSession, folder: str, pairs: DataFrame | None =
     """Profiles of named pairs; by default every edge of the co-expression graph."""
     if pairs is None:
         pairs = _edges(spark, folder, tau).select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    return gene_pair_profiles(log_values(spark, folder), pairs)
+    return gene_pair_profiles(series(spark, folder), pairs)
 
 
 # ------------------------------------------------------- mutual information
@@ -243,7 +243,7 @@ FROM deg LEFT JOIN tri USING (vertex)
 """
 
 GENE_PAIR_LOOKUP_SQL = f"""
-WITH s AS (SELECT * FROM ({AUTO_LOG2_SQL}) WHERE value IS NOT NULL AND NOT isnan(value)),
+WITH s AS (SELECT * FROM ({SERIES_SQL}) WHERE value IS NOT NULL AND NOT isnan(value)),
 p AS (SELECT DISTINCT src AS a, dst AS b FROM ({THRESHOLD_GRAPH_SQL})),
 va AS (SELECT p.a, p.b, s.sample_id, s.value AS value_a FROM p JOIN s ON s.probeset_id = p.a),
 vb AS (SELECT p.a, p.b, s.sample_id, s.value AS value_b FROM p JOIN s ON s.probeset_id = p.b),
