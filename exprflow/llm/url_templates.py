@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exprflow.session import ensure_checkpoint_dir
+
 DEPTH = 3
 FAIR_SHARE = 0.02
 CLEAR_Z = 2.6
@@ -62,8 +64,10 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     """
     sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "bad")]
     names = [f"s{k}" for k in range(DEPTH)] + ["deeper"]
+    # Each level reads the one before several times, so each is written once.
+    ensure_checkpoint_dir(pages.sparkSession)
     shapes = (pages.select("host", *_segments(F.col("path")), F.lit(1).alias("pages"), "labelled", "bad")
-              .groupBy("host", *names).agg(*sums).withColumn("template", F.lit("")))
+              .groupBy("host", *names).agg(*sums).withColumn("template", F.lit("")).checkpoint())
     for k in range(DEPTH):
         branches = shapes.groupBy("host", "template", f"s{k}").agg(*sums)
         total = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "bad")])
@@ -74,7 +78,7 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
         keeps = (F.col("pages") >= FAIR_SHARE * F.col("all_pages")) & (F.coalesce(apart, F.lit(0.0)) >= CLEAR_Z)
         step = F.when(F.col(f"s{k}") == "", "").otherwise(F.concat(F.lit("/"), F.when(keeps, F.col(f"s{k}")).otherwise("*")))
         shapes = (shapes.join(branches.join(total, ["host", "template"]).select("host", "template", f"s{k}", step.alias("step")), ["host", "template", f"s{k}"])
-                  .withColumn("template", F.concat("template", "step")).drop("step"))
+                  .withColumn("template", F.concat("template", "step")).drop("step").checkpoint())
     shapes = shapes.withColumn("template", F.concat("template", F.when(F.col("deeper") == "", "").otherwise("/**")))
 
     templates = shapes.groupBy("host", "template").agg(*sums)
