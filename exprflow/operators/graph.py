@@ -24,14 +24,16 @@ GRID = 100  # thresholds i/GRID for i = 1..GRID-1
 
 
 def threshold_edges(pairs: DataFrame, tau: float, score: str = "score") -> DataFrame:
-    """Edges ``(src, dst, score)`` where the score reaches ``tau``; null and NaN never do."""
+    """Edges ``(src, dst, score)`` where the score reaches ``tau``; null and NaN never do.
+
+    ``pairs`` holds each pair once, in either order.
+    """
     if not tau > 0:
         raise ValueError("tau must be above 0")
     s = F.col(score)
     return (pairs.filter(s.isNotNull() & ~F.isnan(s) & (s >= F.lit(float(tau)))
                          & (F.col("a") != F.col("b")))
-            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"), s.alias("score"))
-            .dropDuplicates(["src", "dst"]))
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"), s.alias("score")))
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -226,7 +228,7 @@ def _dense_diameter(edges: DataFrame, deg: DataFrame, tile: int = 512) -> int:
         reach = nxt.select("I", "J", "cells")
 
 
-def diameter(edges: DataFrame, sources_per_batch: int = 4096, max_depth: int = 100_000,
+def diameter(edges: DataFrame, sources_per_batch: int = 4096,
              row_budget: int = 200_000_000, dense_share: float = DENSE_SHARE) -> DataFrame:
     """Longest finite shortest path, by breadth-first search from every vertex.
 
@@ -258,7 +260,7 @@ def diameter(edges: DataFrame, sources_per_batch: int = 4096, max_depth: int = 1
         visited = sources.select(F.col("vertex").alias("s"), F.col("vertex").alias("v")).checkpoint()
         frontier = visited
         depth = 0
-        while depth < max_depth:
+        while True:
             nxt = (frontier.join(adj.withColumnRenamed("src", "v"), "v")
                    .select("s", F.col("dst").alias("v")).distinct()
                    .join(visited, ["s", "v"], "left_anti")).checkpoint()
@@ -301,7 +303,7 @@ def degree_centralization(edges: DataFrame) -> DataFrame:
 
 
 def principal_scores(edges: DataFrame, square: bool = False, tol: float = 1e-9,
-                     check_every: int = 4, max_steps: int = 5000) -> DataFrame:
+                     check_every: int = 4) -> DataFrame:
     """Principal eigenvector of ``A`` (eigenvector centrality) or ``A^2`` (hub score).
 
     Power iteration over the whole graph at once. One step is one join of the
@@ -315,7 +317,8 @@ def principal_scores(edges: DataFrame, square: bool = False, tol: float = 1e-9,
     Components whose eigenvalue is below the largest decay towards 0 relative
     to the winner; at the end each component's eigenvalue is estimated from
     one more step and only the component(s) with the largest keep their
-    scores, rescaled to a maximum of 1, the others score 0.
+    scores, rescaled to a maximum of 1, the others score 0. A component whose
+    scores have all decayed to 0 has no estimate and is none of them.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -335,8 +338,7 @@ def principal_scores(edges: DataFrame, square: bool = False, tol: float = 1e-9,
         return apply(apply(x)) if square else apply(x)
 
     x = comp.select("vertex", F.lit(1.0).alias("x")).checkpoint()
-    done = 0
-    while done < max_steps:
+    while True:
         y = x
         for _ in range(check_every):
             y = step(y)
@@ -345,14 +347,13 @@ def principal_scores(edges: DataFrame, square: bool = False, tol: float = 1e-9,
         delta = (y.join(x.withColumnRenamed("x", "_old"), "vertex")
                  .agg(F.max(F.abs(F.col("x") - F.col("_old")))).first()[0])
         x = y
-        done += check_every
         if delta is None or delta < tol:
             break
     nxt = step(x).withColumnRenamed("x", "_ax")
     shift = 0.0 if square else 1.0
     lam = (x.join(nxt, "vertex").join(comp, "vertex")
            .groupBy("component")
-           .agg((F.sum("_ax") / F.sum("x") - F.lit(shift)).alias("lam"))).checkpoint()
+           .agg((F.try_divide(F.sum("_ax"), F.sum("x")) - F.lit(shift)).alias("lam"))).checkpoint()
     best = lam.agg(F.max("lam")).first()[0] or 0.0
     winners = (lam.filter(F.col("lam") >= F.lit(best) - 1e-9 * max(1.0, abs(best)))
                .select("component", F.lit(True).alias("_win")))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +63,22 @@ def first_match_lookup(spark: SparkSession, folder: str) -> DataFrame:
                         ["gene_id", "biotype", "symbol"])
 
 
+def probeset_gene_reduce(spark: SparkSession, folder: str,
+                         reduce: Callable[[Column], Column] = F.array_max) -> DataFrame:
+    """Per gene symbol and array: its probe sets' values reduced to one by a caller's function.
+
+    The function takes a column with the sorted array of the values; a Python
+    function on lists serves if wrapped with ``F.udf``. Null if any value is.
+    """
+    symbols = first_match_lookup(spark, folder).select("probeset_id", F.trim("symbol").alias("symbol")).where("symbol != ''")
+    packed = (series(spark, folder).join(symbols, "probeset_id").groupBy("symbol", "sample_id")
+              .agg(F.sort_array(F.collect_list("value")).alias("_values"), F.count("*").alias("n")))
+    # Python functions are called on every row, so rows with a missing value get a stand-in, whose result is dropped.
+    whole = F.size("_values") == F.col("n")
+    reduced = packed.select("symbol", "sample_id", "n", whole.alias("_whole"), reduce(F.when(whole, F.col("_values")).otherwise(F.array(F.lit(0.0)))).alias("_value"))
+    return reduced.select("symbol", "sample_id", F.when(F.col("_whole"), F.col("_value")).cast("double").alias("value"), "n")
+
+
 # ------------------------------------------------------- filters and scales
 
 def group_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -691,3 +708,11 @@ SELECT a, b, CASE WHEN r IS NULL THEN NULL WHEN abs(r) < 0.3 THEN ' ' WHEN abs(r
                   WHEN abs(r) < 0.95 THEN '*' ELSE 'B' END AS band
 FROM ({SAMPLE_CORRELATION_SQL})
 """
+
+PROBESET_GENE_MAX_SQL = f"""
+WITH s AS ({SERIES_SQL}), f AS ({FIRST_MATCH_SQL})
+SELECT trim(f.symbol) AS symbol, s.sample_id,
+       CASE WHEN count(*) = count(s.value) THEN max(s.value) END AS value, count(*) AS n
+FROM s JOIN f ON f.probeset_id = s.probeset_id WHERE trim(f.symbol) <> ''
+GROUP BY trim(f.symbol), s.sample_id
+"""

@@ -34,7 +34,8 @@ def cohort_union(spark: SparkSession, folder: str) -> DataFrame:
         "sample_barcode", "feature_id", F.col("cohort").alias("group"), "read_count")
 
 
-def _filtered(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def filtered_counts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Counts of the expressed genes, and the cohort of each sample."""
     ensure_checkpoint_dir(spark)
     m = tumour_matrix(spark, folder).checkpoint()
     groups = tumour_cohorts(spark, folder, m)
@@ -43,31 +44,32 @@ def _filtered(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def filter_by_expression(spark: SparkSession, folder: str) -> DataFrame:
-    return _filtered(spark, folder)[0]
+    return filtered_counts(spark, folder)[0]
 
 
 def tmm_factors(spark: SparkSession, folder: str) -> DataFrame:
-    return tmm(_filtered(spark, folder)[0])
+    return tmm(filtered_counts(spark, folder)[0])
 
 
 def cpm(spark: SparkSession, folder: str) -> DataFrame:
-    kept = _filtered(spark, folder)[0].cache()
+    kept = filtered_counts(spark, folder)[0].cache()
     return cpm_values(kept, tmm(kept))
 
 
-def _cpm_and_groups(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    kept, groups = _filtered(spark, folder)
+def cpm_and_groups(counts: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Counts per million of ``filtered_counts``, and the cohort of each sample."""
+    kept, groups = counts
     kept = kept.cache()
     return cpm_values(kept, tmm(kept)), groups
 
 
 def log2_ratio_of_means(spark: SparkSession, folder: str) -> DataFrame:
-    values, groups = _cpm_and_groups(spark, folder)
+    values, groups = cpm_and_groups(filtered_counts(spark, folder))
     return ratio_of_means(values, groups, COHORT_OUT, COHORT_IN, value="cpm", group="cohort")
 
 
 def rank_sum_tests(spark: SparkSession, folder: str) -> DataFrame:
-    values, groups = _cpm_and_groups(spark, folder)
+    values, groups = cpm_and_groups(filtered_counts(spark, folder))
     return rank_sum_test(values, groups, COHORT_IN, COHORT_OUT, value="cpm",
                          group="cohort").select("feature_id", "w", "p_value")
 
@@ -141,7 +143,7 @@ def cohort_network_job(spark: SparkSession, folder: str, alpha: float = 0.05,
     Genes with BH-adjusted rank-sum p below ``alpha`` are correlated over the
     primary tumour samples (counts per million, log2 of value + 1); the
     threshold comes from the sweep unless ``tau`` is given. Returns one row
-    per metric.
+    per metric; where the sweep finds no threshold, those of the graph are null.
     """
     ensure_checkpoint_dir(spark)
     ranked = (minimum_slice(spark, folder).filter(F.col("p_adj") < alpha).select("feature_id")
@@ -158,7 +160,10 @@ def cohort_network_job(spark: SparkSession, folder: str, alpha: float = 0.05,
     rows = [("genes", float(ranked.count())), ("samples", float(n_samples))]
     if tau is None:
         chosen = G.choose_threshold(G.threshold_sweep(pairs)).first()
-        tau = chosen["tau"] if chosen and chosen["tau"] else 0.8
+        tau = chosen["tau"] if chosen else None
+    if tau is None:
+        rows += [(name, None) for name in ("tau", "vertices", "edges", "components", "transitivity")]
+        return spark.createDataFrame(rows, "metric string, value double")
     edges = G.threshold_edges(pairs, tau).cache()
     comps = G.connected_components(edges) if edges.limit(1).count() else None
     trans = G.global_transitivity(edges).first()
@@ -171,11 +176,11 @@ def cohort_network_job(spark: SparkSession, folder: str, alpha: float = 0.05,
 
 # ------------------------------------------------------- count models
 
-def _cohort_model_inputs(spark: SparkSession, folder: str):
+def _cohort_model_inputs(counts: tuple[DataFrame, DataFrame]):
     """Kept counts of both cohorts packed per gene, with offsets and the two-group design."""
     import numpy as np
     from exprflow.operators.countmodels import packed_counts, sample_order
-    kept, groups = _filtered(spark, folder)
+    kept, groups = counts
     kept = kept.checkpoint()
     factors = tmm(kept)
     libs = kept.select("sample_barcode", "lib_size").distinct()
@@ -190,9 +195,9 @@ def _cohort_model_inputs(spark: SparkSession, folder: str):
     return {"packed": packed, "offsets": np.log(eff), "X": X, "lib": lib, "n": n}
 
 
-def _cohort_dispersions(spark: SparkSession, folder: str):
+def _cohort_dispersions(counts: tuple[DataFrame, DataFrame]):
     from exprflow.operators import countmodels as CM
-    state = _cohort_model_inputs(spark, folder)
+    state = _cohort_model_inputs(counts)
     curves = CM.profile_curves(state["packed"], state["offsets"], state["X"],
                                state["lib"]).checkpoint()
     disp = CM.weighted_dispersions(curves, *state["X"].shape).checkpoint()
@@ -202,23 +207,25 @@ def _cohort_dispersions(spark: SparkSession, folder: str):
 
 def cohort_nb_dispersions(spark: SparkSession, folder: str) -> DataFrame:
     """Common, trended and per-gene dispersions of the tnbc-versus-other comparison."""
-    disp = _cohort_dispersions(spark, folder)["disp"]
+    disp = _cohort_dispersions(filtered_counts(spark, folder))["disp"]
     return disp.select(F.col("feature").alias("feature_id"), "ave_log_cpm", "common", "trended",
                        "tagwise")
 
 
-def ql_f_test(spark: SparkSession, folder: str) -> DataFrame:
+def ql_f_test(spark: SparkSession, folder: str,
+              counts: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Quasi-likelihood F-test of the cohort coefficient per gene.
 
     The GLM is fitted with the trended dispersion; the residual deviance over
     its degrees of freedom is each gene's quasi-likelihood dispersion, squeezed
     towards a common prior by empirical Bayes; F is the deviance drop over the
     squeezed dispersion, referred to F(1, prior df + residual df). Adjusted p by BH.
+    ``counts`` are the folder's ``filtered_counts``, if they are there already.
     """
     from exprflow.functions.columns import f_upper_p
     from exprflow.operators.countmodels import glm_tests
     from exprflow.operators.diffexp import squeeze_prior
-    state = _cohort_dispersions(spark, folder)
+    state = _cohort_dispersions(counts or filtered_counts(spark, folder))
     n, p = state["X"].shape
     disp = state["disp"].select("feature", F.col("trended").alias("dispersion"))
     fits = glm_tests(state["packed"], disp, state["offsets"], state["X"], 1, [0]).checkpoint()

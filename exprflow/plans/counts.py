@@ -49,8 +49,7 @@ def count_matrix_assembly(spark: SparkSession, folder: str) -> DataFrame:
     files, cells = table(spark, folder, "count_files"), table(spark, folder, "count_cells")
     out = shared_dir(spark, "count-matrix")
     write_count_matrix(count_matrix(spark, folder), f"{out}/matrix")
-    landed = cells.filter(is_gene_line(F.col("feature_id"))).select("file_id").distinct()
-    unlanded_samples(select_manifest(files, project_id=None), landed) \
+    unlanded_samples(select_manifest(files, project_id=None), cells) \
         .write.mode("overwrite").parquet(f"{out}/unlanded_samples")
     return spark.read.parquet(f"{out}/matrix").select(
         "sample_barcode", "project_id", "feature_id", "file_id", "read_count")
@@ -248,7 +247,7 @@ WITH listed AS (
   SELECT file_id, sample_barcode, project_id FROM (
     SELECT *, row_number() OVER (PARTITION BY sample_barcode
                                  ORDER BY landed_at DESC, file_id DESC) AS rn
-    FROM listed WHERE file_id IN (SELECT file_id FROM lines)) WHERE rn = 1
+    FROM listed WHERE file_id IN (SELECT file_id FROM count_cells)) WHERE rn = 1
 ), genes AS (
   SELECT DISTINCT feature_id FROM lines WHERE file_id IN (SELECT file_id FROM chosen)
 )

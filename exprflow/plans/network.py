@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from exprflow.operators import graph as G
 from exprflow.operators.similarity import (block_pairs, correlation_kernel,
                                            mutual_information_kernel, pack_rows, sample_index)
-from exprflow.plans.arrays import AUTO_LOG2_SQL, SERIES_SQL, log_values
+from exprflow.plans.arrays import AUTO_LOG2_SQL, SERIES_SQL, first_match_lookup, log_values
 from exprflow.plans.common import series
 from exprflow.session import shared_dir
+from exprflow.sources.wide_text import write_wide_text
 
 DEFAULT_TAU = 0.8
 
@@ -149,6 +151,46 @@ def gene_pair_lookup(spark: SparkSession, folder: str, pairs: DataFrame | None =
     return gene_pair_profiles(series(spark, folder), pairs)
 
 
+def similarity_matrix_export(spark: SparkSession, folder: str,
+                             scores: Callable[[SparkSession, str], DataFrame] | None = None) -> DataFrame:
+    """The full square matrix of probe-set similarities, also written as wide text.
+
+    ``scores`` makes the pairs ``(a, b, score)``; by default their absolute
+    correlation. A probe set is fully similar to itself, unless it has fewer
+    than three values or only equal ones: then null.
+    """
+    pairs = (scores or gene_abs_correlation)(spark, folder)
+    pairs = pairs.toDF("a", "b", "score", *pairs.columns[3:]).select("a", "b", "score").checkpoint()
+    value = F.when(~F.isnan("value"), F.col("value"))
+    own = (log_values(spark, folder).groupBy("probeset_id")
+           .agg(F.when((F.count(value) >= 3) & (F.min(value) < F.max(value)), 1.0).alias("score")))
+    cells = (pairs.toDF("row_id", "col_id", "score").unionByName(pairs.toDF("col_id", "row_id", "score"))
+             .unionByName(own.select(F.col("probeset_id").alias("row_id"), F.col("probeset_id").alias("col_id"), "score"))
+             .select("row_id", "col_id", F.when(~F.isnan("score"), F.col("score")).alias("score")))
+    write_wide_text(cells, shared_dir(spark, "similarity-matrix"), "row_id", "col_id", "score")
+    return cells
+
+
+def network_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Annotated nodes of the co-expression network at the threshold that the data choose.
+
+    Writes the nodes as tab-separated text and the edges as ``a b`` lines. No
+    rows where no threshold stands out.
+    """
+    pairs = gene_abs_correlation(spark, folder).select("a", "b", "score").checkpoint()
+    tau = G.choose_threshold(G.threshold_sweep(pairs)).first()["tau"]
+    edges = (G.threshold_edges(pairs, tau) if tau else
+             pairs.where("false").select(F.col("a").alias("src"), F.col("b").alias("dst"), "score")).checkpoint()
+    symbols = first_match_lookup(spark, folder).select(F.col("probeset_id").alias("vertex"), "symbol")
+    nodes = (G.local_clustering(edges).join(G.connected_components(edges), "vertex").join(symbols, "vertex", "left")
+             .select(F.col("vertex").alias("probeset_id"), "symbol", "degree", "clustering", "component",
+                     F.col("size").alias("component_size"), F.lit(tau).cast("double").alias("tau")).checkpoint())
+    out = shared_dir(spark, "network-report")
+    edges.select(F.concat_ws(" ", "src", "dst")).write.text(f"{out}/edges")
+    nodes.write.option("sep", "\t").option("header", True).csv(f"{out}/nodes")
+    return nodes
+
+
 # ------------------------------------------------------- mutual information
 
 def equal_width_bins(values: DataFrame, n_arrays: int) -> DataFrame:
@@ -291,3 +333,12 @@ SELECT CAST(coalesce(n * m - t, 0) AS BIGINT) AS centralization,
        CASE WHEN n >= 2 THEN (n * m - t) / (n * (n - 1.0)) END AS normalized
 FROM s
 """
+
+SIMILARITY_MATRIX_SQL = f"""
+WITH p AS ({GENE_ABS_CORRELATION_SQL})
+SELECT a AS row_id, b AS col_id, score FROM p
+UNION ALL SELECT b, a, score FROM p
+UNION ALL SELECT probeset_id, probeset_id,
+                 CASE WHEN count(value) >= 3 AND min(value) < max(value) THEN 1.0 END
+          FROM ({AUTO_LOG2_SQL}) GROUP BY probeset_id
+"""

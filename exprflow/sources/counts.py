@@ -31,9 +31,6 @@ MANIFEST_DEFAULTS = {
 MANIFEST_COLUMNS = ["file_id", "file_name", "sample_barcode", "project_id", "data_category",
                     "workflow_type", "access", "sample_type", "landed_at"]
 
-# Upper bound on the gene universe broadcast when densifying (the genome has ~60k genes).
-MAX_GENES = 500_000
-
 
 def is_gene_line(feature_col: Column) -> Column:
     return feature_col.rlike(GENE_ID_PATTERN)
@@ -87,13 +84,12 @@ def write_landing(cells: DataFrame, out_dir: str) -> dict[str, str]:
     overwrite, so running the job again (or after a stop part way) replaces the
     partitions it touches instead of appending a second copy.
     """
-    spark = cells.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("clean", "counters", "quarantine")}
     # Hashing on the file as well spreads a large project over many writer tasks.
     (clean_gene_lines(cells).repartition("project_id", "file_id").write.mode("overwrite")
-     .partitionBy("project_id").parquet(paths["clean"]))
-    counter_lines(cells).write.mode("overwrite").partitionBy("project_id").parquet(paths["counters"])
+     .option("partitionOverwriteMode", "dynamic").partitionBy("project_id").parquet(paths["clean"]))
+    (counter_lines(cells).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("project_id").parquet(paths["counters"]))
     quarantined_lines(cells).write.mode("overwrite").parquet(paths["quarantine"])
     return paths
 
@@ -157,19 +153,6 @@ def unlanded_samples(manifest: DataFrame, landed_files: DataFrame) -> DataFrame:
             .join(chosen, "sample_barcode", "left"))
 
 
-def gene_universe(lines: DataFrame):
-    """Sorted array of every feature of ``lines`` as a scalar subquery column.
-
-    The universe is bounded by the genome; its size is checked against
-    ``MAX_GENES`` before it is attached to any row.
-    """
-    genes = lines.select("feature_id").distinct()
-    n_genes = genes.count()
-    if n_genes > MAX_GENES:
-        raise ValueError(f"{n_genes} distinct genes exceed the densify bound {MAX_GENES}")
-    return genes.select(F.array_sort(F.collect_list("feature_id"))).scalar()
-
-
 def densify(lines: DataFrame, samples: DataFrame, universe_lines: DataFrame | None = None,
             fill=0) -> DataFrame:
     """Long matrix over every sample and every gene of the universe.
@@ -178,15 +161,17 @@ def densify(lines: DataFrame, samples: DataFrame, universe_lines: DataFrame | No
     ``samples``: ``(sample_barcode, project_id, file_id)``, one row per sample.
     ``universe_lines``: lines whose features form the gene universe (default ``lines``).
 
-    The gene universe (bounded by the genome, size checked) is exploded per
-    sample into the dense grid, which is left-joined to the lines on
-    ``(file_id, feature_id)``: the same keys the lines were de-duplicated on,
-    so the lines side is not shuffled again. A missing line becomes ``fill``;
-    a null count stays null.
+    The result has a row for each sample and gene, so the two lists are paired
+    in full; both are spread first, so that many tasks make the grid. It is
+    left-joined to the lines on ``(file_id, feature_id)``: the same keys the
+    lines were de-duplicated on, so the lines side is not shuffled again. A
+    missing line becomes ``fill``; a null count stays null.
     """
-    universe = gene_universe(universe_lines if universe_lines is not None else lines)
-    grid = samples.select("sample_barcode", "project_id", "file_id",
-                          F.explode(universe).alias("feature_id"))
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    genes = ((universe_lines if universe_lines is not None else lines)
+             .filter(F.col("feature_id").isNotNull()).select("feature_id").distinct())
+    grid = (samples.select("sample_barcode", "project_id", "file_id").repartition(tasks)
+            .crossJoin(genes.repartition(tasks)))
     hits = lines.select("file_id", "feature_id", "read_count", F.lit(True).alias("_hit"))
     value = F.when(F.col("_hit"), F.col("read_count")).otherwise(F.lit(fill))
     return (grid.join(hits, ["file_id", "feature_id"], "left")
@@ -201,19 +186,18 @@ def assemble_count_matrix(files: DataFrame, cells: DataFrame, projects=None,
     ``manifest_args`` go to :func:`manifest_query` (by default any project).
     ``projects`` restricts the samples produced; the gene universe is still
     every gene of every chosen file, so a project's rows are the same as in
-    the full matrix.
+    the full matrix. Of other projects' files only the distinct genes travel.
     """
     manifest_args.setdefault("project_id", None)
-    manifest = manifest_query(files, **manifest_args)
-    lines = (cells.filter(is_gene_line(F.col("feature_id")))
-             .select("file_id", "feature_id", "read_count")
-             .dropDuplicates(["file_id", "feature_id"]))
-    chosen = choose_sample_files(manifest, lines.select("file_id"))
-    kept = lines.join(chosen.select("file_id"), "file_id", "left_semi")
-    samples = chosen.select("sample_barcode", "project_id", "file_id")
+    samples = (choose_sample_files(manifest_query(files, **manifest_args), cells)
+               .select("sample_barcode", "project_id", "file_id"))
+    lines = (cells.filter(is_gene_line(F.col("feature_id"))).select("file_id", "feature_id", "read_count")
+             .join(samples.select("file_id"), "file_id", "left_semi"))
+    own = lines
     if projects is not None:
         samples = samples.filter(F.col("project_id").isin(list(projects)))
-    return densify(kept, samples, universe_lines=kept)
+        own = lines.join(samples.select("file_id"), "file_id", "left_semi")
+    return densify(own.dropDuplicates(["file_id", "feature_id"]), samples, universe_lines=lines)
 
 
 def bind_full_outer(lines: DataFrame) -> DataFrame:
@@ -231,15 +215,15 @@ def write_count_matrix(matrix: DataFrame, path: str) -> None:
     of the samples is written by many tasks, each producing one file in the
     project's folder.
     """
-    matrix.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (matrix.repartition("project_id", "sample_barcode").write.mode("overwrite")
-     .partitionBy("project_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("project_id").parquet(path))
 
 
 def matrix_lines(files: DataFrame, cells: DataFrame, before=None, since=None) -> DataFrame:
     """The chosen files' gene lines as a sparse table, optionally for a landing window.
 
     Columns: ``sample_barcode, project_id, file_id, landed_at, feature_id, read_count``.
+    A chosen file without gene lines has one row without a feature.
     """
     manifest = manifest_query(files, project_id=None)
     if before is not None:
@@ -249,9 +233,9 @@ def matrix_lines(files: DataFrame, cells: DataFrame, before=None, since=None) ->
     lines = (cells.filter(is_gene_line(F.col("feature_id")))
              .select("file_id", "feature_id", "read_count")
              .dropDuplicates(["file_id", "feature_id"]))
-    chosen = choose_sample_files(manifest, lines.select("file_id"))
+    chosen = choose_sample_files(manifest, cells)
     return (chosen.select("sample_barcode", "project_id", "file_id", "landed_at")
-            .join(lines, "file_id"))
+            .join(lines, "file_id", "left"))
 
 
 def upsert_matrix_lines(current: DataFrame, batch: DataFrame) -> DataFrame:

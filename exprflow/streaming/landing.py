@@ -69,7 +69,6 @@ def _earlier_rows(spark: SparkSession, path: str, batch_id: int, files: DataFram
 def land_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Land one micro-batch (see the module notes); safe to run twice for one id."""
     spark = batch.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     tagged = classify_lines(batch.select(*LINE_COLUMNS)).persist()
     files = tagged.select("file_id").distinct()
     landed = {}
@@ -81,16 +80,16 @@ def land_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         if seen is not None:
             lines = lines.join(seen, ["file_id", "feature_id"], "left_anti")
         (lines.withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").partitionBy("batch").parquet(path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
         landed[name] = (spark.read.schema(LANDED_SCHEMA).parquet(path)
                         .filter(F.col("batch") == batch_id).select(*LINE_COLUMNS))
     (_library_deltas(landed["clean"], landed["counters"])
      .withColumn("batch", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").partitionBy("batch").parquet(f"{out_dir}/library_deltas"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out_dir}/library_deltas"))
     bad = (tagged.filter(F.col("kind") == "bad")
            .select(*LINE_COLUMNS, "reason").dropDuplicates()
            .withColumn("batch", F.lit(batch_id).cast("long")))
-    bad.write.mode("overwrite").partitionBy("batch").parquet(f"{out_dir}/quarantine")
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out_dir}/quarantine")
     tagged.unpersist()
 
 
