@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 MIN_NOISE = 1e-4
 
 
-def fit_factor(X: np.ndarray, weight: float = 0.5, cycles: int = 100):
-    """EM for one probe set; ``X`` is probes x arrays (log2). Returns the summary per array
-    and the posterior variance of the hidden expression."""
+def fit_factor(X: np.ndarray, weight: float = 0.5, tol: float = 1e-8):
+    """EM for one probe set, until no loading moves by ``tol``; ``X`` is probes x arrays (log2).
+    Returns the summary per array and the posterior variance of the hidden expression."""
     p, n = X.shape
     level = X.mean(axis=1, keepdims=True)
     Xc = X - level
@@ -39,17 +39,16 @@ def fit_factor(X: np.ndarray, weight: float = 0.5, cycles: int = 100):
     diag = np.maximum(np.diag(C), MIN_NOISE)
     lam = np.sqrt(0.75 * diag)
     psi = np.maximum(diag - lam ** 2, MIN_NOISE)
-    for _ in range(cycles):
+    moved = np.inf
+    while moved >= tol:
         a = 1.0 + (lam ** 2 / psi).sum()
         ez = (lam / psi) @ Xs / a
         ezz = (ez ** 2).mean() + 1.0 / a
         s = Xs @ ez / n
         new = s / (ezz + weight * psi / n)
         psi = np.maximum(diag - new * s, MIN_NOISE)
-        done = np.abs(new - lam).max() < 1e-8
+        moved = np.abs(new - lam).max()
         lam = new
-        if done:
-            break
     a = 1.0 + (lam ** 2 / psi).sum()
     ez = (lam / psi) @ Xs / a
     summary = level.mean() + lam.mean() * sd * ez

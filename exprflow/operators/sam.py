@@ -3,7 +3,7 @@
 Two-class unpaired SAM per contrast (a level against the reference level):
 
 * ``d = r / (s + s0)`` with ``r`` the difference of class means and ``s`` the
-  pooled standard error; the fudge factor ``s0`` is the percentile of ``s``
+  standard error of that difference (each class with its own variance); the fudge factor ``s0`` is the percentile of ``s``
   (0, 5, ..., 100 %) whose ``d`` has the most even spread across 100
   quantile bins of ``s`` (smallest coefficient of variation of the per-bin
   median absolute deviations).
@@ -69,9 +69,9 @@ def _kernel(designs):
                 s1, s2 = Xc @ W1, Xc @ W2
                 q1, q2 = (Xc * Xc) @ W1, (Xc * Xc) @ W2
                 m1, m2 = s1 / n1, s2 / n2
-                rss = (q1 - n1 * m1 * m1) + (q2 - n2 * m2 * m2)
-                var = np.maximum(rss, 0.0) / (n1 + n2 - 2)
-                se = np.sqrt(var * (1.0 / n1 + 1.0 / n2))
+                v1 = np.maximum(q1 - n1 * m1 * m1, 0.0) / (n1 - 1)
+                v2 = np.maximum(q2 - n2 * m2 * m2, 0.0) / (n2 - 1)
+                se = np.sqrt(v1 / n1 + v2 / n2)
                 r = m1 - m2
                 ids = pdf["probeset_id"].to_numpy()[complete]
                 out.append(pd.DataFrame({

@@ -81,7 +81,10 @@ def _evaluate(packed: DataFrame, params: np.ndarray, n_arrays: int):
 
 
 def _maximise(f, x0: np.ndarray, iters: int = 80, memory: int = 8, tol: float = 1e-8):
-    """L-BFGS ascent with a backtracking line search (``f`` returns value and gradient)."""
+    """L-BFGS ascent with a backtracking line search (``f`` returns value and gradient).
+
+    Returns the point, its value and whether the ascent ended within ``iters`` steps.
+    """
     x = x0.copy()
     val, grad = f(x)
     s_hist, y_hist = [], []
@@ -108,7 +111,7 @@ def _maximise(f, x0: np.ndarray, iters: int = 80, memory: int = 8, tol: float =
                 break
             step /= 2
             if step < 1e-8:
-                return x, val
+                return x, val, True
         s, y = cand - x, grad - cgrad
         if s.dot(y) < 0:
             # ascent: curvature pairs are gradient decreases
@@ -118,12 +121,12 @@ def _maximise(f, x0: np.ndarray, iters: int = 80, memory: int = 8, tol: float =
         moved = abs(cval - val) / max(abs(val), 1.0)
         x, val, grad = cand, cval, cgrad
         if moved < tol:
-            break
-    return x, val
+            return x, val, True
+    return x, val, False
 
 
 def fit_vsn(values: DataFrame, trim: float = 0.9, rounds: int = 2, sample: str = "sample_id"):
-    """Fit the per-array offsets and factors; returns ``(sample, offset, factor)``.
+    """Fit the per-array offsets and factors; returns ``(sample, offset, factor, converged)``.
 
     ``values``: ``(sample, probeset_id, value)`` on the linear scale. Probe sets
     are packed once into one array per probe set (arrays in a fixed order).
@@ -141,7 +144,7 @@ def fit_vsn(values: DataFrame, trim: float = 0.9, rounds: int = 2, sample: str =
     params = np.r_[np.zeros(n), [-math.log(max(m.get(i, 1.0), 1e-9)) for i in range(n)]]
     use = packed
     for _ in range(rounds):
-        params, _ = _maximise(lambda p: _evaluate(use, p, n), params)
+        params, _, converged = _maximise(lambda p: _evaluate(use, p, n), params)
         a, b = params[:n], np.exp(params[n:])
 
         def rss(batches, a=a, b=b):
@@ -157,8 +160,8 @@ def fit_vsn(values: DataFrame, trim: float = 0.9, rounds: int = 2, sample: str =
         keep = per.filter(F.col("rss") <= cut).select("probeset_id")
         use = packed.join(keep, "probeset_id", "left_semi").checkpoint()
     return spark.createDataFrame(
-        [(arrays[i], float(params[i]), float(math.exp(params[n + i]))) for i in range(n)],
-        f"{sample} string, offset double, factor double")
+        [(arrays[i], float(params[i]), float(math.exp(params[n + i])), converged) for i in range(n)],
+        f"{sample} string, offset double, factor double, converged boolean")
 
 
 def apply_vsn(values: DataFrame, params: DataFrame, sample: str = "sample_id") -> DataFrame:

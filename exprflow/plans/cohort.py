@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from exprflow.operators import graph as G
 from exprflow.operators.diffexp import log2_ratio_of_means as ratio_of_means
 from exprflow.operators.diffexp import rank_sum_test
-from exprflow.operators.matrix import complete_features, count_gene_filters
+from exprflow.operators.matrix import complete_features, count_gene_filters, protein_coding_genes
 from exprflow.operators.multitest import bh_adjust
 from exprflow.operators.normalize import cpm as cpm_values
 from exprflow.operators.normalize import filter_by_expression as expression_filter
@@ -18,7 +18,7 @@ from exprflow.operators.normalize import tmm_factors as tmm
 from exprflow.operators.similarity import (block_pairs, correlation_kernel, pack_rows,
                                            pearson_from_sums, sample_index, sample_pair_sums)
 from exprflow.session import ensure_checkpoint_dir
-from exprflow.plans.common import COHORT_IN, COHORT_OUT, tumour_cohorts, tumour_matrix
+from exprflow.plans.common import COHORT_IN, COHORT_OUT, table, tumour_cohorts, tumour_matrix
 
 
 def cohort_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,19 +140,25 @@ def cohort_network_job(spark: SparkSession, folder: str, alpha: float = 0.05,
                        tau: float | None = None) -> DataFrame:
     """Whole tumour job: ranked genes, co-expression of the significant ones, network metrics.
 
-    Genes with BH-adjusted rank-sum p below ``alpha`` are correlated over the
-    primary tumour samples (counts per million, log2 of value + 1); the
-    threshold comes from the sweep unless ``tau`` is given. Returns one row
+    Protein-coding genes without nulls that pass the count and expression filters
+    are normalised (counts per million over TMM library sizes) and compared between
+    the cohorts. Those with BH-adjusted rank-sum p below ``alpha`` are correlated
+    over the primary tumour samples (log2 of value + 1); the threshold comes from the sweep unless ``tau`` is given. Returns one row
     per metric; where the sweep finds no threshold, those of the graph are null.
     """
     ensure_checkpoint_dir(spark)
-    ranked = (minimum_slice(spark, folder).filter(F.col("p_adj") < alpha).select("feature_id")
-              .checkpoint())
-    m = tumour_matrix(spark, folder)
-    libs = m.groupBy("sample_barcode").agg(F.sum("read_count").alias("_lib"))
-    values = (m.join(ranked, "feature_id", "left_semi").join(F.broadcast(libs), "sample_barcode")
-              .select("sample_barcode", "feature_id",
-                      F.log2(1e6 * F.col("read_count") / F.col("_lib") + 1).alias("value")))
+    m = tumour_matrix(spark, folder).checkpoint()
+    groups = tumour_cohorts(spark, folder, m)
+    coding = complete_features(m.join(protein_coding_genes(table(spark, folder, "gene_annotation")),
+                                      "feature_id", "left_semi"))
+    genes = count_gene_filters(coding).select("feature_id")
+    kept = expression_filter(coding.join(genes, "feature_id", "left_semi"), groups).checkpoint()
+    normal = cpm_values(kept, tmm(kept)).checkpoint()
+    tests = rank_sum_test(normal, groups, COHORT_IN, COHORT_OUT, value="cpm", group="cohort")
+    ranked = (bh_adjust(tests.withColumn("_all", F.lit(1)), "p_value", ["_all"])
+              .filter(F.col("p_adj") < alpha).select("feature_id").checkpoint())
+    values = normal.join(ranked, "feature_id", "left_semi").select(
+        "sample_barcode", "feature_id", F.log2(F.col("cpm") + 1).alias("value"))
     index = sample_index(values, "sample_barcode").cache()
     n_samples = index.count()
     packed = pack_rows(values, "feature_id", "sample_barcode", "value", index, max(n_samples, 1))

@@ -114,25 +114,37 @@ def test_negative_binomial_fit_recovers_group_means():
     alpha = 0.1
     Y = np.vstack([rng.negative_binomial(1 / alpha, 1 / (1 + alpha * np.repeat(mu_true, n_per)))
                    for _ in range(g)]).astype(float)
-    beta, _, _, _ = NB.irls(Y, np.zeros(2 * n_per), X, np.full(g, alpha))
+    beta, _, _, _, settled = NB.irls(Y, np.zeros(2 * n_per), X, np.full(g, alpha))
+    assert settled.all()
     means = np.column_stack([Y[:, :n_per].mean(1), Y[:, n_per:].mean(1)])
     # with a saturated two-group design the fitted means are the group means
     assert np.allclose(np.exp(beta[:, 0]), means[:, 0], rtol=1e-6)
     assert np.allclose(np.exp(beta[:, 0] + beta[:, 1]), means[:, 1], rtol=1e-6)
     grid = NB.dispersion_grid(2 * n_per)
-    _, mu, _, _ = NB.irls(Y, np.zeros(2 * n_per), X, np.full(g, 0.5))
+    _, mu, *_ = NB.irls(Y, np.zeros(2 * n_per), X, np.full(g, 0.5))
     est = np.exp(NB.curve_argmax(NB.cox_reid_curve(Y, mu, X, grid), grid))
     assert 0.03 < np.median(est) < 0.3
 
 
+def test_fit_of_a_group_without_counts_settles_and_leaves_other_genes_alone():
+    X = np.column_stack([np.ones(6), np.r_[np.zeros(3), np.ones(3)]])
+    Y = np.array([[5.0, 9, 7, 0, 0, 0], [4.0, 6, 5, 8, 12, 10]])
+    _, mu, _, _, settled = NB.irls(Y, np.zeros(6), X, np.full(2, 0.1))
+    alone = NB.irls(Y[1:], np.zeros(6), X, np.full(1, 0.1))[1]
+    assert settled.all()
+    assert np.allclose(mu[0], [7, 7, 7, 0, 0, 0], atol=1e-6)
+    assert np.array_equal(mu[1:], alone)
+    assert not NB.irls(Y, np.zeros(6), X, np.full(2, 0.1), iters=1)[4].any()
+
+
 def test_sam_statistic_matches_formula(spark):
     from exprflow.operators import sam as SAM
     rng = np.random.default_rng(3)
     arrays = [f"s{i:02d}" for i in range(8)]
-    pops = ["ref"] * 4 + ["oth"] * 4
+    pops = ["ref"] * 5 + ["oth"] * 3
     feats = [f"p{i:03d}" for i in range(60)]
     X = rng.normal(8, 1, (60, 8))
-    X[:5, 4:] += 3
+    X[:5, 5:] += 3
     vals = [(a, f, float(X[i, j])) for i, f in enumerate(feats) for j, a in enumerate(arrays)]
     values = spark.createDataFrame(vals, "sample_id string, probeset_id string, value double")
     groups = spark.createDataFrame(list(zip(arrays, pops)), "sample_id string, population string")
@@ -140,9 +152,9 @@ def test_sam_statistic_matches_formula(spark):
     obs, _ = SAM.sam_statistics(scores)
     got = {r.probeset_id: (r.r, r.s, r.d, r.s0) for r in obs.collect()}
     for i, f in enumerate(feats):
-        a, b = X[i, 4:], X[i, :4]
+        a, b = X[i, 5:], X[i, :5]
         r = a.mean() - b.mean()
-        s = math.sqrt(((a.var(ddof=1) * 3 + b.var(ddof=1) * 3) / 6) * (1 / 4 + 1 / 4))
+        s = math.sqrt(a.var(ddof=1) / 3 + b.var(ddof=1) / 5)
         gr, gs, gd, s0 = got[f]
         assert math.isclose(gr, r, rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(gs, s, rel_tol=1e-9)
