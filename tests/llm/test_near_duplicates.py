@@ -41,6 +41,27 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert all(r["kept"] == (r["doc_id"] == r["component_id"]) and r["n_shingles"] == len(shingles(texts[r["doc_id"]])) for r in got)
 
 
+def test_close_pairs_inside_a_large_family_of_looser_texts(spark):
+    rng = random.Random(6)
+    template, texts = [f"t{k}" for k in range(1000)], {}
+
+    def edited(words: list[str], places: int) -> list[str]:
+        words = list(words)
+        for at in rng.sample(range(5, 995), places):
+            words[at] = f"x{rng.randrange(10 ** 9)}"
+        return words
+
+    for k in range(200):
+        words = edited(template, 2)
+        texts[k] = " ".join(words)
+        if k % 5 == 0:
+            texts[1000 + k] = " ".join(edited(words, 1))
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    wanted = groups(texts, 98)
+    assert len(set(wanted.values())) == 200
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(rows, percent=98).collect()} == wanted
+
+
 def test_no_rows_and_rows_without_id(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).collect() == []
