@@ -24,6 +24,7 @@ from exprflow.sources.counts import (bind_full_outer, clean_gene_lines, densify_
                                      is_gene_line, manifest_query as select_manifest,
                                      matrix_lines, read_clean_lines, unlanded_samples,
                                      upsert_matrix_lines, write_count_matrix, write_landing)
+from exprflow.sources.wide_text import write_wide_text
 
 CELL_COLUMNS = ["sample_barcode", "feature_id", "read_count"]
 
@@ -175,18 +176,14 @@ def seeded_sample_draw(spark: SparkSession, folder: str, n: int = 100, seed: int
     return seeded_draw(m.select("sample_barcode"), n, seed)
 
 
-def wide_matrix_export(spark: SparkSession, folder: str, project: str = TUMOUR_PROJECT) -> DataFrame:
-    """One line per gene, one column per sample, written as tab-separated text.
+def wide_matrix_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The count matrix of every project as tab-separated text: one line per gene, one column per sample.
 
-    The sample list (the pivot values) is one project's samples; it is read
-    first so that the pivot is a single aggregation.
+    Each project has its own folder and header. Returns the written lines with their ``project_id``.
     """
-    m = count_matrix(spark, folder, [project])
-    samples = [r[0] for r in m.select("sample_barcode").distinct().orderBy("sample_barcode").collect()]
-    wide = m.groupBy("feature_id").pivot("sample_barcode", samples).agg(F.first("read_count"))
     out = shared_dir(spark, "wide-matrix")
-    wide.write.mode("overwrite").option("sep", "\t").option("header", True).csv(out)
-    return spark.read.option("sep", "\t").option("header", True).schema(wide.schema).csv(out)
+    write_wide_text(count_matrix(spark, folder), out, "feature_id", "sample_barcode", "read_count", by=["project_id"])
+    return spark.read.text(out).select("project_id", F.col("value").alias("line"))
 
 
 def result_table_export(spark: SparkSession, folder: str) -> DataFrame:

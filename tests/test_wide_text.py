@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from exprflow.plans.common import count_matrix
+from exprflow.plans.counts import wide_matrix_export
 from exprflow.sources.wide_text import read_wide_text, write_wide_text
 
 
@@ -39,3 +41,12 @@ def test_written_matrix_reads_back_whole(spark, tmp_path, by):
     back, rejected = read_wide_text(spark, str(tmp_path / "m"))
     assert rejected.isEmpty()
     assert sorted(back.collect(), key=str) == sorted(cells.select(*by, "gene", "sample", "value").collect(), key=str)
+
+
+def test_exported_matrix_has_the_samples_of_every_project(spark, small):
+    samples: dict[str, set[str]] = {}
+    for project, sample in count_matrix(spark, small).select("project_id", "sample_barcode").distinct().collect():
+        samples.setdefault(project, set()).add(sample)
+    lines = wide_matrix_export(spark, small).collect()
+    headers = {r["project_id"]: set(r["line"].split("\t")) for r in lines if not r["line"].startswith("GX")}
+    assert len(samples) > 1 and headers == samples
