@@ -2,9 +2,8 @@
 
 The tree starts from the path shapes of each host, with runs of digits already
 generalised. From the first segment to the last, a branch keeps its own name
-only if it holds a fair share of its siblings' pages and its labelled pages are
-bad at a rate that differs clearly from its siblings'; all other branches merge
-into a wildcard. A template whose smoothed share of bad pages is too high is
+only if it has a few labelled pages and these are bad at a rate that differs
+clearly from its siblings'; all other branches merge into a wildcard. A template whose smoothed share of bad pages is too high is
 blocked.
 
 All statistics are sums over ``(host, shape)`` rows, grouped before they are
@@ -20,8 +19,7 @@ from pyspark.sql import functions as F
 
 from exprflow.session import ensure_checkpoint_dir
 
-DEPTH = 3
-FAIR_SHARE = 0.02
+FEWEST_LABELLED = 10
 CLEAR_Z = 2.6
 PRIOR_PAGES = 10.0
 MOST_BAD = 0.5
@@ -48,38 +46,44 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str, str]])
     return name, verdict
 
 
-def _segments(path: Column) -> list[Column]:
-    """The first segments of a path, digits generalised; what lies deeper is one more, ``**``."""
-    parts = F.filter(F.split(F.regexp_replace(path, r"\d+", "*"), "/"), lambda s: s != "")
-    return [F.coalesce(F.get(parts, F.lit(k)), F.lit("")).alias(f"s{k}") for k in range(DEPTH)] + [
-        F.when(F.size(parts) > DEPTH, "**").otherwise("").alias("deeper")]
+def _shape(path: Column) -> Column:
+    """The segments of a path, digits generalised, with single slashes between them."""
+    return F.array_join(F.filter(F.split(F.regexp_replace(path, r"\d+", "*"), "/"), lambda s: s != ""), "/")
 
 
 def template_verdicts(pages: DataFrame) -> DataFrame:
     """Learn templates from ``pages(host, path, labelled, bad)``, the last two 0 or 1 a page.
 
-    Returns for each ``host`` and path shape (``s0`` .. ``deeper``) its
-    ``template``, ``bad_share`` (smoothed towards the host's, and that towards
-    all pages') and ``verdict``.
+    Returns for each ``host`` and path ``shape`` its ``template``, ``bad_share``
+    (smoothed towards the host's, and that towards all pages') and ``verdict``.
     """
-    sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "bad")]
-    names = [f"s{k}" for k in range(DEPTH)] + ["deeper"]
+    sums = [F.sum(c).alias(c) for c in ("labelled", "bad")]
     # Each level reads the one before several times, so each is written once.
     ensure_checkpoint_dir(pages.sparkSession)
-    shapes = (pages.select("host", *_segments(F.col("path")), F.lit(1).alias("pages"), "labelled", "bad")
-              .groupBy("host", *names).agg(*sums).withColumn("template", F.lit("")).checkpoint())
-    for k in range(DEPTH):
-        branches = shapes.groupBy("host", "template", f"s{k}").agg(*sums)
-        total = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "bad")])
+    growing = (pages.select("host", _shape(F.col("path")).alias("shape"), "labelled", "bad")
+               .groupBy("host", "shape").agg(*sums).withColumn("template", F.lit("")).checkpoint())
+    shapes, level = None, 0
+    while shapes is None or not growing.isEmpty():
+        parts = F.split("shape", "/")
+        named = growing.withColumn("name", F.coalesce(F.get(parts, F.lit(level)), F.lit("")))
+        branches = named.groupBy("host", "template", "name").agg(*sums)
+        total = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")])
         others = F.col("all_labelled") - F.col("labelled")
         rate = F.col("all_bad") / F.nullif("all_labelled", F.lit(0))
         apart = F.try_divide(F.abs(F.try_divide("bad", "labelled") - F.try_divide(F.col("all_bad") - F.col("bad"), others)),
                              F.sqrt(rate * (1 - rate) * (F.try_divide(F.lit(1.0), "labelled") + F.try_divide(F.lit(1.0), others))))
-        keeps = (F.col("pages") >= FAIR_SHARE * F.col("all_pages")) & (F.coalesce(apart, F.lit(0.0)) >= CLEAR_Z)
-        step = F.when(F.col(f"s{k}") == "", "").otherwise(F.concat(F.lit("/"), F.when(keeps, F.col(f"s{k}")).otherwise("*")))
-        shapes = (shapes.join(branches.join(total, ["host", "template"]).select("host", "template", f"s{k}", step.alias("step")), ["host", "template", f"s{k}"])
-                  .withColumn("template", F.concat("template", "step")).drop("step").checkpoint())
-    shapes = shapes.withColumn("template", F.concat("template", F.when(F.col("deeper") == "", "").otherwise("/**")))
+        keeps = (F.col("labelled") >= FEWEST_LABELLED) & (F.coalesce(apart, F.lit(0.0)) >= CLEAR_Z)
+        # Where too few pages are labelled, or all alike, no branch further down can keep its name.
+        alike = (F.col("all_labelled") < FEWEST_LABELLED) | (F.col("all_bad") == 0) | (F.col("all_bad") == F.col("all_labelled"))
+        steps = branches.join(total, ["host", "template"]).select("host", "template", "name", keeps.alias("keeps"), alike.alias("alike"))
+        step = (F.when(F.col("name") == "", "").when(F.col("alike"), F.repeat(F.lit("/*"), F.size(parts) - level))
+                .otherwise(F.concat(F.lit("/"), F.when(F.col("keeps"), F.col("name")).otherwise("*"))))
+        stepped = (named.join(steps, ["host", "template", "name"])
+                   .select("host", "shape", "labelled", "bad", F.concat("template", step).alias("template"),
+                           ((F.col("name") == "") | F.col("alike")).alias("ended")).checkpoint())
+        ended = stepped.where("ended").drop("ended")
+        shapes = shapes.unionByName(ended) if shapes else ended
+        growing, level = stepped.where("not ended").drop("ended"), level + 1
 
     templates = shapes.groupBy("host", "template").agg(*sums)
     hosts = templates.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("bad").alias("host_bad"))
@@ -88,7 +92,7 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     judged = (templates.join(hosts.select("host", host_share.alias("host_share")), "host")
               .withColumn("bad_share", (F.col("bad") + PRIOR_PAGES * F.col("host_share")) / (F.col("labelled") + PRIOR_PAGES))
               .select("host", "template", "bad_share", F.when(F.col("bad_share") > MOST_BAD, "block").otherwise("allow").alias("verdict")))
-    return shapes.select("host", *names, "template").join(judged, ["host", "template"])
+    return shapes.select("host", "shape", "template").join(judged, ["host", "template"])
 
 
 def judge(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -106,7 +110,6 @@ def judge(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str, s
     known = labels.where("page_id is not null and bad is not null").groupBy("page_id").agg(F.max("bad").cast("int").alias("bad"))
     learned = template_verdicts(urls.join(known, "page_id", "left").select(
         "host", "path", F.col("bad").isNotNull().cast("int").alias("labelled"), F.coalesce("bad", F.lit(0)).alias("bad")))
-    names = [f"s{k}" for k in range(DEPTH)] + ["deeper"]
-    return (urls.select("*", rule.alias("rule"), says.alias("says"), *_segments(F.col("path")))
-            .join(learned, ["host", *names], "left")
+    return (urls.select("*", rule.alias("rule"), says.alias("says"), _shape(F.col("path")).alias("shape"))
+            .join(learned, ["host", "shape"], "left")
             .select("page_id", "host", "path", "rule", "template", "bad_share", F.coalesce("says", "verdict").alias("verdict")))

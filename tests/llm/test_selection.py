@@ -31,6 +31,15 @@ def test_url_rules_and_templates(spark):
     assert all(got[k]["verdict"] == ("block" if k % 2 else "allow") for k in range(100, 200))
 
 
+def test_small_and_deep_sections_keep_their_verdicts(spark):
+    pages = [(k, f"http://big.org/s{'abcdefghij'[k % 10]}/{k}") for k in range(5000)]
+    pages += [(k, f"http://big.org/spam/{k}") for k in range(5000, 5040)]
+    pages += [(k, f"http://deep.org/a/b/c/d/{'junk' if k % 2 else 'good'}/{k}") for k in range(6000, 6100)]
+    labels = [(k, int(5000 <= k < 5040 or k >= 6000 and k % 2)) for k, _ in pages]
+    got = url_templates.judge(spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(labels, "page_id long, bad int"), [])
+    assert {r["page_id"]: r["verdict"] for r in got.collect()} == {k: "block" if bad else "allow" for k, bad in labels}
+
+
 def test_mix_meets_its_targets(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 30).cast("int")).alias("text"),
                                     F.when(F.col("id") % 7 > 0, F.when(F.col("id") % 7 > 3, "a").otherwise("b")).alias("source"), F.lit(9).alias("rank"))
