@@ -15,14 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exprflow.llm.text_arrays import LOWER, flat, slices
 
 GRAMS, LONGEST = 1 << 14, 3
 LANDMARKS = 96
-#: Most texts with a known language that are learned from: those with the smallest hashes of their ids.
+#: Texts that are learned from, in equal shares for all languages: those with the smallest hashes of their ids.
 LEARNED_ROWS = 4_000
 RIDGE = 1e-3
 ROWS_AT_ONCE = 128
@@ -91,9 +91,16 @@ def fit(docs: DataFrame) -> LanguageModel | None:
 
     Returns None where no row is left.
     """
-    chosen = (docs.select("doc_id").where((F.col("lang") != "") & F.col("text").rlike(r"\p{L}"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARNED_ROWS).distinct())
-    rows = (docs.select("doc_id", "text", "lang").where((F.col("lang") != "") & F.col("text").rlike(r"\p{L}")).join(F.broadcast(chosen), "doc_id")
+    usable = docs.select("doc_id", "text", "lang").where((F.col("lang") != "") & F.col("text").rlike(r"\p{L}") & F.col("doc_id").isNotNull())
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    each = max(1, LEARNED_ROWS // max(1, sizes.count()))
+    # Few rows more than needed pass the first cut, so that ranking them is cheap for any language.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    ranked = (usable.select("doc_id", "lang", draw.alias("draw")).join(F.broadcast(sizes), "lang")
+              .where(F.col("draw") * F.col("n") < F.lit(float((2 * each + 20) << 30)))
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))))
+    chosen = ranked.where(F.col("rank") <= each).select("doc_id", "lang").distinct()
+    rows = (usable.join(F.broadcast(chosen), ["doc_id", "lang"])
             .select("text", "lang").mapInArrow(_packed, "lang string, grams binary").collect())
     if not rows:
         return None

@@ -85,6 +85,15 @@ def test_quality_and_language_on_held_out_rows(labelled):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_a_rare_language_is_learned(spark):
+    # Two made-up languages: one of 60,000 texts and one of four.
+    docs = spark.range(60_004).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 60_000, "common").otherwise("rare").alias("lang"),
+                                      F.when(F.col("id") < 60_000, F.concat(F.lit("alpha beta "), F.col("id"))).otherwise("жук щит эхо").alias("text"))
+    model = language_id.fit(docs)
+    assert model.languages == ["common", "rare"]
+    assert {r["lang_pred"] for r in language_id.predict(docs.where("lang = 'rare'"), model).collect()} == {"rare"}
+
+
 def test_learned_rules_mark_bad_rows_only():
     rng = np.random.default_rng(1)
     values = {"a": rng.random(900), "b": rng.random(900)}
