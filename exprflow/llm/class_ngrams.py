@@ -228,10 +228,10 @@ def _score(model: dict) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
             uses = np.diff(np.append(new, len(rare))).astype(np.int32)
             low, high = found.first[:-1], found.first[1:]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row_id"), pa.array(high - low + 1), pa.array(n_known[high] - n_known[low] + (end_log > 0)),
+                [batch.column("row"), batch.column("row_id"), pa.array(high - low + 1), pa.array(n_known[high] - n_known[low] + (end_log > 0)),
                  pa.array(summed[high] - summed[low] + end_log), pa.array(steps[bounds[1:]] - steps[bounds[:-1]]),
                  pa.ListArray.from_arrays(offsets, pa.array(rare[new].view(np.int64))), pa.ListArray.from_arrays(offsets, pa.array(uses))],
-                names=["row_id", "n_tokens", "n_known", "log_counts", "class_part", "rare", "uses"])
+                names=["row", "row_id", "n_tokens", "n_known", "log_counts", "class_part", "rare", "uses"])
     return run
 
 
@@ -240,19 +240,19 @@ def score(docs: DataFrame, model: ClassModel, doc_id: str = "doc_id", text: str
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen
     in training), ``base_score`` (sum of log10((c + 1) / (N + V + 1)) over tokens)
-    and ``score``. Null texts count as empty: one end. Ids must not repeat; rows
-    with a null id are left out. Other input columns are not read.
+    and ``score``. Null texts count as empty: one end. Each row is
+    scored by itself, also if its id is null or repeats. Other input columns are not read.
     """
     parts = {k: getattr(model, k) for k in ("units", "class_of", "transition", "spread", "frequent", "frequent_counts")}
-    scored = (docs.select(F.col(doc_id).alias("row_id"), F.col(text).alias("text")).where("row_id is not null")
-              .mapInArrow(_score(parts), "row_id long, n_tokens long, n_known long, log_counts double, class_part double, "
+    scored = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("row_id"), F.col(text).alias("text"))
+              .mapInArrow(_score(parts), "row long, row_id long, n_tokens long, n_known long, log_counts double, class_part double, "
                           "rare array<long>, uses array<int>").checkpoint())
-    rare = (scored.select("row_id", F.explode(F.arrays_zip("rare", "uses")).alias("x"))
-            .select("row_id", F.col("x.rare").alias("word"), F.col("x.uses").alias("uses"))
-            .join(model.rare, "word").groupBy("row_id")
+    rare = (scored.select("row", F.explode(F.arrays_zip("rare", "uses")).alias("x"))
+            .select("row", F.col("x.rare").alias("word"), F.col("x.uses").alias("uses"))
+            .join(model.rare, "word").groupBy("row")
             .agg(F.sum("uses").alias("seen"), F.sum(F.col("uses") * F.log10(F.col("n") + 1)).alias("logs")))
     log_counts = F.col("log_counts") + F.coalesce("logs", F.lit(0.0))
-    return scored.drop("rare", "uses").join(rare, "row_id", "left").select(
+    return scored.drop("rare", "uses").join(rare, "row", "left").select(
         F.col("row_id").alias("doc_id"), "n_tokens", (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
         (log_counts - F.col("n_tokens") * F.lit(float(np.log10(model.tokens + model.distinct + 1)))).alias("base_score"),
         (log_counts + F.col("class_part")).alias("score"))

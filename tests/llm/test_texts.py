@@ -57,6 +57,15 @@ def test_class_model_counts_and_beats_word_frequencies(spark):
     assert sum(r["score"] for r in long) > sum(r["base_score"] for r in long)
 
 
+def test_rows_without_id_or_with_a_repeated_one_are_scored_alone(spark, monkeypatch):
+    monkeypatch.setattr(class_ngrams, "CARRIED", 3)
+    texts = ["a a a a b b c", "c d e", "c unseen", "d e"]
+    model = class_ngrams.fit(spark.createDataFrame([(t,) for t in texts[:2]], "text string"))
+    scores = lambda ids: sorted(tuple(r)[1:] for r in class_ngrams.score(
+        spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string"), model).collect())
+    assert np.allclose(scores([None, 7, 7, None]), scores([1, 2, 3, 4]))
+
+
 def test_counts_over_texts(spark):
     run = " ".join(f"w{k}" for k in range(9))
     texts = ODD + [f"{run} x {run}", "a " * 20, "same\nsame\n\nsame |#", run]
