@@ -142,7 +142,10 @@ class BytePairs:
         sizes = (end - start)[:n]
         ids, counts = self.merge(np.concatenate([data[runs(start[:n], sizes)], rest]), np.concatenate([sizes, np.diff(offsets)]))
         piece = np.concatenate([np.arange(n), n + np.repeat(np.arange(len(words)), [len(ws) for ws in words])]).astype(np.int64)
-        total = np.bincount(piece, counts, len(start)).astype(np.int64)
+        self.remember(hashes, ids, np.bincount(piece, counts, len(start)).astype(np.int64))
+
+    def remember(self, hashes: np.ndarray, ids: np.ndarray, total: np.ndarray) -> None:
+        """Keep the ids of new pieces, which lie end to end, ``total`` for each piece."""
         order = np.argsort(hashes)
         at = np.searchsorted(self.hashes, hashes[order])
         self.numbers = np.insert(self.numbers, at, len(self.sizes) + order)

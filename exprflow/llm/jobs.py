@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 from pathlib import Path
@@ -9,7 +10,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exprflow.llm import byte_pairs, class_ngrams, language_id, mixing, nearest, quality_classifier, quality_rules, url_templates
+from exprflow.llm import (byte_pairs, class_ngrams, language_id, mixing, nearest, passage_index, quality_classifier, quality_rules,
+                          token_alignment, url_templates, vector_codes)
 from exprflow.llm.near_duplicates import near_duplicates
 from exprflow.session import ensure_checkpoint_dir
 from exprflow.tables import read_table
@@ -107,3 +109,35 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen-part codes of every vector, their errors, also summed by label, and a digest of the codebooks."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.encode(vectors)
+    coded = coded.checkpoint()
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    hexes = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))
+    of_label = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return (coded.join(of_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", F.array_join(hexes, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in ten-word windows of benchmark items, and a digest of these items' ids."""
+    found = passage_index.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def token_correspondence(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How every document's byte-level BPE tokens and its word pieces correspond, and a digest of the groups they form.
+
+    ``tokenizers`` is the folder of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; by default TOKENIZER_DIR.
+    """
+    where = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    definition, model = (where / "byte_bpe_50k.json").read_text(), (where / "piece_bpe_32k.model").read_bytes()
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = token_alignment.aligned(docs, definition, model, token_alignment.count_pairs(docs, definition, model))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
