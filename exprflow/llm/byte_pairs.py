@@ -196,21 +196,26 @@ class BytePairs:
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
 
 
-def encode(docs: DataFrame, definition: str, text: str = "text", into: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, definition: str, text: str = "text", into: str = "ids", check: str | None = None) -> DataFrame:
     """Add the token ids of each whole text as an array; it replaces a column of that name.
 
     ``definition`` is the content of the tokenizer's JSON file. The strings of its
     special tokens in a text become those tokens. Null and empty texts have no ids.
+    With ``check``, a column of that name tells whether the ids decode to the text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs(definition)
         for batch in (part for whole in batches for part in slices(whole, text, SUMMED_BYTES)):
             ids, counts = pairs.encode(batch.column(text))
             offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(ids))], names=[*batch.schema.names, into])
-
-    docs = docs.drop(into)
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(into, T.ArrayType(T.IntegerType()))]))
+            columns = [pa.ListArray.from_arrays(offsets, pa.array(ids))]
+            if check:
+                columns.append(pa.array([(t or "") == d for t, d in zip(batch.column(text).to_pylist(), pairs.decode(ids, counts))], pa.bool_()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *(f.name for f in added)])
+
+    added = [T.StructField(into, T.ArrayType(T.IntegerType())), *([T.StructField(check, T.BooleanType())] if check else [])]
+    docs = docs.drop(*(f.name for f in added))
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))
 
 
 def decode(encoded: DataFrame, definition: str, ids: str = "ids", into: str = "decoded") -> DataFrame:

@@ -244,7 +244,7 @@ def encode(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding"
     first = in_order.first()
     size = len(first[0]) if first else 0
     start = [r[0] for r in in_order.where(F.size(vector) == size).limit(entries).collect()]
-    codebooks = _whole_numbers(np.array(start, np.float64).reshape(-1, parts, size // parts), scale).transpose(1, 0, 2)
+    codebooks = _whole_numbers(np.array(start, np.float64).reshape(len(start), parts, size // parts), scale).transpose(1, 0, 2)
 
     others = [f for f in kept.schema.fields if f.name != vector]
     lists = [T.StructField(f.name, T.ArrayType(f.dataType)) for f in others]
