@@ -6,12 +6,13 @@ columns. ``run`` writes every stage's result as Parquet before the next reads it
 so a lost executor costs no more than the stage at hand.
 
 All stages accept nulls in any column, empty texts, repeated rows, further
-columns and empty tables.
+columns of any name and empty tables. Only the last adds columns: ``ids``, ``n_tokens``
+and ``decodes``, which replace such columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exprflow.llm import byte_pairs, jobs, mixing, quality_classifier, quality_rules
@@ -22,43 +23,57 @@ from exprflow.tables import read_table
 LEAST_QUALITY = 0.3
 
 
+def _packed(docs: DataFrame, **used: Column) -> DataFrame:
+    """The text and the columns ``used``; all others lie in ``rest``, where no operator's columns can meet them."""
+    return docs.select("text", *(c.alias(name) for name, c in used.items()), F.struct(*(c for c in docs.columns if c != "text")).alias("rest"))
+
+
+def _unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*(F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in columns))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, learned from the labelled ones, scores below ``LEAST_QUALITY``."""
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    scored = quality_classifier.score(docs, quality_classifier.fit(docs, labels), into="_score")
-    return scored.where(F.col("_score") >= LEAST_QUALITY).select(*docs.columns)
+    scored = quality_classifier.score(_packed(docs), quality_classifier.fit(docs, labels), into="score")
+    return _unpacked(scored.where(F.col("score") >= LEAST_QUALITY), docs.columns)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the basic or the learned quality rules."""
     labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("bad"))
-    return jobs.quality_rule_checks(docs, quality_rules.fit(docs, labels)).where("kept").select(*docs.columns)
+    rules = quality_rules.fit(docs.select("doc_id", "text"), labels)
+    return _unpacked(jobs.quality_rule_checks(_packed(docs), rules).where("kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-identical texts.
+    """Keep one row of each group of near-identical texts: that with the smallest id, null last.
 
-    Rows that repeat both id and text are one document and leave one row.
+    Rows are compared by their texts alone, so repeated or missing ids don't matter.
     """
-    groups = near_duplicates(docs).checkpoint()
-    if not groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.dropDuplicates(["doc_id", "text"])
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    ensure_checkpoint_dir(spark)
+    rows = _packed(docs, doc_id=F.col("doc_id"), row=F.monotonically_increasing_id()).checkpoint()
+    groups = near_duplicates(rows, doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
+    first = (groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")))
+    return _unpacked(rows.join(first.select("first.row"), "row", "left_semi"), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as brings its source to its target weight; a copy is a row."""
+    """Take each document as often as brings its source to its target weight; a copy is a row.
+
+    Documents without an id are drawn by their text.
+    """
     ensure_checkpoint_dir(spark)
-    taken = mixing.copies(docs, mixing.mix_plan(mixing.sized(docs).checkpoint()))
-    return taken.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = _packed(docs, doc_id=F.coalesce("doc_id", F.xxhash64("text")), source=F.col("source"))
+    taken = mixing.copies(rows, mixing.mix_plan(mixing.sized(rows).checkpoint()))
+    return _unpacked(taken.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))), docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each text in place of the text, their number, and whether they decode to it exactly."""
-    definition = jobs.tokenizer_definition()
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, definition), definition)
-    return (decoded.withColumns({"n_tokens": F.size("ids"), "decodes": F.col("decoded") == F.coalesce("text", F.lit(""))})
-            .drop("text", "decoded"))
+    encoded = byte_pairs.encode(docs, jobs.tokenizer_definition(), check="decodes")
+    return encoded.withColumn("n_tokens", F.size("ids")).drop("text")
 
 
 STAGES = [
