@@ -45,7 +45,7 @@ def test_one_of_each_group_stays(spark, folder):
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.keep_good_quality, corpus_pipeline.keep_by_rules])
 def test_filters_drop_bad_texts_and_keep_columns(spark, folder, stage):
-    good, bad = [(i, prose(i), "a") for i in range(900, 930)], [(i, junk(i), None) for i in range(30)] + [(None, junk(0), "a")]
+    good, bad = [(i, prose(i), "a") for i in range(1, 141, 2)], [(i, junk(i), None) for i in range(0, 140, 2)] + [(None, junk(0), "a")]
     docs = table(spark, good + bad)
     kept = stage(spark, docs, folder)
     assert kept.columns == docs.columns
