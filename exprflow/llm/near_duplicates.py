@@ -37,7 +37,7 @@ IDS_SENT = 500_000
 #: Shingles are ordered by how often their place, one of so many, is used.
 PLACES_BITS = 18
 #: Centres of a group of texts with a common rare shingle in the first round, and how many times more in each later one.
-CENTRES = 32
+CENTRES, MORE_CENTRES = 4, 8
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
@@ -179,7 +179,7 @@ def _link_the_rest(texts: DataFrame, components: DataFrame, percent: int) -> Dat
         if not found.isEmpty():
             components = smallest_reachable(found.unionByName(components.select(F.col("id").alias("a"), F.col("component_id").alias("b"))))
         groups = _apart(drawn.where("not centre").drop("centre"), components).checkpoint()
-        centres *= CENTRES
+        centres *= MORE_CENTRES
     return components
 
 
