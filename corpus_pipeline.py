@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exprflow.llm import byte_pairs, jobs, mixing, quality_classifier, quality_rules
-from exprflow.llm.near_duplicates import near_duplicates
+from exprflow.llm.near_duplicates import IDS_SENT, near_duplicates
 from exprflow.session import ensure_checkpoint_dir, shared_dir
 from exprflow.tables import read_table
 
@@ -49,14 +49,15 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near-identical texts: that with the smallest id, null last.
 
-    Rows are compared by their texts alone, so repeated or missing ids don't matter.
+    Rows are compared by their texts alone: where ids are missing or repeated, rows are numbered first.
     """
     ensure_checkpoint_dir(spark)
-    rows = _packed(docs, doc_id=F.col("doc_id"), row=F.monotonically_increasing_id()).checkpoint()
-    groups = near_duplicates(rows, doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
-    first = (groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")))
-    return _unpacked(rows.join(first.select("first.row"), "row", "left_semi"), docs.columns)
+    rows = _packed(docs, row=F.col("doc_id"))
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        in_order = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        rows = _packed(in_order, row=F.monotonically_increasing_id()).checkpoint()
+    gone = near_duplicates(rows, doc_id="row").where("not kept").select(F.col("doc_id").alias("row")).checkpoint()
+    return _unpacked(rows.join(F.broadcast(gone) if gone.count() <= IDS_SENT else gone, "row", "left_anti"), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
