@@ -259,3 +259,31 @@ def block_pairs(packed: DataFrame, feature: str, kernel: tuple[Callable, list],
         return frame
 
     return routed.groupBy("bi", "bj").applyInPandas(run, schema)
+
+
+def point_density(points: DataFrame, width_x: float, width_y: float, block_size: int = 2048) -> DataFrame:
+    """Normal kernel density at each of ``points(x, y, n)``, distinct places that hold ``n`` points each; adds ``density``.
+
+    Points are dealt to blocks, and each pair of blocks is one group that adds up
+    what the second block's points give to the first one's. Every point counts,
+    near or far.
+    """
+    dealt = points.withColumn("own", F.pmod(F.xxhash64("x", "y"), F.lit(max(1, math.ceil(points.count() / block_size)))).cast("int")).checkpoint()
+    total, blocks = dealt.agg(F.sum("n"), F.max("own")).first()
+    if not total:
+        return points.withColumn("density", F.lit(None).cast("double"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks))).alias("other")
+    given = dealt.select("x", "y", "n", F.col("own").alias("giver"), every).select("x", "y", "n", F.col("other").alias("own"), F.col("giver").alias("other"))
+    asked = dealt.select("x", "y", "own", every)
+
+    def add(asking: pd.DataFrame, giving: pd.DataFrame) -> pd.DataFrame:
+        sums = np.zeros(len(asking))
+        for begin in range(0, len(giving), 256):
+            part = giving.iloc[begin: begin + 256]
+            apart = (((asking["x"].to_numpy()[:, None] - part["x"].to_numpy()) / width_x) ** 2
+                     + ((asking["y"].to_numpy()[:, None] - part["y"].to_numpy()) / width_y) ** 2)
+            sums += np.exp(-apart / 2) @ part["n"].to_numpy(dtype=float)
+        return pd.DataFrame({"x": asking["x"], "y": asking["y"], "sums": sums})
+
+    parts = asked.groupBy("own", "other").cogroup(given.groupBy("own", "other")).applyInPandas(add, "x double, y double, sums double")
+    return parts.groupBy("x", "y").agg((F.sum("sums") / (2 * math.pi * width_x * width_y * total)).alias("density"))

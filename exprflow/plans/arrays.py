@@ -22,10 +22,10 @@ from exprflow.operators.normalize import (approx_quantiles, auto_log2 as log_if_
                                           quantile_table)
 from exprflow.operators.ordering import global_rank, running_over
 from exprflow.operators.similarity import (block_pairs, euclid_from_sums, euclid_kernel,
-                                           pack_rows, pearson_from_sums, sample_index,
+                                           pack_rows, pearson_from_sums, point_density, sample_index,
                                            sample_pair_sums)
 from exprflow.plans.common import array_groups, populations, series, table
-from exprflow.session import shared_dir
+from exprflow.session import ensure_checkpoint_dir, shared_dir
 from exprflow.sources.annotation import first_match_lookup as lookup_first
 from exprflow.sources.arrays import array_metadata
 from exprflow.sources.arrays import array_relabel as relabel
@@ -158,6 +158,23 @@ def density_grid(spark: SparkSession, folder: str, cells: int = 64) -> DataFrame
             .groupBy("ix", "iy").agg(F.count(F.lit(1)).alias("n")))
 
 
+def mean_sd_density(spark: SparkSession, folder: str, widths: int = 25) -> DataFrame:
+    """How crowded each probe set's surroundings are in the cloud of log mean and log SD of linear values.
+
+    The kernel's widths are the ranges between the 5 % and 95 % quantiles over ``widths``;
+    without any range the density is null.
+    """
+    ensure_checkpoint_dir(spark)
+    stats = series(spark, folder).groupBy("probeset_id").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
+    cloud = stats.where("mean > 0 and sd > 0").select("probeset_id", F.ln("mean").alias("x"), F.ln("sd").alias("y")).checkpoint()
+    range_of = lambda c: (F.percentile(c, F.lit(0.95)) - F.percentile(c, F.lit(0.05))) / widths
+    width_x, width_y = cloud.agg(range_of("x"), range_of("y")).first()
+    if not (width_x and width_y):
+        return cloud.withColumn("density", F.lit(None).cast("double"))
+    density = point_density(cloud.groupBy("x", "y").agg(F.count("*").alias("n")), width_x, width_y)
+    return cloud.join(density, ["x", "y"]).select("probeset_id", "x", "y", "density")
+
+
 def row_zscore(spark: SparkSession, folder: str) -> DataFrame:
     s = series(spark, folder).filter(F.col("value").isNotNull())
     st = s.groupBy("probeset_id").agg(F.avg("value").alias("_m"), F.stddev_samp("value").alias("_sd"))

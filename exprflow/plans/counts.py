@@ -181,7 +181,7 @@ def wide_matrix_export(spark: SparkSession, folder: str) -> DataFrame:
 
     Each project has its own folder and header. Returns the written lines with their ``project_id``.
     """
-    out = shared_dir(spark, "wide-matrix")
+    out = f"{shared_dir(spark, 'wide-matrix')}/table"
     write_wide_text(count_matrix(spark, folder), out, "feature_id", "sample_barcode", "read_count", by=["project_id"])
     return spark.read.text(out).select("project_id", F.col("value").alias("line"))
 

@@ -13,6 +13,7 @@ from exprflow.operators.similarity import (block_pairs, correlation_kernel,
                                            mutual_information_kernel, pack_rows, sample_index)
 from exprflow.plans.arrays import AUTO_LOG2_SQL, SERIES_SQL, first_match_lookup, log_values
 from exprflow.plans.common import series
+from exprflow.plans.results import export_path
 from exprflow.session import shared_dir
 from exprflow.sources.wide_text import write_wide_text
 
@@ -152,8 +153,9 @@ def gene_pair_lookup(spark: SparkSession, folder: str, pairs: DataFrame | None =
 
 
 def similarity_matrix_export(spark: SparkSession, folder: str,
-                             scores: Callable[[SparkSession, str], DataFrame] | None = None) -> DataFrame:
-    """The full square matrix of probe-set similarities, also written as wide text.
+                             scores: Callable[[SparkSession, str], DataFrame] | None = None,
+                             path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """The full square matrix of probe-set similarities, also written to ``path`` as wide text.
 
     ``scores`` makes the pairs ``(a, b, score)``; by default their absolute
     correlation. A probe set is fully similar to itself, unless it has fewer
@@ -167,7 +169,7 @@ def similarity_matrix_export(spark: SparkSession, folder: str,
     cells = (pairs.toDF("row_id", "col_id", "score").unionByName(pairs.toDF("col_id", "row_id", "score"))
              .unionByName(own.select(F.col("probeset_id").alias("row_id"), F.col("probeset_id").alias("col_id"), "score"))
              .select("row_id", "col_id", F.when(~F.isnan("score"), F.col("score")).alias("score")))
-    write_wide_text(cells, shared_dir(spark, "similarity-matrix"), "row_id", "col_id", "score")
+    write_wide_text(cells, export_path(spark, path, "similarity-matrix"), "row_id", "col_id", "score", mode=mode)
     return cells
 
 

@@ -43,6 +43,20 @@ def test_written_matrix_reads_back_whole(spark, tmp_path, by):
     assert sorted(back.collect(), key=str) == sorted(cells.select(*by, "gene", "sample", "value").collect(), key=str)
 
 
+def test_matrix_in_many_part_files_reads_back_whole(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cells = spark.createDataFrame([("x", f"g{g:04}", f"s{s}", g - s / 4) for g in range(1000) for s in range(3)], "part string, gene string, sample string, value double")
+        write_wide_text(cells, str(tmp_path / "m"), "gene", "sample", "value", by=["part"])
+        write_wide_text(cells.where("gene < 'g0500'"), str(tmp_path / "m"), "gene", "sample", "value", by=["part"], mode="overwrite")
+        assert len(list((tmp_path / "m" / "part=x").glob("part-*"))) > 4
+        back, rejected = read_wide_text(spark, str(tmp_path / "m"))
+        assert rejected.isEmpty() and {r["column"] for r in back.select("column").distinct().collect()} == {"s0", "s1", "s2"}
+        assert sorted(map(tuple, back.select("row", "column", "value").collect())) == sorted(tuple(r)[1:] for r in cells.where("gene < 'g0500'").collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_exported_matrix_has_the_samples_of_every_project(spark, small):
     samples: dict[str, set[str]] = {}
     for project, sample in count_matrix(spark, small).select("project_id", "sample_barcode").distinct().collect():
