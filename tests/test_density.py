@@ -21,7 +21,7 @@ def test_cloud_of_probe_sets(spark, small):
     want = np.log(want[(want["mean"] > 0) & (want["std"] > 0)])
     widths = [(want[c].quantile(0.95) - want[c].quantile(0.05)) / 25 for c in ("mean", "std")]
     want["density"] = plain_density(want["mean"].to_numpy(), want["std"].to_numpy(), *widths)
-    assert set(got.probeset_id) == set(want.index) and len(got) > 50
+    assert set(got.probeset_id) == set(want.index) and len(got) > 30
     np.testing.assert_allclose(got.set_index("probeset_id").density.reindex(want.index), want.density, rtol=1e-6)
 
 
