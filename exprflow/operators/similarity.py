@@ -274,9 +274,10 @@ def point_density(points: DataFrame, width_x: float, width_y: float, block_size:
         return points.withColumn("density", F.lit(None).cast("double"))
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks))).alias("other")
     given = dealt.select("x", "y", "n", F.col("own").alias("giver"), every).select("x", "y", "n", F.col("other").alias("own"), F.col("giver").alias("other"))
-    asked = dealt.select("x", "y", "own", every)
+    asked = dealt.select("x", "y", F.lit(0).cast(dealt.schema["n"].dataType).alias("n"), "own", every)
 
-    def add(asking: pd.DataFrame, giving: pd.DataFrame) -> pd.DataFrame:
+    def add(both: pd.DataFrame) -> pd.DataFrame:
+        asking, giving = both[both["n"] == 0], both[both["n"] > 0]
         sums = np.zeros(len(asking))
         for begin in range(0, len(giving), 256):
             part = giving.iloc[begin: begin + 256]
@@ -285,5 +286,5 @@ def point_density(points: DataFrame, width_x: float, width_y: float, block_size:
             sums += np.exp(-apart / 2) @ part["n"].to_numpy(dtype=float)
         return pd.DataFrame({"x": asking["x"], "y": asking["y"], "sums": sums})
 
-    parts = asked.groupBy("own", "other").cogroup(given.groupBy("own", "other")).applyInPandas(add, "x double, y double, sums double")
+    parts = asked.unionByName(given).groupBy("own", "other").applyInPandas(add, "x double, y double, sums double")
     return parts.groupBy("x", "y").agg((F.sum("sums") / (2 * math.pi * width_x * width_y * total)).alias("density"))
