@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from exprflow.operators.ordering import global_rank, running_over
 from exprflow.session import ensure_checkpoint_dir
@@ -56,9 +57,8 @@ def triangle_counts(edges: DataFrame, dense_share: float = DENSE_SHARE) -> DataF
     Two exact plans, chosen by the graph's density (two small aggregates):
     a sparse graph uses the degree-ordered wedge join below; a dense graph
     (co-expression graphs at low thresholds are nearly complete, where wedges
-    number ``n^3``) multiplies tiles of the adjacency matrix in BLAS
-    (:func:`sweep_triangles` with one level), whose shuffle is bounded by the
-    ``n^2`` adjacency entries.
+    number ``n^3``) multiplies blocks of the adjacency matrix
+    (:func:`sweep_triangles` with one level).
     """
     deg = degrees(edges)
     shape = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("degree").alias("d2")).first()
@@ -68,16 +68,14 @@ def triangle_counts(edges: DataFrame, dense_share: float = DENSE_SHARE) -> DataF
     return _wedge_triangles(edges, deg)
 
 
-def _tiled_triangles(edges: DataFrame, deg: DataFrame, tile: int = 512) -> DataFrame:
+def _tiled_triangles(edges: DataFrame, deg: DataFrame) -> DataFrame:
     index = (global_rank(deg.select("vertex"), [F.col("vertex").asc()], name="vidx")
              .withColumn("vidx", F.col("vidx") - 1)).cache()
     n = index.count()
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    levels = (both.join(index.select(F.col("vertex").alias("src"), F.col("vidx").alias("ia")), "src")
+    levels = (edges.join(index.select(F.col("vertex").alias("src"), F.col("vidx").alias("ia")), "src")
               .join(index.select(F.col("vertex").alias("dst"), F.col("vidx").alias("ib")), "dst")
               .select("ia", "ib", F.lit(1).alias("lvl")))
-    tri = sweep_triangles(levels, n, tile, grid=2)
+    tri = sweep_triangles(levels, n, grid=2)
     return (index.join(tri, "vidx", "left").join(deg, "vertex")
             .select("vertex", "degree",
                     F.coalesce(F.round(F.element_at("tri", 1)), F.lit(0.0)).cast("bigint")
@@ -383,64 +381,106 @@ def _tile_bytes(tile: int):
     return build
 
 
-def sweep_triangles(levels: DataFrame, n_vertices: int, tile: int = 512,
-                    grid: int = GRID) -> DataFrame:
-    """Triangles through every vertex at every threshold, from tiled level matrices.
+def _block_side(n_vertices: int) -> int:
+    """Side of the matrix blocks: an eighth of the matrix, from 64 to 2,048 vertices."""
+    return min(2048, max(64, math.ceil(n_vertices / 8)))
 
-    ``levels``: ``(ia, ib, lvl)`` for both directions of each pair with
-    ``lvl >= 1`` (``ia``, ``ib`` dense vertex indices). Each tile of the level
-    matrix is built once (one group per tile) and travels as the bytes of an
-    int8 matrix. For row tile ``I`` and column tiles ``K <= J`` the kernel adds
-    ``rowsum((A[I,K] A[K,J]) * A[I,J])`` per threshold (``A = [level >= i]``),
-    weighting ``K = J`` by one half. Tiles are joined, never broadcast, so any
-    vertex count works; the work is the inherent ``n^3`` of dense triangle
-    counting, done in BLAS. Returns ``(vidx, tri)`` with ``tri`` an array of
-    ``grid - 1`` counts.
-    """
-    ntiles = max(1, math.ceil(n_vertices / tile))
-    cells = levels.select((F.col("ia") / tile).cast("int").alias("I"),
-                          (F.col("ib") / tile).cast("int").alias("J"),
-                          (F.col("ia") % tile).cast("int").alias("r"),
-                          (F.col("ib") % tile).cast("int").alias("c"), "lvl")
-    tiles = cells.groupBy("I", "J").applyInPandas(_tile_bytes(tile), "I int, J int, cells binary")
-    ik = tiles.select(F.col("I"), F.col("J").alias("K"), F.col("cells").alias("c_ik"))
-    kj = tiles.select(F.col("I").alias("K"), F.col("J"), F.col("cells").alias("c_kj"))
-    ij = tiles.select("I", "J", F.col("cells").alias("c_ij"))
-    triples = (ik.join(kj, "K").filter(F.col("K") <= F.col("J"))
-               .join(ij, ["I", "J"]))
-    nlev = grid - 1
-    schema = T.StructType([T.StructField("I", T.IntegerType()), T.StructField("r", T.IntegerType()),
-                           T.StructField("tri", T.ArrayType(T.DoubleType()))])
 
-    def matrix(b):
-        return np.frombuffer(b, dtype=np.int8).reshape(tile, tile)
+def _strips(blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Each block of the upper triangle, sent to the output blocks ``(I, J)`` that multiply with it.
 
-    def kernel(batches):
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                a_ik, a_kj, a_ij = matrix(row.c_ik), matrix(row.c_kj), matrix(row.c_ij)
-                top = int(min(a_ik.max(), a_kj.max(), a_ij.max()))
-                acc = np.zeros((tile, nlev))
-                weight = 0.5 if row.K == row.J else 1.0
-                for i in range(1, top + 1):
-                    p = (a_ik >= i).astype(np.float32) @ (a_kj >= i).astype(np.float32)
-                    acc[:, i - 1] = weight * (p.astype(np.float64) * (a_ij >= i)).sum(axis=1)
-                rows = np.flatnonzero(acc.any(axis=1))
-                if len(rows):
-                    yield pd.DataFrame({"I": np.full(len(rows), row.I, dtype=np.int32),
-                                        "r": rows.astype(np.int32),
-                                        "tri": [acc[r] for r in rows]})
-
-    partial = triples.select("I", "J", "K", "c_ik", "c_kj", "c_ij") \
-        .repartition(max(1, ntiles * ntiles)).mapInPandas(kernel, schema)
-    zero = F.array_repeat(F.lit(0.0), nlev)
-    summed = partial.groupBy("I", "r").agg(
-        F.aggregate(F.collect_list("tri"), zero,
-                    lambda acc, x: F.zip_with(acc, x, lambda p, q: p + q)).alias("tri"))
-    return summed.select((F.col("I") * tile + F.col("r")).cast("long").alias("vidx"), "tri")
-
-
-def threshold_sweep(pairs: DataFrame, grid: int = GRID, tile: int = 512) -> DataFrame:
+    ``K`` is the block's place along the strip and ``part`` its role: the output
+    block itself, the left factor ``(I, K)``, or the right factor ``(K, J)``,
+    which is stored as ``(J, K)`` beyond the diagonal.
+    """
+    every = F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    row, col = F.col("I"), F.col("J")
+
+    def target(i: Column, j: Column, k: Column, part: str) -> Column:
+        return F.struct(i.cast("int").alias("I"), j.cast("int").alias("J"), k.cast("int").alias("K"), F.lit(part).alias("part"))
+
+    targets = F.concat(
+        F.array(target(row, col, F.lit(-1), "output")),
+        F.transform(F.filter(every, lambda j: (j > row) & (j != col)), lambda j: target(row, j, col, "left")),
+        F.transform(F.filter(every, lambda i: i < row), lambda i: target(i, col, row, "right")),
+        F.transform(F.filter(every, lambda i: (i < row) & (row < col)), lambda i: target(i, row, col, "turned")))
+    return blocks.select(F.explode(targets).alias("t"), "cells").select("t.*", "cells")
+
+
+def _credit_triangles(left: np.ndarray, right: np.ndarray, output: np.ndarray, of_rows: float, of_cols: float,
+                      rows: np.ndarray, cols: np.ndarray) -> None:
+    """Add the triangles that ``left @ right`` closes over ``output``, per level, to ``rows`` and ``cols``."""
+    top = int(min(left.max(), right.max(), output.max()))
+    for level in range(1, top + 1):
+        closed = output >= level
+        paths = (left >= level).astype(np.float32) @ (right >= level).astype(np.float32)
+        paths *= closed
+        if of_rows:
+            rows[:, level - 1] += of_rows * paths.sum(axis=1)
+        if of_cols:
+            cols[:, level - 1] += of_cols * paths.sum(axis=0)
+
+
+def sweep_triangles(levels: DataFrame, n_vertices: int, side: int | None = None, grid: int = GRID) -> DataFrame:
+    """Triangles through every vertex at every threshold: ``(vidx, tri)``, ``tri`` with ``grid - 1`` counts.
+
+    ``levels`` holds ``(ia, ib, lvl)`` once for each pair, in either order, with
+    ``lvl >= 1`` and vertices numbered from 0. The level matrix is symmetric, so
+    only blocks on and above its diagonal are built, as bytes of int8 matrices.
+    Each output block ``(I, J)`` is one group: it stays in place while the blocks
+    of strip ``I`` and strip ``J`` stream past in the order of ``K``, and one product
+    for each ``K >= I`` counts the paths over ``K`` that the output block closes.
+    Triangles over three different blocks need two products, one of which credits
+    two corners. A task holds the output block, a pair of factors and one batch
+    of the strips; blocks sent grow with ``n^3 / side``, arithmetic with ``n^3``.
+    """
+    side = side or _block_side(n_vertices)
+    n_blocks = max(1, math.ceil(n_vertices / side))
+    a, b = F.least("ia", "ib"), F.greatest("ia", "ib")
+    cells = levels.select((a / side).cast("int").alias("I"), (b / side).cast("int").alias("J"),
+                          (a % side).cast("int").alias("r"), (b % side).cast("int").alias("c"), "lvl")
+    blocks = cells.groupBy("I", "J").applyInPandas(_tile_bytes(side), "I int, J int, cells binary")
+
+    def multiply(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        i, j = int(key[0]), int(key[1])
+        output, waiting = None, {}
+        rows, cols = np.zeros((side, grid - 1)), np.zeros((side, grid - 1))
+        for batch in batches:
+            for k, part, cells in zip(batch["K"], batch["part"], batch["cells"]):
+                block = np.frombuffer(cells, dtype=np.int8).reshape(side, side)
+                if part == "output":
+                    output = np.maximum(block, block.T) if i == j else block
+                    if i == j:
+                        _credit_triangles(output, output, output, 0.5, 0, rows, cols)
+                    continue
+                if k in (i, j):
+                    block = np.maximum(block, block.T)
+                waiting.setdefault(k, {})["left" if part == "left" else "right"] = block.T if part == "turned" else block
+            if output is None:
+                continue
+            for k in list(waiting):
+                factors = waiting[k]
+                if k == i:      # two corners in strip I
+                    _credit_triangles(factors["left"], output, output, 1, 0.5, rows, cols)
+                elif k == j:    # two corners in strip J
+                    _credit_triangles(output, factors["right"], output, 0.5, 1, rows, cols)
+                elif len(factors) == 2:
+                    _credit_triangles(factors["left"], factors["right"], output, 1 if k < j else 0, 1, rows, cols)
+                else:
+                    continue
+                del waiting[k]
+        for strip, counts in ((i, rows), (j, cols)):
+            found = np.flatnonzero(counts.any(axis=1))
+            yield pd.DataFrame({"vidx": strip * side + found, "tri": pd.Series(list(counts[found]), dtype=object)})
+
+    partial = (_strips(blocks, n_blocks).repartition(n_blocks * (n_blocks + 1) // 2, "I", "J")
+               .sortWithinPartitions("I", "J", "K").groupBy("I", "J").applyInPandas(multiply, "vidx bigint, tri array<double>"))
+    return partial.groupBy("vidx").agg(F.aggregate(
+        F.collect_list("tri"), F.array_repeat(F.lit(0.0), grid - 1),
+        lambda total, more: F.zip_with(total, more, lambda p, q: p + q)).alias("tri"))
+
+
+def threshold_sweep(pairs: DataFrame, grid: int = GRID, side: int | None = None) -> DataFrame:
     """Per threshold ``i/grid``: vertices, edges, expected and observed mean clustering.
 
     One pass serves all thresholds: every pair is tagged with the highest
@@ -465,12 +505,10 @@ def threshold_sweep(pairs: DataFrame, grid: int = GRID, tile: int = 512) -> Data
             F.sequence(F.lit(1), F.lit(nlev)),
             lambda i: F.aggregate(F.filter("e", lambda x: x["lvl"] >= i), F.lit(0).cast("long"),
                                   lambda acc, x: acc + x["c"])).alias("deg"))
-    both = (tagged.select("a", "b", "lvl")
-            .unionByName(tagged.select(F.col("b").alias("a"), F.col("a").alias("b"), "lvl")))
     ia = index.select(F.col("vertex").alias("a"), F.col("vidx").alias("ia"))
     ib = index.select(F.col("vertex").alias("b"), F.col("vidx").alias("ib"))
-    levels = both.join(ia, "a").join(ib, "b").select("ia", "ib", "lvl")
-    tri = sweep_triangles(levels, n, tile, grid) if n else None
+    levels = tagged.join(ia, "a").join(ib, "b").select("ia", "ib", "lvl")
+    tri = sweep_triangles(levels, n, side, grid) if n else None
     per_vertex = deg_arr.join(index, "vertex")
     if tri is not None:
         per_vertex = per_vertex.join(tri, "vidx", "left")

@@ -230,7 +230,8 @@ def test_graph_metrics_against_brute_force(spark, dense_share):
         assert math.isclose(dist[k].p_ge, sum(1 for v in deg.values() if v >= k) / n)
 
 
-def test_threshold_sweep_against_rebuilding_each_graph(spark):
+@pytest.mark.parametrize("side", [None, 7])   # one block, and four by four of them
+def test_threshold_sweep_against_rebuilding_each_graph(spark, side):
     rng = np.random.default_rng(5)
     names = [f"g{i:02d}" for i in range(25)]
     # made-up pair scores, with some repeated values and a few nulls
@@ -240,7 +241,7 @@ def test_threshold_sweep_against_rebuilding_each_graph(spark):
             v = float(np.round(rng.uniform(0, 1), 2)) if rng.uniform() > 0.05 else None
             pairs.append((a, b, v))
     df = spark.createDataFrame(pairs, "a string, b string, score double")
-    got = {r.tau_index: r for r in G.threshold_sweep(df).collect()}
+    got = {r.tau_index: r for r in G.threshold_sweep(df, side=side).collect()}
     assert sorted(got) == list(range(1, 100))
     for i in range(1, 100):
         edges = [(a, b) for a, b, v in pairs if v is not None and v >= i / 100]
