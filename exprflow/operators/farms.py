@@ -1,16 +1,20 @@
-"""Probe-set summarisation by one-factor analysis (Hochreiter, Clevert and Obermayer 2006).
+"""Probe-set summarisation by one-factor analysis with a Laplace prior.
 
 Within a probe set, the centred log2 probe values of array ``k`` follow
-``x_k = lambda z_k + e_k`` with one hidden expression ``z_k ~ N(0, 1)``,
-loadings ``lambda`` (one per probe) and independent probe noise ``e ~ N(0,
-Psi)``. The loadings carry a shrinkage prior towards 0 (``weight``), so
-probe sets whose probes do not move together end with small loadings. EM
-gives ``lambda``, ``Psi`` and the posterior of ``z``:
+``x_k = lambda z_k + e_k`` with one hidden expression ``z_k``, loadings
+``lambda`` (one per probe) and independent probe noise ``e ~ N(0, Psi)``
+(Hochreiter, Clevert and Obermayer 2006). The hidden expression has a Laplace
+prior: most arrays stay near the common level and a few differ much. Its
+posterior has no closed form, so each array gets a scale ``xi_k`` of its own, for
+which the normal density of precision ``sqrt(2) / xi_k`` touches the prior from
+below (Girolami 2001). The loadings have a normal prior around 0, so probe sets
+whose probes don't move together end with loadings near 0.
 
-* the summarised value of an array is the probe sets's mean level plus the
-  mean loading times ``E[z_k]``, on the log2 scale of the input;
-* ``Var[z | x] = 1 / (1 + lambda' Psi^-1 lambda)`` is the same for every
-  array; a probe set is informative when it is below ``threshold``.
+* The summarised value of an array is the probe set's mean level plus the
+  mean loading times ``E[z_k]``, on the log2 scale of the input.
+* ``var_z`` of an array is the posterior variance of ``z_k`` as a share of what it
+  is without any data: 1 means that the probes tell nothing. A probe set is
+  informative when its mean over the arrays is below ``threshold``.
 
 Each probe set is one ``applyInPandas`` group of its probes times the arrays;
 the group size is set by the chip layout, not by the data volume.
@@ -24,42 +28,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_NOISE = 1e-4
+MIN_SPREAD = 1e-9     # probe values closer than this are equal
+UNINFORMED = 0.5      # posterior variance of the hidden expression without data
 
 
-def fit_factor(X: np.ndarray, weight: float = 0.5, tol: float = 1e-8):
-    """EM for one probe set, until no loading moves by ``tol``; ``X`` is probes x arrays (log2).
-    Returns the summary per array and the posterior variance of the hidden expression."""
+def fit_factor(X: np.ndarray, weight: float = 0.5, tol: float = 1e-6, steps: int = 20_000) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Variational EM for one probe set; ``X`` is probes x arrays (log2).
+
+    ``weight`` times the number of probes is the precision of the loadings' prior.
+    Returns the summary and ``var_z`` of each array, and whether the loadings
+    moved by less than ``tol`` within ``steps`` steps.
+    """
     p, n = X.shape
     level = X.mean(axis=1, keepdims=True)
-    Xc = X - level
-    sd = Xc.std() if Xc.size > 1 else 1.0
-    sd = sd if sd > 0 else 1.0
-    Xs = Xc / sd
-    C = Xs @ Xs.T / n
-    diag = np.maximum(np.diag(C), MIN_NOISE)
-    lam = np.sqrt(0.75 * diag)
-    psi = np.maximum(diag - lam ** 2, MIN_NOISE)
-    moved = np.inf
-    while moved >= tol:
-        a = 1.0 + (lam ** 2 / psi).sum()
-        ez = (lam / psi) @ Xs / a
-        ezz = (ez ** 2).mean() + 1.0 / a
-        s = Xs @ ez / n
-        new = s / (ezz + weight * psi / n)
-        psi = np.maximum(diag - new * s, MIN_NOISE)
-        moved = np.abs(new - lam).max()
-        lam = new
-    a = 1.0 + (lam ** 2 / psi).sum()
-    ez = (lam / psi) @ Xs / a
-    summary = level.mean() + lam.mean() * sd * ez
-    return summary, 1.0 / a
+    sd = (X - level).std()
+    if sd < MIN_SPREAD:
+        return np.full(n, level.mean()), np.ones(n), True
+    Xs = (X - level) / sd
+    power = np.maximum((Xs ** 2).mean(axis=1), MIN_NOISE)
+    loadings = np.sqrt(0.75 * power)
+    noise = np.maximum(power - loadings ** 2, MIN_NOISE)
+    scale = np.ones(n)
+
+    def posterior() -> tuple[np.ndarray, np.ndarray]:
+        variance = 1.0 / ((loadings ** 2 / noise).sum() + np.sqrt(2.0) / scale)
+        return (loadings / noise) @ Xs * variance, variance
+
+    settled = False
+    for _ in range(steps):
+        z, variance = posterior()
+        zz = z ** 2 + variance
+        scale = np.sqrt(zz)
+        shared = Xs @ z / n
+        new = shared / (zz.mean() + weight * p * noise)
+        noise = np.maximum(power - new * shared, MIN_NOISE)
+        settled = bool(np.abs(new - loadings).max() < tol)
+        loadings = new
+        if settled:
+            break
+    z, variance = posterior()
+    return level.mean() + loadings.mean() * sd * z, variance / UNINFORMED, settled
 
 
 def summarize(cells: DataFrame, weight: float = 0.5, threshold: float = 0.5) -> tuple[DataFrame, DataFrame]:
     """``cells``: ``(sample_id, probeset_id, probe_id, value)`` on the log2 scale.
 
-    Returns ``(summaries, calls)``: ``(sample_id, probeset_id, value)`` and
-    ``(probeset_id, n_probes, var_z, informative)``.
+    Returns ``(summaries, calls)``: ``(sample_id, probeset_id, value, var_z)`` and
+    ``(probeset_id, n_probes, var_z, informative, converged)``. Probes without a
+    value on every array take no part.
     """
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         wide = pdf.pivot_table(index="probe_id", columns="sample_id", values="value",
@@ -68,16 +84,17 @@ def summarize(cells: DataFrame, weight: float = 0.5, threshold: float = 0.5) ->
         if wide.shape[0] == 0 or wide.shape[1] < 2:
             return pd.DataFrame({"sample_id": pd.Series(dtype=str), "probeset_id": pd.Series(dtype=str),
                                  "value": pd.Series(dtype=float), "var_z": pd.Series(dtype=float),
-                                 "n_probes": pd.Series(dtype="int64")})
-        summary, var_z = fit_factor(wide.to_numpy(dtype=float), weight)
+                                 "n_probes": pd.Series(dtype="int64"), "converged": pd.Series(dtype=bool)})
+        summary, var_z, settled = fit_factor(wide.to_numpy(dtype=float), weight)
         return pd.DataFrame({"sample_id": wide.columns.astype(str), "probeset_id": ps,
-                             "value": summary, "var_z": var_z, "n_probes": wide.shape[0]})
+                             "value": summary, "var_z": var_z, "n_probes": wide.shape[0], "converged": settled})
 
     out = cells.groupBy("probeset_id").applyInPandas(
-        fit, "sample_id string, probeset_id string, value double, var_z double, n_probes bigint")
+        fit, "sample_id string, probeset_id string, value double, var_z double, n_probes bigint, converged boolean")
     out = out.checkpoint()
-    summaries = out.select("sample_id", "probeset_id", "value")
+    summaries = out.select("sample_id", "probeset_id", "value", "var_z")
     calls = (out.groupBy("probeset_id")
-             .agg(F.first("n_probes").alias("n_probes"), F.first("var_z").alias("var_z"))
-             .withColumn("informative", F.col("var_z") < threshold))
+             .agg(F.first("n_probes").alias("n_probes"), F.avg("var_z").alias("var_z"),
+                  F.first("converged").alias("converged"))
+             .select("probeset_id", "n_probes", "var_z", (F.col("var_z") < threshold).alias("informative"), "converged"))
     return summaries, calls
