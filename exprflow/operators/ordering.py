@@ -78,7 +78,7 @@ def running_over(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colum
     ensure_checkpoint_dir(spark)
     scanned = ordered.mapInPandas(_local_scan(list(group_cols), list(sum_cols), list(min_cols)),
                                   T.StructType(fields)).checkpoint()
-    aggs = ([F.max("_run_" + c).alias("_tot_" + c) for c in sum_cols]
+    aggs = ([F.sum(F.nanvl(F.col(c).cast("double"), F.lit(0.0))).alias("_tot_" + c) for c in sum_cols]
             + [F.min("_run_" + c).alias("_tot_" + c) for c in min_cols])
     totals = scanned.groupBy("_slice", *group_cols).agg(*aggs)
     w = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(

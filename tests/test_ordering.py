@@ -43,3 +43,14 @@ def test_nothing_but_nulls(spark):
     values = spark.createDataFrame([("p", None)], "probeset_id string, value double")
     assert expression_filter_stats(values).first()["p_over"] is None
     assert degree_distribution(spark.createDataFrame([], "src string, dst string")).collect() == []
+
+
+def test_running_sums_of_falling_values(spark):
+    # made-up steps below and above 0, one of them missing, over several slices
+    steps = [None if i == 40 else float((i * 37) % 11 - 8) for i in range(200)]
+    df = spark.createDataFrame(list(enumerate(steps)), "i int, step double")
+    got = {r.i: r.run_step for r in running_over(df, [], [F.col("i").asc()], sum_cols=["step"], slices=5).collect()}
+    total = 0.0
+    for i, step in enumerate(steps):
+        total += step or 0.0
+        assert got[i] == total
