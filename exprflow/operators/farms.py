@@ -36,8 +36,8 @@ def fit_factor(X: np.ndarray, weight: float = 0.5, tol: float = 1e-6, steps: int
     """Variational EM for one probe set; ``X`` is probes x arrays (log2).
 
     ``weight`` times the number of probes is the precision of the loadings' prior.
-    Returns the summary and ``var_z`` of each array, and whether the loadings
-    moved by less than ``tol`` within ``steps`` steps.
+    Returns the summary and ``var_z`` of each array, and whether loadings
+    and scales moved by less than ``tol`` within ``steps`` steps.
     """
     p, n = X.shape
     level = X.mean(axis=1, keepdims=True)
@@ -58,12 +58,12 @@ def fit_factor(X: np.ndarray, weight: float = 0.5, tol: float = 1e-6, steps: int
     for _ in range(steps):
         z, variance = posterior()
         zz = z ** 2 + variance
-        scale = np.sqrt(zz)
+        rescaled = np.sqrt(zz)
         shared = Xs @ z / n
         new = shared / (zz.mean() + weight * p * noise)
         noise = np.maximum(power - new * shared, MIN_NOISE)
-        settled = bool(np.abs(new - loadings).max() < tol)
-        loadings = new
+        settled = bool(max(np.abs(new - loadings).max(), np.abs(rescaled - scale).max()) < tol)
+        loadings, scale = new, rescaled
         if settled:
             break
     z, variance = posterior()
