@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exprflow.functions import stats
@@ -162,6 +162,48 @@ def squeeze_prior(fit: DataFrame, feature: str = "probeset_id") -> tuple[float,
     return d0, s0
 
 
+def _spline(x: Column, knots: list[float]) -> list[Column]:
+    """Natural cubic spline basis: cubic between the knots, straight beyond them."""
+    def bend(k: float) -> Column:
+        cubes = [F.pow(F.greatest(x - F.lit(c), F.lit(0.0)), F.lit(3.0)) for c in (k, knots[-1])]
+        return (cubes[0] - cubes[1]) / F.lit(knots[-1] - k)
+    return [F.lit(1.0), x, *[bend(k) - bend(knots[-2]) for k in knots[:-2]]][:max(len(knots), 1)]
+
+
+def trended_prior(fit: DataFrame, covariate: str, pieces: int = 4) -> tuple[float, Column]:
+    """Empirical-Bayes prior of variances that follows ``covariate``: ``(d0, s0^2)``, the latter a column.
+
+    ``fit`` holds one row per feature with ``sigma2``, ``df`` and the covariate. The
+    log variances are regressed on a natural spline with knots at equal shares
+    of the features; what they scatter beyond their sampling variance gives ``d0``,
+    which is infinite if there is nothing beyond. Sums over the features are all
+    that leaves the executors.
+    """
+    usable = fit.filter((F.col("df") > 0) & F.col("sigma2").isNotNull() & ~F.isnan("sigma2")
+                        & F.col(covariate).isNotNull() & ~F.isnan(covariate))
+    shape = usable.agg(F.median("sigma2").alias("mid"), F.percentile(covariate, [i / pieces for i in range(pieces + 1)]).alias("knots"),
+                       F.count(F.lit(1)).alias("n")).first()
+    if not shape["n"]:
+        return float("inf"), F.lit(float("nan"))
+    low, high = shape["knots"][0], shape["knots"][-1]
+    width = (high - low) or 1.0
+    knots = sorted({(k - low) / width for k in shape["knots"]}) if shape["n"] > 2 * pieces else [0.0]
+    basis = _spline((F.col(covariate) - F.lit(low)) / F.lit(width), knots)
+    half = F.col("df").cast("double") / 2
+    e = F.log(F.greatest("sigma2", F.lit(1e-5 * (shape["mid"] or 1.0)))) - digamma_col(half) + F.log(half)
+    size = len(basis)
+    sums = usable.agg(*[F.sum(a * b) for a in basis for b in basis], *[F.sum(a * e) for a in basis]).first()
+    normal, right = np.array(sums[:size * size]).reshape(size, size), np.array(sums[size * size:])
+    weights = np.linalg.lstsq(normal, right, rcond=None)[0]
+    level = sum((F.lit(float(w)) * b for w, b in zip(weights[1:], basis[1:])), F.lit(float(weights[0])))
+    rest = usable.agg(F.sum((e - level) * (e - level)).alias("squares"), F.avg(trigamma_col(half)).alias("sampling")).first()
+    beyond = rest["squares"] / max(shape["n"] - size, 1) - rest["sampling"]
+    if beyond <= 0:
+        return float("inf"), F.exp(level)
+    d0 = float(2 * stats.trigamma_inverse(np.array([beyond]))[0])
+    return d0, F.exp(level + F.lit(float(stats.digamma(np.array([d0 / 2]))[0] - math.log(d0 / 2))))
+
+
 def moderated_t(contrasts: DataFrame, d0: float, s0sq: float, proportion: float = 0.01,
                 feature: str = "probeset_id") -> DataFrame:
     """Moderated t, p and log-odds per contrast given the prior ``(d0, s0^2)``.

@@ -224,31 +224,28 @@ def ql_f_test(spark: SparkSession, folder: str,
 
     The GLM is fitted with the trended dispersion; the residual deviance over
     its degrees of freedom is each gene's quasi-likelihood dispersion, squeezed
-    towards a common prior by empirical Bayes; F is the deviance drop over the
+    towards a prior that follows the gene's abundance, by empirical Bayes; F is the deviance drop over the
     squeezed dispersion, referred to F(1, prior df + residual df). Adjusted p by BH.
     ``counts`` are the folder's ``filtered_counts``, if they are there already.
     """
     from exprflow.functions.columns import f_upper_p
     from exprflow.operators.countmodels import glm_tests
-    from exprflow.operators.diffexp import squeeze_prior
+    from exprflow.operators.diffexp import trended_prior
     state = _cohort_dispersions(counts or filtered_counts(spark, folder))
     n, p = state["X"].shape
     disp = state["disp"].select("feature", F.col("trended").alias("dispersion"))
     fits = glm_tests(state["packed"], disp, state["offsets"], state["X"], 1, [0]).checkpoint()
     df_res = n - p
-    s2 = fits.select("feature", (F.col("deviance") / df_res).alias("sigma2"),
-                     F.lit(df_res).alias("df"))
-    d0, s0sq = squeeze_prior(s2, feature="feature")
+    fits = fits.join(state["disp"].select("feature", "ave_log_cpm"), "feature").select(
+        "*", (F.col("deviance") / df_res).alias("sigma2"), F.lit(df_res).alias("df"))
+    d0, s0sq = trended_prior(fits, "ave_log_cpm")
     d0_val = d0 if math.isfinite(d0) else 1e6
-    post = ((F.lit(d0_val * s0sq) + F.lit(float(df_res)) * F.col("sigma2"))
-            / F.lit(d0_val + df_res))
-    res = (fits.join(s2, "feature")
-           .select(F.col("feature").alias("feature_id"), F.col("lfc").alias("log2_fc"),
-                   F.col("deviance"), post.alias("s2_post"),
-                   (F.col("lrt_stat") / F.greatest(post, F.lit(1e-12))).alias("f")))
+    post = (F.lit(d0_val) * s0sq + F.lit(float(df_res)) * F.col("sigma2")) / F.lit(d0_val + df_res)
+    res = fits.select(F.col("feature").alias("feature_id"), F.col("lfc").alias("log2_fc"), "deviance", post.alias("s2_post"),
+                      (F.col("lrt_stat") / F.greatest(post, F.lit(1e-12))).alias("f"), s0sq.alias("prior_s2"))
     res = res.withColumn("p_value", f_upper_p(F.col("f"), F.lit(1.0),
                                               F.lit(float(d0_val + df_res))))
-    res = res.withColumn("prior_df", F.lit(float(d0))).withColumn("prior_s2", F.lit(float(s0sq)))
+    res = res.withColumn("prior_df", F.lit(float(d0)))
     return bh_adjust(res.withColumn("_all", F.lit(1)), "p_value", ["_all"]).drop("_all")
 
 
