@@ -13,8 +13,8 @@ whose probes don't move together end with loadings near 0.
 * The summarised value of an array is the probe set's mean level plus the
   mean loading times ``E[z_k]``, on the log2 scale of the input.
 * ``var_z`` of an array is the posterior variance of ``z_k`` as a share of what it
-  is without any data: 1 means that the probes tell nothing. A probe set is
-  informative when its mean over the arrays is below ``threshold``.
+  is without any data: near 1 the probes tell nothing, and it can exceed 1
+  where the scale of a far-off array is wide. A probe set is informative when its mean over the arrays is below ``threshold``.
 
 Each probe set is one ``applyInPandas`` group of its probes times the arrays;
 the group size is set by the chip layout, not by the data volume.
