@@ -31,7 +31,7 @@ def rank_sum_test(values: DataFrame, groups: DataFrame, first: str, second: str,
     correction. A constant feature gets null ``w`` and ``p_value``.
     """
     g = groups.select(sample, group).filter(F.col(group).isin(first, second))
-    x = (values.join(F.broadcast(g), sample)
+    x = (values.join(g, sample)
          .filter(F.col(value).isNotNull() & ~F.isnan(value))
          .select(feature, group, F.col(value).cast("double").alias("_v")))
     ranked = x.withColumn("_r", midrank(F.col("_v"), [feature]))
@@ -57,7 +57,7 @@ def group_stats(values: DataFrame, groups: DataFrame, levels: Sequence[str],
     """Long per (feature, level): n, mean, sample variance over non-null values."""
     g = groups.select(sample, group).filter(F.col(group).isin(list(levels)))
     v = F.col(value)
-    return (values.drop(group).join(F.broadcast(g), sample)
+    return (values.drop(group).join(g, sample)
             .filter(v.isNotNull() & ~F.isnan(v))
             .groupBy(feature, group)
             .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_samp(v).alias("var")))
@@ -289,7 +289,7 @@ def ma_values(values: DataFrame, arrays: DataFrame, reference: str, others: Sequ
     pairs = oth.join(ref, "_i")
     va = values.select(F.col(sample).alias("_sa"), feature, F.col(value).alias("_a"))
     vb = values.select(F.col(sample).alias("_sb"), feature, F.col(value).alias("_b"))
-    joined = (F.broadcast(pairs).join(va, "_sa").join(vb, ["_sb", feature])
+    joined = (pairs.join(va, "_sa").join(vb, ["_sb", feature])
               .filter(F.col("_a").isNotNull() & F.col("_b").isNotNull()))
     per = joined.groupBy("contrast", feature).agg(
         F.avg(F.col("_a") - F.col("_b")).alias("m"),
@@ -306,7 +306,7 @@ def log2_ratio_of_means(values: DataFrame, groups: DataFrame, reference: str, se
     """``log2(mean(second) / mean(reference))``; null when a mean is 0 or missing."""
     g = groups.select(sample, group)
     v = F.col(value)
-    j = values.join(F.broadcast(g), sample).filter(v.isNotNull())
+    j = values.join(g, sample).filter(v.isNotNull())
     per = j.groupBy(feature).agg(F.avg(F.when(F.col(group) == second, v)).alias("_m2"),
                                  F.avg(F.when(F.col(group) == reference, v)).alias("_m1"))
     ok = (F.col("_m1") > 0) & (F.col("_m2") > 0)

@@ -115,14 +115,14 @@ def filter_by_expression(counts: DataFrame, groups: DataFrame, min_count: float
         n_min = large_n + (n_min - large_n) * min_prop
     cut = min_count / med * 1e6 if med else float("inf")
     cpm = F.coalesce(F.try_divide(1e6 * F.col(value), F.col("lib_size")), F.lit(0.0))
-    keep = (cnt.join(F.broadcast(libs), sample)
+    keep = (cnt.join(libs, sample)
             .groupBy(feature)
             .agg(F.count_if(cpm >= cut - 1e-14).alias("_k"), F.sum(value).alias("_t"))
             .filter((F.col("_k") >= n_min - 1e-14) & (F.col("_t") >= min_total - 1e-14))
             .select(feature))
     kept = cnt.join(keep, feature, "left_semi")
     new_libs = library_sizes(kept, sample, value)
-    return kept.join(F.broadcast(new_libs), sample).select(sample, feature, value, "lib_size")
+    return kept.join(new_libs, sample).select(sample, feature, value, "lib_size")
 
 
 def tmm_factors(kept: DataFrame, log_ratio_trim: float = 0.3, sum_trim: float = 0.05,
@@ -175,7 +175,7 @@ def tmm_factors(kept: DataFrame, log_ratio_trim: float = 0.3, sum_trim: float =
 def cpm(kept: DataFrame, factors: DataFrame, sample: str = "sample_barcode",
         feature: str = "feature_id", value: str = "read_count") -> DataFrame:
     """Counts per million of effective library size ``lib_size * norm_factor``."""
-    return (kept.join(F.broadcast(factors), sample)
+    return (kept.join(factors, sample)
             .select(sample, feature,
                     (1e6 * F.col(value) / (F.col("lib_size") * F.col("norm_factor"))).alias("cpm")))
 

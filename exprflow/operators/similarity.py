@@ -42,7 +42,7 @@ def pack_rows(long_df: DataFrame, feature: str, sample: str, value: str,
     sorted values as they are (``n log n``). Only features with gaps fall back
     to a lookup per position.
     """
-    pairs = long_df.join(F.broadcast(index), sample).select(
+    pairs = long_df.join(index, sample).select(
         feature, F.col("idx"), F.col(value).cast("double").alias("_v"))
     packed = pairs.groupBy(feature).agg(F.array_sort(F.collect_list(F.struct("idx", "_v")))
                                         .alias("_e"))
@@ -114,7 +114,7 @@ def sample_pair_sums(long_df: DataFrame, feature: str, sample: str, value: str,
     sums = partials.groupBy("a", "b").agg(*[F.sum(k).alias(k) for k in _PAIR_FIELDS])
     ia = index.select(F.col("idx").alias("a"), F.col(sample).alias("_sa"))
     ib = index.select(F.col("idx").alias("b"), F.col(sample).alias("_sb"))
-    return (sums.join(F.broadcast(ia), "a").join(F.broadcast(ib), "b")
+    return (sums.join(ia, "a").join(ib, "b")
             .select(F.col("_sa").alias("a"), F.col("_sb").alias("b"), *_PAIR_FIELDS))
 
 

@@ -30,7 +30,7 @@ def cohort_union(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of both cohorts, each labelled with its cohort."""
     m = tumour_matrix(spark, folder)
     groups = tumour_cohorts(spark, folder, m)
-    return m.join(F.broadcast(groups), "sample_barcode").select(
+    return m.join(groups, "sample_barcode").select(
         "sample_barcode", "feature_id", F.col("cohort").alias("group"), "read_count")
 
 
@@ -89,7 +89,7 @@ def minimum_slice(spark: SparkSession, folder: str, cap: float = 1e5, min_total:
     genes = count_gene_filters(complete, cap, min_total, min_variance).select("feature_id")
     kept = complete.join(genes, "feature_id", "left_semi")
     libs = kept.groupBy("sample_barcode").agg(F.sum("read_count").alias("_lib"))
-    values = kept.join(F.broadcast(libs), "sample_barcode").select(
+    values = kept.join(libs, "sample_barcode").select(
         "sample_barcode", "feature_id", (1e6 * F.col("read_count") / F.col("_lib")).alias("value"))
     values = values.cache()
     tests = rank_sum_test(values, groups.withColumnRenamed("cohort", "group"), COHORT_IN, COHORT_OUT)

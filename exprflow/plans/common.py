@@ -32,7 +32,7 @@ def count_matrix(spark: SparkSession, folder: str, projects=None) -> DataFrame:
 def with_sample_type(spark: SparkSession, folder: str, matrix: DataFrame) -> DataFrame:
     """Attach the chosen file's trimmed sample type to each cell."""
     manifest = manifest_query(table(spark, folder, "count_files"), project_id=None)
-    return matrix.join(F.broadcast(manifest.select("file_id", "sample_type")), "file_id")
+    return matrix.join(manifest.select("file_id", "sample_type"), "file_id")
 
 
 def tumour_matrix(spark: SparkSession, folder: str, sample_type: str = PRIMARY_TUMOUR) -> DataFrame:
