@@ -133,11 +133,13 @@ def tmm_factors(kept: DataFrame, log_ratio_trim: float = 0.3, sum_trim: float =
     ``kept`` has ``(sample, feature, value, lib_size)``. The reference sample's
     column is joined to every sample by gene (bounded by the genome); ranks
     are windows partitioned by sample, so each task sees one sample's genes.
+    A sample without reads has no proportions: it is never the reference, and
+    its factor is 1 before rescaling.
     """
-    x = kept.withColumn("_prop", F.col(value) / F.col("lib_size"))
+    x = kept.withColumn("_prop", F.try_divide(F.col(value), F.col("lib_size")))
     f75 = x.groupBy(sample).agg(F.percentile("_prop", 0.75).alias("_uq"))
     mean_uq = F.avg("_uq").over(Window.partitionBy())
-    ref = (f75.withColumn("_dist", F.abs(F.col("_uq") - mean_uq))
+    ref = (f75.withColumn("_dist", F.abs(F.col("_uq") - mean_uq)).filter(F.col("_dist").isNotNull())
            .agg(F.min_by(sample, F.struct("_dist", sample)).alias("_ref")))
     ref_id = ref.first()["_ref"]
     ref_cells = (x.filter(F.col(sample) == ref_id)
