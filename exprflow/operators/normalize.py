@@ -176,10 +176,10 @@ def tmm_factors(kept: DataFrame, log_ratio_trim: float = 0.3, sum_trim: float =
 
 def cpm(kept: DataFrame, factors: DataFrame, sample: str = "sample_barcode",
         feature: str = "feature_id", value: str = "read_count") -> DataFrame:
-    """Counts per million of effective library size ``lib_size * norm_factor``."""
+    """Counts per million of effective library size ``lib_size * norm_factor``; null in a sample without reads."""
     return (kept.join(factors, sample)
             .select(sample, feature,
-                    (1e6 * F.col(value) / (F.col("lib_size") * F.col("norm_factor"))).alias("cpm")))
+                    F.try_divide(1e6 * F.col(value), F.col("lib_size") * F.col("norm_factor")).alias("cpm")))
 
 
 def median_ratio_size_factors(counts: DataFrame, sample: str = "sample_barcode",

@@ -31,3 +31,10 @@ def test_factors(spark, unread):
     found = cohort.tmm_factors(spark, folder).toPandas()
     assert sample in set(found.sample_barcode) and found.norm_factor.notna().all()
     assert_same(found, sql_frame(folder, cohort.TMM_FACTORS_SQL), key=["sample_barcode"])
+
+
+def test_counts_per_million(spark, unread):
+    folder, sample = unread
+    found = cohort.cpm(spark, folder).toPandas()
+    assert found[found.sample_barcode == sample].cpm.isna().all() and found[found.sample_barcode != sample].cpm.notna().all()
+    assert_same(found, sql_frame(folder, cohort.CPM_SQL), key=["sample_barcode", "feature_id"])
