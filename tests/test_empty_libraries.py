@@ -38,3 +38,8 @@ def test_counts_per_million(spark, unread):
     found = cohort.cpm(spark, folder).toPandas()
     assert found[found.sample_barcode == sample].cpm.isna().all() and found[found.sample_barcode != sample].cpm.notna().all()
     assert_same(found, sql_frame(folder, cohort.CPM_SQL), key=["sample_barcode", "feature_id"])
+
+
+def test_fold_changes(spark, unread):
+    folder, _ = unread
+    assert_same(cohort.log2_ratio_of_means(spark, folder).toPandas(), sql_frame(folder, cohort.LOG2_RATIO_OF_MEANS_SQL), key=["feature_id"])
