@@ -43,3 +43,17 @@ def test_counts_per_million(spark, unread):
 def test_fold_changes(spark, unread):
     folder, _ = unread
     assert_same(cohort.log2_ratio_of_means(spark, folder).toPandas(), sql_frame(folder, cohort.LOG2_RATIO_OF_MEANS_SQL), key=["feature_id"])
+
+
+@pytest.fixture(scope="module")
+def ranked(spark, unread):
+    return cohort.rank_sum_tests(spark, unread[0]).toPandas().set_index("feature_id").sort_index()
+
+
+def test_rank_sums(spark, unread, ranked):
+    folder, _ = unread
+    values = sql_frame(folder, cohort.CPM_SQL).merge(cohort.cohort_split(spark, folder).toPandas(), on="sample_barcode").dropna()
+    values["rank"] = values.cpm.round(9).groupby(values.feature_id).rank()
+    ours = values[values.cohort == "tnbc"].groupby("feature_id")["rank"].agg(["sum", "size"])
+    w = ours["sum"] - ours["size"] * (ours["size"] + 1) / 2
+    assert (ranked.w.dropna() - w.reindex(ranked.w.dropna().index)).abs().max() < 1e-6 and ranked.p_value.notna().any()
