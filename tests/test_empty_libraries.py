@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from exprflow.plans import cohort
+from exprflow.plans import cohort, results
 from tests.frames import assert_same, sql_frame
 
 
@@ -57,3 +57,8 @@ def test_rank_sums(spark, unread, ranked):
     ours = values[values.cohort == "tnbc"].groupby("feature_id")["rank"].agg(["sum", "size"])
     w = ours["sum"] - ours["size"] * (ours["size"] + 1) / 2
     assert (ranked.w.dropna() - w.reindex(ranked.w.dropna().index)).abs().max() < 1e-6 and ranked.p_value.notna().any()
+
+
+def test_caller_function(spark, unread, ranked):
+    found = results.feature_function_apply(spark, unread[0]).toPandas().set_index("feature_id").sort_index()
+    assert list(found.index) == list(ranked.index) and (found.result - ranked.p_value).abs().max() < 1e-9
