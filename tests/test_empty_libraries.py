@@ -62,3 +62,8 @@ def test_rank_sums(spark, unread, ranked):
 def test_caller_function(spark, unread, ranked):
     found = results.feature_function_apply(spark, unread[0]).toPandas().set_index("feature_id").sort_index()
     assert list(found.index) == list(ranked.index) and (found.result - ranked.p_value).abs().max() < 1e-9
+
+
+def test_exported_genes(spark, unread, ranked):
+    found = results.cohort_result_export(spark, unread[0], cut=1.1).toPandas()
+    assert set(found.feature_id) == set(ranked.index[ranked.p_value.notna()])
