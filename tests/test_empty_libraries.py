@@ -67,3 +67,7 @@ def test_caller_function(spark, unread, ranked):
 def test_exported_genes(spark, unread, ranked):
     found = results.cohort_result_export(spark, unread[0], cut=1.1).toPandas()
     assert set(found.feature_id) == set(ranked.index[ranked.p_value.notna()])
+
+
+def test_matrix_needs_a_value_in_every_sample(spark, unread):
+    assert results.significant_gene_matrix(spark, unread[0], cut=1.1).count() == 0
