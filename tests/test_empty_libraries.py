@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from exprflow.plans import cohort, results
+from exprflow.plans import cohort, heatmap, results
 from tests.frames import assert_same, sql_frame
 
 
@@ -71,3 +71,7 @@ def test_exported_genes(spark, unread, ranked):
 
 def test_matrix_needs_a_value_in_every_sample(spark, unread):
     assert results.significant_gene_matrix(spark, unread[0], cut=1.1).count() == 0
+
+
+def test_heat_map_of_no_genes(spark, unread):
+    assert heatmap.gene_heatmap_job(spark, unread[0], cut=1.1).count() == 0
