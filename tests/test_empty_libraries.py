@@ -75,3 +75,8 @@ def test_matrix_needs_a_value_in_every_sample(spark, unread):
 
 def test_heat_map_of_no_genes(spark, unread):
     assert heatmap.gene_heatmap_job(spark, unread[0], cut=1.1).count() == 0
+
+
+def test_dispersions(spark, unread, ranked):
+    found = cohort.cohort_nb_dispersions(spark, unread[0]).toPandas()
+    assert set(found.feature_id) == set(ranked.index) and (found.tagwise > 0).all() and found.ave_log_cpm.notna().all()
