@@ -80,3 +80,12 @@ def test_heat_map_of_no_genes(spark, unread):
 def test_dispersions(spark, unread, ranked):
     found = cohort.cohort_nb_dispersions(spark, unread[0]).toPandas()
     assert set(found.feature_id) == set(ranked.index) and (found.tagwise > 0).all() and found.ave_log_cpm.notna().all()
+
+
+@pytest.fixture(scope="module")
+def modelled(spark, unread):
+    return cohort.ql_f_test(spark, unread[0]).toPandas().set_index("feature_id")
+
+
+def test_quasi_likelihood(modelled, ranked):
+    assert set(modelled.index) == set(ranked.index) and modelled.p_value.between(0, 1).all() and modelled.log2_fc.notna().all()
