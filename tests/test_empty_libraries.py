@@ -89,3 +89,8 @@ def modelled(spark, unread):
 
 def test_quasi_likelihood(modelled, ranked):
     assert set(modelled.index) == set(ranked.index) and modelled.p_value.between(0, 1).all() and modelled.log2_fc.notna().all()
+
+
+def test_top_tags(spark, unread, modelled):
+    tags = results.cohort_top_tags(spark, unread[0], cut=0.9).toPandas()
+    assert set(tags.feature_id) == set(modelled.index[modelled.p_adj <= 0.9])
