@@ -94,3 +94,8 @@ def test_quasi_likelihood(modelled, ranked):
 def test_top_tags(spark, unread, modelled):
     tags = results.cohort_top_tags(spark, unread[0], cut=0.9).toPandas()
     assert set(tags.feature_id) == set(modelled.index[modelled.p_adj <= 0.9])
+
+
+def test_agreement(spark, unread, ranked):
+    found = results.cohort_test_agreement(spark, unread[0]).toPandas().set_index("feature_id")
+    assert set(found.index) == set(ranked.index) and found.ql_p_adj.notna().all()
