@@ -18,9 +18,13 @@ from exprflow.functions.columns import safe_div
 
 def complete_features(matrix: DataFrame, feature: str = "feature_id",
                       value: str = "read_count") -> DataFrame:
-    """Drop features with a null value in any sample (a zero is not missing)."""
+    """Drop features with a null value in any sample (a zero is not missing).
+
+    The list of those features is no longer than the genome, so it is sent to the
+    cells and these stay where they are.
+    """
     incomplete = matrix.filter(F.col(value).isNull()).select(feature).distinct()
-    return matrix.join(incomplete, feature, "left_anti")
+    return matrix.join(F.broadcast(incomplete), feature, "left_anti")
 
 
 def count_gene_stats(matrix: DataFrame, feature: str = "feature_id",

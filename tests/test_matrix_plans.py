@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from exprflow.operators.matrix import complete_features
 from exprflow.sources.counts import densify
 
 
@@ -30,3 +31,11 @@ def test_filled_matrix_stays_where_it_is_made(spark, without_automatic_broadcast
     assert cells.count() == 9 and found == {(s, g): 0 for s in ("s1", "s2", "s3") for g in ("g1", "g2", "g3")} | {
         ("s1", "g1"): 5, ("s1", "g2"): None, ("s2", "g3"): 1}
     assert not re.search(r"hashpartitioning\(file_id#\d+, feature_id#\d+", plan(cells))
+
+
+def test_complete_features_leave_the_cells_in_place(spark, without_automatic_broadcasts):
+    cells = spark.createDataFrame([("s1", "g1", 5), ("s1", "g2", None), ("s2", "g1", 0), ("s2", "g2", 3)],
+                                  "sample_barcode string, feature_id string, read_count long")
+    kept = complete_features(cells)
+    assert {tuple(r) for r in kept.select("sample_barcode", "feature_id").collect()} == {("s1", "g1"), ("s2", "g1")}
+    assert "SortMergeJoin" not in plan(kept)
