@@ -7,6 +7,7 @@ import re
 import pytest
 
 from exprflow.operators.matrix import complete_features
+from exprflow.plans.network import gene_pair_profiles
 from exprflow.sources.counts import densify
 
 
@@ -39,3 +40,14 @@ def test_complete_features_leave_the_cells_in_place(spark, without_automatic_bro
     kept = complete_features(cells)
     assert {tuple(r) for r in kept.select("sample_barcode", "feature_id").collect()} == {("s1", "g1"), ("s2", "g1")}
     assert "SortMergeJoin" not in plan(kept)
+
+
+def test_pairs_are_scored_without_shuffling_their_cells(spark, without_automatic_broadcasts):
+    values = spark.createDataFrame([("s1", "p", 1.0), ("s2", "p", 2.0), ("s3", "p", 4.0), ("s1", "q", 3.0), ("s2", "q", 2.0), ("s3", "q", 0.0), ("s4", "q", 7.0),
+                                    ("s1", "r", 1.0)], "sample_id string, probeset_id string, value double")
+    pairs = spark.createDataFrame([("p", "q"), ("p", "r"), ("p", "none")], "a string, b string")
+    found = gene_pair_profiles(values, pairs)
+    rows = {(r.a, r.b, r.sample_id): (r.value_a, r.value_b, r.score and round(r.score, 9)) for r in found.collect()}
+    assert rows == {("p", "q", "s1"): (1.0, 3.0, 1.0), ("p", "q", "s2"): (2.0, 2.0, 1.0), ("p", "q", "s3"): (4.0, 0.0, 1.0), ("p", "q", "s4"): (None, 7.0, 1.0),
+                    ("p", "r", "s1"): (1.0, 1.0, None), ("p", "r", "s2"): (2.0, None, None), ("p", "r", "s3"): (4.0, None, None)}
+    assert "sample_id#" not in " ".join(re.findall(r"hashpartitioning\([^)]*\)", plan(found)))
