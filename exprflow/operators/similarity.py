@@ -224,12 +224,19 @@ def _shrink_entropy(counts: np.ndarray, k: int) -> np.ndarray:
     return np.where(n > 0, h, np.nan)
 
 
-def mutual_information_kernel(nbins: int):
-    """Shrinkage mutual information between discretised rows of two blocks."""
-    def score(X, Y):
-        p, q = X.shape[0], Y.shape[0]
+#: Joint counts, over all pairs of bins, that mutual information holds at a time.
+JOINT_COUNTS = 2_000_000
+
+
+def mutual_information_kernel(nbins: int, at_once: int = JOINT_COUNTS):
+    """Shrinkage mutual information between discretised rows of two blocks.
+
+    A few of the first block's rows are scored at a time, fewer the more bins there
+    are, so that ``at_once`` joint counts bound the memory.
+    """
+    def part(X, uy):
+        p, q = X.shape[0], uy[0].shape[0]
         ux = [(X == b).astype(float) for b in range(1, nbins + 1)]
-        uy = [(Y == b).astype(float) for b in range(1, nbins + 1)]
         joint = np.empty((nbins, nbins, p, q))
         for i in range(nbins):
             for j in range(nbins):
@@ -237,7 +244,12 @@ def mutual_information_kernel(nbins: int):
         hx = _shrink_entropy(joint.sum(axis=1), nbins)
         hy = _shrink_entropy(joint.sum(axis=0), nbins)
         hxy = _shrink_entropy(joint.reshape(nbins * nbins, p, q), nbins * nbins)
-        mi = hx + hy - hxy
+        return hx + hy - hxy
+
+    def score(X, Y):
+        uy = [(Y == b).astype(float) for b in range(1, nbins + 1)]
+        step = max(1, at_once // (nbins * nbins * max(len(Y), 1)))
+        mi = np.concatenate([part(X[i:i + step], uy) for i in range(0, max(len(X), 1), step)])
         return {"mi": mi}, np.ones_like(mi, dtype=bool)
     return score, [("mi", T.DoubleType())]
 
