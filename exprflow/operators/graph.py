@@ -8,7 +8,6 @@ into the shared checkpoint folder to keep lineage short.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 from typing import Any
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from exprflow.operators.ordering import global_rank, running_over
 from exprflow.session import ensure_checkpoint_dir
+from exprflow.tables import sent_if_small
 
 GRID = 100  # thresholds i/GRID for i = 1..GRID-1
 
@@ -132,35 +132,40 @@ def global_transitivity(edges: DataFrame, dense_share: float = DENSE_SHARE) -> D
                       .alias("transitivity"))
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 2) -> DataFrame:
+def _ends(links: DataFrame, values: DataFrame, value: str) -> DataFrame:
+    """The links with the ``value`` of both end points, ``_src`` and ``_dst``.
+
+    Values of a chip's or genome's vertices are sent to the links, which stay where
+    they are; those of more vertices are joined by shuffles.
+    """
+    sent = sent_if_small(values)
+    return (links.join(sent.select(F.col("vertex").alias("src"), F.col(value).alias("_src")), "src")
+            .join(sent.select(F.col("vertex").alias("dst"), F.col(value).alias("_dst")), "dst"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component, size)``; the component is its smallest vertex id.
 
     Min-label propagation with pointer jumping: every round each vertex takes
     the smallest label among itself and its neighbours, then the label of its
-    label. Rounds stop when no label changes.
+    label. Rounds stop when no label changes. A round passes over the edges once
+    and shuffles no more than the vertices that each task has seen.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    adj = both_directions(edges).cache()
-    labels = adj.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")) \
-        .withColumnRenamed("src", "vertex")
-    labels = labels.checkpoint()
-    for rnd in itertools.count():
-        nbr = (adj.join(labels.withColumnRenamed("vertex", "dst"), "dst")
-               .groupBy("src").agg(F.min("label").alias("_nl"))
-               .withColumnRenamed("src", "vertex"))
-        step = (labels.join(nbr, "vertex", "left")
-                .select("vertex", F.least("label", F.coalesce("_nl", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("vertex").alias("label"),
-                                        F.col("label").alias("_ll")), "label", "left")
-                  .select("vertex", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jumped = jumped.checkpoint() if rnd % checkpoint_every == 0 else jumped.cache()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "vertex")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+    links = edges.select("src", "dst").cache()
+    both = F.explode(F.array("src", "dst")).alias("vertex")
+    labels = links.select(both, F.least("src", "dst").alias("label")).groupBy("vertex").agg(F.min("label").alias("label")).checkpoint()
+    while True:
+        lowest = (_ends(links, labels, "label").select(both, F.least("_src", "_dst").alias("label"))
+                  .groupBy("vertex").agg(F.min("label").alias("label"))).checkpoint()
+        jumped = (lowest.join(lowest.select(F.col("vertex").alias("label"), F.col("label").alias("_next")), "label")
+                  .select("vertex", F.col("_next").alias("label"))).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "vertex").where("label != _old")
+        labels, done = jumped, changed.isEmpty()
+        if done:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    adj.unpersist()
+    links.unpersist()
     return labels.join(sizes, "label").select("vertex", F.col("label").alias("component"),
                                               F.col("size").cast("bigint"))
 
@@ -304,11 +309,10 @@ def principal_scores(edges: DataFrame, square: bool = False, tol: float = 1e-9,
                      check_every: int = 4) -> DataFrame:
     """Principal eigenvector of ``A`` (eigenvector centrality) or ``A^2`` (hub score).
 
-    Power iteration over the whole graph at once. One step is one join of the
-    adjacency list with the current vector and one aggregate by source, so the
-    plan grows linearly; the vector is rescaled by its global maximum (one
-    scalar action) and checkpointed every ``check_every`` steps, when the
-    largest change decides whether to stop. ``A + I`` is iterated for
+    Power iteration over the whole graph at once. One step passes over the edges
+    once, with the current vector sent to them, and shuffles one row for each vertex
+    that a task has seen; the vector is checkpointed. It is rescaled by its global
+    maximum every ``check_every`` steps, when the largest change decides whether to stop. ``A + I`` is iterated for
     eigenvector centrality (same eigenvectors, no oscillation on bipartite
     parts); ``A^2`` is positive semi-definite and is iterated as is.
 
@@ -321,16 +325,13 @@ def principal_scores(edges: DataFrame, square: bool = False, tol: float = 1e-9,
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     comp = connected_components(edges).select("vertex", "component").checkpoint()
-    adj = both_directions(edges)
-    if not square:
-        loops = comp.select(F.col("vertex").alias("src"), F.col("vertex").alias("dst"))
-        adj = adj.unionByName(loops)
-    adj = adj.checkpoint()
+    links = edges.select("src", "dst").cache()
 
     def apply(x: DataFrame) -> DataFrame:
-        return (adj.join(x.withColumnRenamed("vertex", "dst"), "dst")
-                .groupBy("src").agg(F.sum("x").alias("x"))
-                .withColumnRenamed("src", "vertex"))
+        ends = _ends(links, x, "x").select(F.explode(F.array(
+            F.struct(F.col("src").alias("vertex"), F.col("_dst").alias("x")), F.struct(F.col("dst").alias("vertex"), F.col("_src").alias("x")))).alias("end"))
+        given = ends.select("end.*")
+        return (given if square else given.unionByName(x)).groupBy("vertex").agg(F.sum("x").alias("x")).checkpoint()
 
     def step(x: DataFrame) -> DataFrame:
         return apply(apply(x)) if square else apply(x)
