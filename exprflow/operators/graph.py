@@ -22,6 +22,7 @@ from exprflow.session import ensure_checkpoint_dir
 from exprflow.tables import sent_if_small
 
 GRID = 100  # thresholds i/GRID for i = 1..GRID-1
+SENT_VERTICES = 200_000   # beyond that many, a vector over the vertices is joined by shuffles
 
 
 def threshold_edges(pairs: DataFrame, tau: float, score: str = "score") -> DataFrame:
@@ -309,10 +310,11 @@ def principal_scores(edges: DataFrame, square: bool = False, tol: float = 1e-9,
                      check_every: int = 4) -> DataFrame:
     """Principal eigenvector of ``A`` (eigenvector centrality) or ``A^2`` (hub score).
 
-    Power iteration over the whole graph at once. One step passes over the edges
-    once, with the current vector sent to them, and shuffles one row for each vertex
-    that a task has seen; the vector is checkpointed. It is rescaled by its global
-    maximum every ``check_every`` steps, when the largest change decides whether to stop. ``A + I`` is iterated for
+    Power iteration over the whole graph at once. One step is one join of the
+    adjacency list with the current vector and one aggregate by source, so the
+    plan grows linearly; a vector of up to ``SENT_VERTICES`` is sent to the edges, which stay where they are; the vector is rescaled by its global maximum (one
+    scalar action) and checkpointed every ``check_every`` steps, when the
+    largest change decides whether to stop. ``A + I`` is iterated for
     eigenvector centrality (same eigenvectors, no oscillation on bipartite
     parts); ``A^2`` is positive semi-definite and is iterated as is.
 
@@ -325,13 +327,17 @@ def principal_scores(edges: DataFrame, square: bool = False, tol: float = 1e-9,
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     comp = connected_components(edges).select("vertex", "component").checkpoint()
-    links = edges.select("src", "dst").cache()
+    adj = both_directions(edges)
+    if not square:
+        loops = comp.select(F.col("vertex").alias("src"), F.col("vertex").alias("dst"))
+        adj = adj.unionByName(loops)
+    adj = adj.checkpoint()
+    sent = F.broadcast if comp.count() <= SENT_VERTICES else (lambda x: x)
 
     def apply(x: DataFrame) -> DataFrame:
-        ends = _ends(links, x, "x").select(F.explode(F.array(
-            F.struct(F.col("src").alias("vertex"), F.col("_dst").alias("x")), F.struct(F.col("dst").alias("vertex"), F.col("_src").alias("x")))).alias("end"))
-        given = ends.select("end.*")
-        return (given if square else given.unionByName(x)).groupBy("vertex").agg(F.sum("x").alias("x")).checkpoint()
+        return (adj.join(sent(x.withColumnRenamed("vertex", "dst")), "dst")
+                .groupBy("src").agg(F.sum("x").alias("x"))
+                .withColumnRenamed("src", "vertex"))
 
     def step(x: DataFrame) -> DataFrame:
         return apply(apply(x)) if square else apply(x)
