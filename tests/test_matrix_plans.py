@@ -8,7 +8,7 @@ import pytest
 
 from exprflow.operators.matrix import complete_features
 from exprflow.plans.network import gene_pair_profiles
-from exprflow.sources.counts import densify
+from exprflow.sources.counts import assemble_count_matrix, densify
 
 
 def plan(rows) -> str:
@@ -34,6 +34,14 @@ def test_filled_matrix_stays_where_it_is_made(spark, without_automatic_broadcast
     assert not re.search(r"hashpartitioning\(file_id#\d+, feature_id#\d+", plan(cells))
 
 
+def test_filled_matrix_shuffles_the_lines_once(spark, small):
+    cells = assemble_count_matrix(spark.read.parquet(f"{small}/count_files.parquet"), spark.read.parquet(f"{small}/count_cells.parquet"))
+    assert len(cells.collect())
+    final = plan(cells).split("== Initial Plan ==")[0]
+    dealt = [line for line in final.splitlines() if re.search(r"hashpartitioning\(file_id#\d+, \d+\), REPARTITION", line)]
+    assert len([line for line in dealt if "ReusedExchange" not in line]) == 1 and len(dealt) == 2
+
+
 def test_complete_features_leave_the_cells_in_place(spark, without_automatic_broadcasts):
     cells = spark.createDataFrame([("s1", "g1", 5), ("s1", "g2", None), ("s2", "g1", 0), ("s2", "g2", 3)],
                                   "sample_barcode string, feature_id string, read_count long")
