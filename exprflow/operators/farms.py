@@ -16,12 +16,15 @@ whose probes don't move together end with loadings near 0.
   is without any data: near 1 the probes tell nothing, and it can exceed 1
   where the scale of a far-off array is wide. A probe set is informative when its mean over the arrays is below ``threshold``.
 
-Each probe set is one ``applyInPandas`` group of its probes times the arrays;
-the group size is set by the chip layout, not by the data volume.
+Probe sets are dealt to the tasks whole, and a task fits many at a time: those with
+equally many probes and arrays share each step of the fit. How many it holds is
+bounded by their number of values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,44 +33,76 @@ from pyspark.sql import functions as F
 MIN_NOISE = 1e-4
 MIN_SPREAD = 1e-9     # probe values closer than this are equal
 UNINFORMED = 0.5      # posterior variance of the hidden expression without data
+AT_ONCE = 200_000     # probe values that a task fits together
 
 
-def fit_factor(X: np.ndarray, weight: float = 0.5, tol: float = 1e-6, steps: int = 20_000) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Variational EM for one probe set; ``X`` is probes x arrays (log2).
+def fit_factors(X: np.ndarray, weight: float = 0.5, tol: float = 1e-6, steps: int = 20_000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Variational EM for probe sets of one shape; ``X`` is probe sets x probes x arrays (log2).
 
     ``weight`` times the number of probes is the precision of the loadings' prior.
-    Returns the summary and ``var_z`` of each array, and whether loadings
-    and scales moved by less than ``tol`` within ``steps`` steps.
+    Returns the summary and ``var_z`` of each probe set and array, and for each probe set whether
+    loadings and scales moved by less than ``tol`` within ``steps`` steps. A probe set
+    that has settled takes no further steps, so its result does not depend on the others.
     """
-    p, n = X.shape
-    level = X.mean(axis=1, keepdims=True)
-    sd = (X - level).std()
-    if sd < MIN_SPREAD:
-        return np.full(n, level.mean()), np.ones(n), True
-    Xs = (X - level) / sd
-    power = np.maximum((Xs ** 2).mean(axis=1), MIN_NOISE)
+    _, p, n = X.shape
+    level = X.mean(axis=2, keepdims=True)
+    middle = level.mean(axis=(1, 2))
+    sd = (X - level).std(axis=(1, 2))
+    summary, var_z, settled = np.repeat(middle[:, None], n, axis=1), np.ones((len(X), n)), sd < MIN_SPREAD
+
+    at = np.flatnonzero(~settled)                 # the probe sets still being fitted
+    Xs = (X[at] - level[at]) / sd[at, None, None]
+    power = np.maximum((Xs ** 2).mean(axis=2), MIN_NOISE)
     loadings = np.sqrt(0.75 * power)
     noise = np.maximum(power - loadings ** 2, MIN_NOISE)
-    scale = np.ones(n)
+    scale = np.ones((len(at), n))
 
     def posterior() -> tuple[np.ndarray, np.ndarray]:
-        variance = 1.0 / ((loadings ** 2 / noise).sum() + np.sqrt(2.0) / scale)
-        return (loadings / noise) @ Xs * variance, variance
+        variance = 1.0 / ((loadings ** 2 / noise).sum(axis=1, keepdims=True) + np.sqrt(2.0) / scale)
+        return ((loadings / noise)[:, None, :] @ Xs)[:, 0] * variance, variance
 
-    settled = False
-    for _ in range(steps):
+    for step in range(1, steps + 1):
+        if not len(at):
+            break
         z, variance = posterior()
         zz = z ** 2 + variance
         rescaled = np.sqrt(zz)
-        shared = Xs @ z / n
-        new = shared / (zz.mean() + weight * p * noise)
+        shared = (Xs @ z[:, :, None])[:, :, 0] / n
+        new = shared / (zz.mean(axis=1, keepdims=True) + weight * p * noise)
         noise = np.maximum(power - new * shared, MIN_NOISE)
-        settled = bool(max(np.abs(new - loadings).max(), np.abs(rescaled - scale).max()) < tol)
+        still = np.maximum(np.abs(new - loadings).max(axis=1), np.abs(rescaled - scale).max(axis=1)) < tol
         loadings, scale = new, rescaled
-        if settled:
-            break
-    z, variance = posterior()
-    return level.mean() + loadings.mean() * sd * z, variance / UNINFORMED, settled
+        done = still if step < steps else np.ones(len(at), dtype=bool)
+        if done.any():
+            z, variance = posterior()
+            ended = at[done]
+            summary[ended] = middle[ended, None] + (loadings.mean(axis=1) * sd[at])[done, None] * z[done]
+            var_z[ended], settled[ended] = variance[done] / UNINFORMED, still[done]
+            at, Xs, power, loadings, noise, scale = (a[~done] for a in (at, Xs, power, loadings, noise, scale))
+    return summary, var_z, settled
+
+
+def fit_factor(X: np.ndarray, weight: float = 0.5, tol: float = 1e-6, steps: int = 20_000) -> tuple[np.ndarray, np.ndarray, bool]:
+    """:func:`fit_factors` for one probe set; ``X`` is probes x arrays."""
+    summary, var_z, settled = fit_factors(X[None], weight, tol, steps)
+    return summary[0], var_z[0], bool(settled[0])
+
+
+def _fit_sets(cells: pd.DataFrame, weight: float) -> Iterator[pd.DataFrame]:
+    """Results of the whole probe sets in ``cells``, a frame for each number of probes and arrays."""
+    keys = ["probeset_id", "probe_id", "sample_id"]
+    means = cells.dropna(subset=["probe_id", "sample_id", "value"]).groupby(keys, dropna=False)["value"].mean().reset_index()
+    sets = means.groupby("probeset_id", dropna=False)
+    arrays = sets["sample_id"].transform("nunique")
+    means = means[(arrays >= 2) & (means.groupby(keys[:2], dropna=False)["value"].transform("size") == arrays)]
+    shape = means.groupby("probeset_id", dropna=False)["value"].transform("size")
+    for (n, size), part in means.groupby([arrays[means.index], shape]):
+        probes = size // n
+        values = part["value"].to_numpy(dtype=float).reshape(-1, probes, n)
+        summary, var_z, settled = fit_factors(values, weight)
+        first = np.arange(len(part)) % size < n   # each probe set's arrays, once
+        yield pd.DataFrame({"sample_id": part["sample_id"][first].astype(str), "probeset_id": part["probeset_id"][first], "value": summary.ravel(),
+                            "var_z": var_z.ravel(), "n_probes": probes, "converged": np.repeat(settled, n)})
 
 
 def summarize(cells: DataFrame, weight: float = 0.5, threshold: float = 0.5) -> tuple[DataFrame, DataFrame]:
@@ -77,19 +112,24 @@ def summarize(cells: DataFrame, weight: float = 0.5, threshold: float = 0.5) ->
     ``(probeset_id, n_probes, var_z, informative, converged)``. Probes without a
     value on every array take no part.
     """
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        wide = pdf.pivot_table(index="probe_id", columns="sample_id", values="value",
-                               aggfunc="mean").dropna(axis=0, how="any")
-        ps = pdf["probeset_id"].iloc[0]
-        if wide.shape[0] == 0 or wide.shape[1] < 2:
-            return pd.DataFrame({"sample_id": pd.Series(dtype=str), "probeset_id": pd.Series(dtype=str),
-                                 "value": pd.Series(dtype=float), "var_z": pd.Series(dtype=float),
-                                 "n_probes": pd.Series(dtype="int64"), "converged": pd.Series(dtype=bool)})
-        summary, var_z, settled = fit_factor(wide.to_numpy(dtype=float), weight)
-        return pd.DataFrame({"sample_id": wide.columns.astype(str), "probeset_id": ps,
-                             "value": summary, "var_z": var_z, "n_probes": wide.shape[0], "converged": settled})
-
-    out = cells.groupBy("probeset_id").applyInPandas(
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size < AT_ONCE:
+                continue
+            rows = pd.concat(held, ignore_index=True)
+            codes = pd.factorize(rows["probeset_id"])[0]
+            open_set = codes == codes[-1]         # its other cells may still come
+            held, size = [rows[open_set]], int(open_set.sum())
+            if not open_set.all():
+                yield from _fit_sets(rows[~open_set], weight)
+        if size:
+            yield from _fit_sets(pd.concat(held, ignore_index=True), weight)
+
+    dealt = cells.select("sample_id", "probeset_id", "probe_id", "value").repartition("probeset_id").sortWithinPartitions("probeset_id")
+    out = dealt.mapInPandas(
         fit, "sample_id string, probeset_id string, value double, var_z double, n_probes bigint, converged boolean")
     out = out.checkpoint()
     summaries = out.select("sample_id", "probeset_id", "value", "var_z")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from exprflow.operators.farms import fit_factor, summarize
+from exprflow.operators.farms import fit_factor, fit_factors, summarize
 
 
 def _probes(rng, expression, probes=11, noise=0.3):
@@ -46,3 +46,32 @@ def test_fit_is_a_fixed_point_whatever_the_order_of_probes_and_arrays():
     summary, var_z, _ = fit_factor(X)
     again, var_again, _ = fit_factor(X[probes][:, arrays])
     assert np.allclose(summary[arrays], again) and np.allclose(var_z[arrays], var_again)
+
+
+def test_probe_sets_fitted_together_keep_their_own_results():
+    rng = np.random.default_rng(9)
+    X = np.stack([_probes(rng, rng.laplace(0, size, 16)) for size in (0.0, 0.2, 1.0, 3.0)] + [np.full((11, 16), 7.0)])
+    together = fit_factors(X)
+    for k, one in enumerate(X):
+        for found, alone in zip(together, fit_factor(one)):
+            assert np.allclose(found[k], alone)
+
+
+def test_probe_sets_are_whole_however_their_rows_arrive(spark, monkeypatch):
+    # gaps and repeats: a probe without a value on every array takes no part, repeated values are averaged
+    rng = np.random.default_rng(3)
+    cubes = {f"set{i:02d}": _probes(rng, rng.normal(0, 1, 8), probes=3 + i % 3) for i in range(12)}
+    rows = [(f"s{k}", name, f"p{j}", float(v)) for name, X in cubes.items() for (j, k), v in np.ndenumerate(X)]
+    rows += [("s0", name, "gappy", 5.0) for name in cubes] + [("s0", name, "p0", float(X[0, 0]) + 1) for name, X in cubes.items()]
+    cells = spark.createDataFrame(rows, "sample_id string, probeset_id string, probe_id string, value double")
+    monkeypatch.setattr("exprflow.operators.farms.AT_ONCE", 40)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        summaries, calls = summarize(cells)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    values = {(r.sample_id, r.probeset_id): r.value for r in summaries.collect()}
+    assert len(values) == 12 * 8 and {r.probeset_id: r.n_probes for r in calls.collect()} == {name: len(X) for name, X in cubes.items()}
+    for name, X in cubes.items():
+        X[0, 0] += 0.5
+        assert np.allclose([values[f"s{k}", name] for k in range(8)], fit_factor(X)[0])
