@@ -23,6 +23,12 @@ from pyspark.sql import types as T
 from exprflow.session import ensure_checkpoint_dir
 
 
+def _key(rows: pd.DataFrame, at: int, group_cols: Sequence[str]) -> tuple:
+    """The group of one row; missing values are equal."""
+    values = [rows[c].iloc[at] for c in group_cols]
+    return tuple(None if pd.isna(v) else v for v in values)
+
+
 def _local_scan(group_cols, sum_cols, min_cols):
     def scan(batches):
         pid = TaskContext.get().partitionId()
@@ -32,13 +38,13 @@ def _local_scan(group_cols, sum_cols, min_cols):
         for pdf in batches:
             if pdf.empty:
                 continue
-            if group_cols:
-                key = pdf[list(group_cols)].astype(str).agg("\x1f".join, axis=1)
-            else:
-                key = pd.Series([""] * len(pdf), index=pdf.index)
-            starts = key.ne(key.shift())
-            run = starts.cumsum()
-            first_continues = last_key is not None and key.iloc[0] == last_key
+            starts = np.zeros(len(pdf), dtype=bool)
+            starts[0] = True
+            for c in group_cols:
+                codes = pd.factorize(pdf[c])[0]          # missing values are one group
+                starts[1:] |= codes[1:] != codes[:-1]
+            run = pd.Series(starts, index=pdf.index).cumsum()
+            first_continues = last_key is not None and _key(pdf, 0, group_cols) == last_key
             for c in sum_cols:
                 v = pdf[c].astype("float64").fillna(0.0)
                 cs = v.groupby(run).cumsum()
@@ -53,7 +59,7 @@ def _local_scan(group_cols, sum_cols, min_cols):
                     cm[run == 1] = np.minimum(cm[run == 1], carry_min[c])
                 pdf["_run_" + c] = cm
                 carry_min[c] = float(cm.iloc[-1])
-            last_key = key.iloc[-1]
+            last_key = _key(pdf, -1, group_cols)
             pdf["_slice"] = pid
             yield pdf
     return scan
